@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from immostat.functions.time import utc_instant
 from immostat.operators.requests import request_buckets
 
 FAIL = "FAIL"
@@ -65,5 +66,30 @@ def refresh_report(
         )
     report = reduce(lambda a, b: a.unionByName(b), parts)
     return report.select(
-        "table_name", "row_count", "newest_ts", F.lit(now).cast("timestamp").alias("last_refreshed"), status.alias("status")
+        "table_name", "row_count", "newest_ts", utc_instant(now).alias("last_refreshed"), status.alias("status")
+    )
+
+
+def indicator_coverage(computed: DataFrame, published: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Per year, how computed and published indicator rows overlap.
+
+    ``communes_with_sales`` counts municipalities with a computed row,
+    ``communes_published`` those with a published row, ``both`` those with
+    both; ``sales_only`` and ``published_only`` are the gaps a reconciliation
+    cannot compare. Only the (municipality, year) keys are joined.
+    """
+    keys = keys or ["insee_commune", "annee"]
+    c = computed.select(*keys).distinct().withColumn("_c", F.lit(True))
+    p = published.select(*keys).distinct().withColumn("_p", F.lit(True))
+    both = F.col("_c").isNotNull() & F.col("_p").isNotNull()
+    return (
+        c.join(p, keys, "full_outer")
+        .groupBy("annee")
+        .agg(
+            F.count_if(F.col("_c").isNotNull()).alias("communes_with_sales"),
+            F.count_if(F.col("_p").isNotNull()).alias("communes_published"),
+            F.count_if(both).alias("both"),
+            F.count_if(F.col("_p").isNull()).alias("sales_only"),
+            F.count_if(F.col("_c").isNull()).alias("published_only"),
+        )
     )

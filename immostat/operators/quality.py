@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from immostat.functions.buckets import BUILT_PERIODS, ENERGY_BUCKETS, ROOMS_BUCKETS, SURFACE_BUCKETS
 from immostat.functions.predicates import in_year, unit_price_outlier
 from immostat.functions.property_type import PROPERTY_TYPE_CODES
+from immostat.functions.time import utc_instant
 from immostat.operators.requests import request_buckets
 from immostat.schemas import CHECK_LOG_SCHEMA
 
@@ -99,7 +100,7 @@ def evaluate_checks(tables: dict[str, DataFrame], checks: list[Check], now: dt.d
         "observed",
         "threshold",
         F.when(F.col("log_details"), F.to_json(F.struct(F.col("cmp").alias("cmp")))).alias("details"),
-        F.lit(now).cast("timestamp").alias("ts"),
+        utc_instant(now).alias("ts"),
     )
 
 
@@ -140,7 +141,7 @@ def failed_checks(log: DataFrame, since: dt.datetime | None = None) -> DataFrame
     """FAIL rows of the log, optionally from ``since`` on."""
     cond = F.col("status") == FAIL
     if since is not None:
-        cond = cond & (F.col("ts") >= F.lit(since).cast("timestamp"))
+        cond = cond & (F.col("ts") >= utc_instant(since))
     return log.where(cond).select("id", "check_name", "observed", "threshold", "details", "ts")
 
 
@@ -243,3 +244,33 @@ def domain_violations(requests: DataFrame) -> DataFrame:
         F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(n).cast("long").alias("violations")) for n in names])
     )
     return counts.select(stack)
+
+
+def check_failure_streaks(log: DataFrame) -> DataFrame:
+    """Per (check, suite): the current run of consecutive FAIL results.
+
+    ``current_streak`` counts the FAIL rows after the group's last PASS (all
+    of them when it never passed), the signal an alert would fire on. Two
+    aggregates and a join on the small per-check result, so no task holds a
+    whole check's history.
+    """
+    suite = F.when(F.col("details").isNotNull(), "gate").otherwise("inline")
+    rows = log.withColumn("suite", suite)
+    last_pass = (
+        rows.where(F.col("status") == PASS)
+        .groupBy("check_name", "suite")
+        .agg(F.max("id").alias("last_pass_id"))
+        .withColumnsRenamed({"check_name": "_name", "suite": "_suite"})
+    )
+    cond = rows["check_name"].eqNullSafe(last_pass["_name"]) & (rows["suite"] == last_pass["_suite"])
+    after_pass = F.col("last_pass_id").isNull() | (F.col("id") > F.col("last_pass_id"))
+    return (
+        rows.join(last_pass, cond, "left")
+        .groupBy("check_name", "suite")
+        .agg(
+            F.count_if((F.col("status") == FAIL) & after_pass).alias("current_streak"),
+            F.max("last_pass_id").alias("last_pass_id"),
+            F.max("id").alias("last_id"),
+            F.max_by("status", "id").alias("last_status"),
+        )
+    )

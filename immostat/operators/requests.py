@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from immostat.functions.buckets import built_period, energy_bucket, rooms_bucket, surface_bucket
 from immostat.functions.geohash import zone_key as geohash_zone_key
-from immostat.schemas import STORED_REQUEST_COLUMNS, SUBMITTED_REQUEST_COLUMNS
+from immostat.functions.time import wall_clock
+from immostat.schemas import STORED_REQUEST_COLUMNS, STORED_REQUEST_SCHEMA, SUBMITTED_REQUEST_COLUMNS
+from immostat.sources.store import with_defaults
 
 BUCKET_COLUMNS = ["surface_bucket", "rooms_bucket", "built_period", "energy_bucket"]
 
@@ -47,7 +49,7 @@ def stored_requests(requests: DataFrame, now: dt.datetime, keep_null: bool = Tru
         *[
             F.col("request_id").alias("id")
             if c == "id"
-            else F.coalesce(F.col("created_at"), F.lit(now).cast("timestamp_ntz")).alias("created_at")
+            else F.coalesce(F.col("created_at"), wall_clock(now)).alias("created_at")
             if c == "created_at"
             else F.col(c)
             for c in STORED_REQUEST_COLUMNS
@@ -74,7 +76,7 @@ def purge_older_than(requests: DataFrame, as_of: dt.datetime, days: int) -> Data
     """
     cutoff = as_of - dt.timedelta(days=days)
     created = F.col("created_at")
-    return requests.where((created >= F.lit(cutoff).cast("timestamp_ntz")) | created.isNull())
+    return requests.where((created >= wall_clock(cutoff)) | created.isNull())
 
 
 def _uniform(seed: int, name: str, key: str | Column) -> Column:
@@ -147,7 +149,7 @@ def generate_requests(
 
     base = spark.range(1, n + 1).select(
         F.col("id"),
-        (F.lit(now).cast("timestamp_ntz") if now else F.localtimestamp()).alias("created_at"),
+        (wall_clock(now) if now else F.localtimestamp()).alias("created_at"),
         pick(postal_codes, "postal_code").alias("postal_code"),
         pick(communes, "insee_commune").alias("insee_commune"),
         pick(GENERATED_PROPERTY_TYPES, "property_type_code").alias("property_type_code"),
@@ -158,24 +160,5 @@ def generate_requests(
         F.rint(F.lit(20000.0) + draw("listing_price_eur") * F.lit(800000.0)).alias("listing_price_eur"),
     )
     enriched = base.select("*", F.col("insee_commune").alias("zone_key"), *request_buckets(keep_null=False))
-    return enriched.select(
-        *[F.col(c) if c in enriched.columns else F.lit(None).cast(_STORED_TYPES[c]).alias(c) for c in STORED_REQUEST_COLUMNS]
-    )
-
+    return with_defaults(enriched, STORED_REQUEST_SCHEMA)
 
-_STORED_TYPES = {
-    "lat": "double",
-    "lon": "double",
-    "bedrooms": "int",
-    "bathrooms": "int",
-    "toilets": "int",
-    "floor_level": "int",
-    "has_elevator": "boolean",
-    "parking_spaces": "int",
-    "balcony_area": "double",
-    "terrace_area": "double",
-    "garden_area": "double",
-    "ges_label_code": "string",
-    "condition_score": "int",
-    "extras_json": "string",
-}

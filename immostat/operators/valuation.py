@@ -228,3 +228,15 @@ def request_market_coherence(requests: DataFrame, market: DataFrame) -> DataFram
         F.count_if(priced).alias("n_priced"),
         F.avg(F.when(priced, ratio)).alias("mean_price_ratio"),
     )
+
+
+def request_segment_coverage(requests: DataFrame, segments: DataFrame, min_sales: int = 5) -> DataFrame:
+    """Per request municipality: requests, those whose segment has ``min_sales``
+    sales or more, and their share, to tune the segment threshold."""
+    est = segment_estimate(requests, segments)
+    backed = F.coalesce(F.col("segment_sales") >= min_sales, F.lit(False))
+    return (
+        est.groupBy(F.col("zone_key").alias("insee_commune"))
+        .agg(F.count(F.lit(1)).alias("n_requests"), F.count_if(backed).alias("n_segment_backed"))
+        .select("*", (F.col("n_segment_backed").cast("double") / F.col("n_requests")).alias("segment_share"))
+    )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from immostat.operators import indicators as I
 from immostat.operators.market import commune_market as compute_commune_market
 from immostat.operators.market import commune_market_yearly as compute_market_yearly
+from immostat.operators.monitoring import indicator_coverage as indicator_coverage_of
 from immostat.operators.valuation import reconcile
 from immostat.plans.sales_reports import (
     COMMUNE_MARKET_SQL,
@@ -123,3 +124,23 @@ def reconcile_yearly(spark: SparkSession, root: str) -> DataFrame:
 IMPORT_INDICATORS_SQL = f"""
 WITH {YEARLY_INDICATORS_CTE_SQL}
 SELECT * FROM yearly"""
+
+
+INDICATOR_COVERAGE_SQL = f"""
+WITH {YEARLY_INDICATORS_CTE_SQL},
+{PUBLISHED_METHOD_CTE_SQL},
+c AS (SELECT DISTINCT insee_commune, annee, true AS in_c FROM yearly_computed),
+p AS (SELECT DISTINCT insee_commune, annee, true AS in_p FROM yearly)
+SELECT coalesce(c.annee, p.annee) AS annee,
+       count(*) FILTER (WHERE in_c) AS communes_with_sales,
+       count(*) FILTER (WHERE in_p) AS communes_published,
+       count(*) FILTER (WHERE in_c AND in_p) AS both,
+       count(*) FILTER (WHERE in_p IS NULL) AS sales_only,
+       count(*) FILTER (WHERE in_c IS NULL) AS published_only
+FROM c FULL OUTER JOIN p ON c.insee_commune = p.insee_commune AND c.annee = p.annee
+GROUP BY 1"""
+
+
+def indicator_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per year, municipalities with rebuilt indicators, with published ones, and the gaps between them."""
+    return indicator_coverage_of(compute_market_yearly(read_sales(spark, root)), published_yearly(spark, root))

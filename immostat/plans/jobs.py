@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from immostat.operators.filters import filter_year
 from immostat.operators.indicators import YEARLY_KEYS, normalize_indicators
 from immostat.operators.market import commune_market
 from immostat.operators.quality import (
@@ -63,18 +64,13 @@ def ingest_sales(lines: DataFrame, warehouse: Warehouse) -> str:
     return warehouse.sales
 
 
-def sales_of_year(sales: DataFrame, year: int) -> DataFrame:
-    """Restrict a stored (year-partitioned) sales table to one year, pruning partitions."""
-    return sales.where(F.col("annee") == year) if "annee" in sales.columns else sales
-
-
 def build_commune_market(spark: SparkSession, sales: DataFrame, warehouse: Warehouse, year: int = 2024) -> str:
     """Compute the year's market per municipality and upsert it into the market table.
 
     Matched municipalities get every measure replaced, others keep their
     rows, nothing is deleted; a NULL municipality aborts before writing.
     """
-    return upsert(spark, warehouse.market(year), commune_market(sales_of_year(sales, year), year), ["insee_commune"])
+    return upsert(spark, warehouse.market(year), commune_market(filter_year(sales, year), year), ["insee_commune"])
 
 
 def gating_checks(year: int = 2024) -> list[Check]:

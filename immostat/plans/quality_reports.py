@@ -52,6 +52,21 @@ def check_history_summary(spark: SparkSession, root: str) -> DataFrame:
     return Q.check_history_summary(read_check_log(spark, root))
 
 
+CHECK_FAILURE_STREAKS_SQL = """
+WITH r AS (SELECT *, CASE WHEN details IS NOT NULL THEN 'gate' ELSE 'inline' END AS suite FROM check_log),
+p AS (SELECT check_name, suite, max(id) AS last_pass_id FROM r WHERE status = 'PASS' GROUP BY 1, 2)
+SELECT r.check_name, r.suite,
+       count(*) FILTER (WHERE r.status = 'FAIL' AND (p.last_pass_id IS NULL OR r.id > p.last_pass_id)) AS current_streak,
+       max(p.last_pass_id) AS last_pass_id, max(r.id) AS last_id, max_by(r.status, r.id) AS last_status
+FROM r LEFT JOIN p ON r.check_name IS NOT DISTINCT FROM p.check_name AND r.suite = p.suite
+GROUP BY 1, 2"""
+
+
+def check_failure_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Per check and suite, the current run of consecutive failures."""
+    return Q.check_failure_streaks(read_check_log(spark, root))
+
+
 TABLE_VOLUMES_SQL = """
 SELECT 'mutations' AS table_name, count(*) AS row_count FROM mutations
 UNION ALL SELECT 'indicator_staging', count(*) FROM indicator_staging

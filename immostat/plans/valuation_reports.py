@@ -181,3 +181,17 @@ def request_market_coherence(spark: SparkSession, root: str) -> DataFrame:
     """Per request municipality: requests, unmatched, priced and mean asking ÷ estimate."""
     market = commune_market(read_sales(spark, root), YEAR)
     return V.request_market_coherence(distinct_requests(spark, root), market)
+
+
+REQUEST_SEGMENT_COVERAGE_SQL = f"""
+WITH {SEGMENT_ESTIMATE_CTE_SQL}
+SELECT zone_key AS insee_commune, count(*) AS n_requests,
+       count(*) FILTER (WHERE segment_sales >= 5) AS n_segment_backed,
+       (count(*) FILTER (WHERE segment_sales >= 5))::DOUBLE / count(*) AS segment_share
+FROM segment_estimates GROUP BY 1"""
+
+
+def request_segment_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per municipality, the share of requests whose 2024 segment has at least five sales."""
+    segments = segment_stats(read_sales(spark, root), YEAR)
+    return V.request_segment_coverage(distinct_requests(spark, root), segments, MIN_SALES)

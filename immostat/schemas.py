@@ -110,37 +110,28 @@ SUBMITTED_REQUEST_SCHEMA = _struct(SUBMITTED_REQUEST_FIELDS)
 SUBMITTED_REQUEST_COLUMNS = [name for name, _ in SUBMITTED_REQUEST_FIELDS]
 
 # The stored request table: submitted columns, the zone key and four buckets.
-STORED_REQUEST_COLUMNS = [
-    "id",
-    "created_at",
-    "postal_code",
-    "insee_commune",
-    "lat",
-    "lon",
-    "zone_key",
-    "property_type_code",
-    "surface_habitable",
-    "rooms",
-    "bedrooms",
-    "bathrooms",
-    "toilets",
-    "floor_level",
-    "has_elevator",
-    "parking_spaces",
-    "balcony_area",
-    "terrace_area",
-    "garden_area",
-    "year_built",
-    "energy_label_code",
-    "ges_label_code",
-    "condition_score",
-    "listing_price_eur",
-    "surface_bucket",
-    "rooms_bucket",
-    "built_period",
-    "energy_bucket",
-    "extras_json",
+_SUBMITTED_TYPES = dict(SUBMITTED_REQUEST_FIELDS)
+STORED_REQUEST_FIELDS: list[tuple[str, T.DataType]] = [
+    ("id", _LONG),
+    *[(c, _SUBMITTED_TYPES[c]) for c in ("created_at", "postal_code", "insee_commune", "lat", "lon")],
+    ("zone_key", _STR),
+    *[
+        (c, _SUBMITTED_TYPES[c])
+        for c in (
+            "property_type_code", "surface_habitable", "rooms", "bedrooms", "bathrooms", "toilets",
+            "floor_level", "has_elevator", "parking_spaces", "balcony_area", "terrace_area",
+            "garden_area", "year_built", "energy_label_code", "ges_label_code", "condition_score",
+            "listing_price_eur",
+        )
+    ],
+    ("surface_bucket", _STR),
+    ("rooms_bucket", _STR),
+    ("built_period", _STR),
+    ("energy_bucket", _STR),
+    ("extras_json", _STR),
 ]
+STORED_REQUEST_SCHEMA = _struct(STORED_REQUEST_FIELDS)
+STORED_REQUEST_COLUMNS = [name for name, _ in STORED_REQUEST_FIELDS]
 
 # Data-quality check log.
 CHECK_LOG_FIELDS: list[tuple[str, T.DataType]] = [

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -143,6 +143,24 @@ def upsert(
         updates.unpersist()
 
 
+def with_defaults(df: DataFrame, schema: T.StructType, defaults: dict[str, Column] | None = None) -> DataFrame:
+    """Rows in the layout of ``schema``, as an insert by column list gives them.
+
+    Columns come in the schema's order, cast strictly to its types; a column
+    the frame lacks takes its default expression (a generated id, the current
+    time, ...) or NULL.
+    """
+    defaults = defaults or {}
+    cols = []
+    for field in schema.fields:
+        if field.name in df.columns:
+            value = F.col(field.name)
+        else:
+            value = defaults.get(field.name, F.lit(None))
+        cols.append(value.cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
 def replace_table(df: DataFrame, table_dir: str) -> str:
     """Discard the table's rows and reload it with ``df`` (a new version)."""
     return write_versioned(df, table_dir)

@@ -50,6 +50,9 @@ CASES = {
     "latest_check_results": (QR.latest_check_results, QR.LATEST_CHECK_RESULTS_SQL),
     "check_history_summary": (QR.check_history_summary, QR.CHECK_HISTORY_SUMMARY_SQL),
     "table_volumes": (QR.table_volumes, QR.TABLE_VOLUMES_SQL),
+    "indicator_coverage": (IR.indicator_coverage, IR.INDICATOR_COVERAGE_SQL),
+    "request_segment_coverage": (VR.request_segment_coverage, VR.REQUEST_SEGMENT_COVERAGE_SQL),
+    "check_failure_streaks": (QR.check_failure_streaks, QR.CHECK_FAILURE_STREAKS_SQL),
     "build_commune_market": (J.build_commune_market, SR.COMMUNE_MARKET_SQL),
     "refresh_market": (J.refresh_market, SR.COMMUNE_MARKET_SQL),
     "import_indicators": (J.import_indicators, IR.IMPORT_INDICATORS_SQL),
