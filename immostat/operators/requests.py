@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from immostat.functions.buckets import built_period, energy_bucket, rooms_bucket, surface_bucket
@@ -90,27 +90,45 @@ def _uniform(seed: int, name: str, key: str | Column) -> Column:
     return bits.cast("double") / F.lit(float(1 << 53))
 
 
+def number_rows(df: DataFrame, key: str, buckets: int = 1024) -> tuple[DataFrame, int]:
+    """Number the distinct values of ``key`` 0..K-1, the same way whatever the partitioning.
+
+    Values are spread over ``buckets`` hash buckets; each bucket is numbered
+    by ``row_number`` in value order, after the offset of all smaller
+    buckets. Only the per-bucket counts (``buckets`` rows at most) come back
+    to the driver, and no task sees more than its bucket. Returns the
+    numbered values and K.
+    """
+    values = df.select(key).distinct().withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
+    counts = sorted((r["_bucket"], r["n"]) for r in values.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, total = [], 0
+    for bucket, n in counts:
+        offsets.append((bucket, total))
+        total += n
+    spark = df.sparkSession
+    offset_df = spark.createDataFrame(offsets, "_bucket long, _offset long") if offsets else None
+    if offset_df is None:
+        return values.select(F.lit(None).cast("long").alias("_number"), key).limit(0), 0
+    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(key)) - 1
+    numbered = values.join(F.broadcast(offset_df), "_bucket").select((F.col("_offset") + within).alias("_number"), key)
+    return numbered, total
+
+
 def sample_request_zones(requests: DataFrame, market: DataFrame, seed: int = 0) -> DataFrame:
     """Give each request a municipality of ``market`` drawn uniformly with replacement.
 
-    The municipalities are numbered 0..K-1 in code order by ``zipWithIndex``
-    (distributed, no single task sees them all); each request draws
-    ``floor(u * K)`` from its own hashed uniform and joins on that number. The
-    same seed and input give the same rows whatever the partitioning.
+    The municipalities are numbered 0..K-1 (see :func:`number_rows`); each
+    request draws ``floor(u * K)`` from its own hashed uniform and joins on
+    that number. The same seed and input give the same rows whatever the
+    partitioning.
     """
-    spark = market.sparkSession
-    codes = market.select("insee_commune").orderBy("insee_commune")
-    numbered = spark.createDataFrame(
-        codes.rdd.zipWithIndex().map(lambda pair: (pair[1], pair[0][0])),
-        "_draw long, insee_commune string",
-    )
-    k = numbered.count()
+    numbered, k = number_rows(market, "insee_commune")
     if k == 0:
         raise ValueError("the market table is empty; there is nothing to draw from")
     draws = requests.select(
-        "request_id", F.floor(_uniform(seed, "insee_commune", "request_id") * F.lit(k)).cast("long").alias("_draw")
+        "request_id", F.floor(_uniform(seed, "insee_commune", "request_id") * F.lit(k)).cast("long").alias("_number")
     )
-    return draws.join(numbered, "_draw").select("request_id", "insee_commune", F.col("insee_commune").alias("zone_key"))
+    return draws.join(numbered, "_number").select("request_id", "insee_commune", F.col("insee_commune").alias("zone_key"))
 
 
 # Value lists of the request generator: property codes, municipalities,
