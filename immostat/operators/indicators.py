@@ -117,6 +117,8 @@ def price_trend(yearly: DataFrame, key: str = "insee_commune") -> DataFrame:
             (F.col("annee") - F.col("prev_annee")).alias("years_gap"),
             change.alias("change"),
             F.when(change > 0, "up").when(change < 0, "down").when(change == 0, "flat").alias("direction"),
-            (F.try_divide(F.col("prix_m2_moyen"), F.col("_first")) - 1).alias("change_since_first"),
+            F.when(F.col("prev_annee").isNull(), F.lit(0.0))
+            .otherwise(F.try_divide(F.col("prix_m2_moyen"), F.col("_first")) - 1)
+            .alias("change_since_first"),
         )
     )

@@ -240,3 +240,22 @@ def request_segment_coverage(requests: DataFrame, segments: DataFrame, min_sales
         .agg(F.count(F.lit(1)).alias("n_requests"), F.count_if(backed).alias("n_segment_backed"))
         .select("*", (F.col("n_segment_backed").cast("double") / F.col("n_requests")).alias("segment_share"))
     )
+
+
+def position_summary(positions: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per municipality and property code: requests, those with a position,
+    and the shares below, within and above the market estimate (of those with one)."""
+    keyed = positions.join(requests.select(F.col("request_id").alias("id"), "insee_commune", "property_type_code"), "id")
+    placed = F.col("position").isNotNull()
+    counts = keyed.groupBy("insee_commune", "property_type_code").agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count_if(placed).alias("n_positioned"),
+        *[F.count_if(F.col("position") == label).alias(f"_{name}") for name, label in (("below", BELOW), ("within", WITHIN), ("above", ABOVE))],
+    )
+    return counts.select(
+        "insee_commune",
+        "property_type_code",
+        "n_requests",
+        "n_positioned",
+        *[F.try_divide(F.col(f"_{name}").cast("double"), F.col("n_positioned").cast("double")).alias(f"share_{name}") for name in ("below", "within", "above")],
+    )

@@ -195,3 +195,24 @@ def request_segment_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per municipality, the share of requests whose 2024 segment has at least five sales."""
     segments = segment_stats(read_sales(spark, root), YEAR)
     return V.request_segment_coverage(distinct_requests(spark, root), segments, MIN_SALES)
+
+
+MARKET_POSITION_SUMMARY_SQL = f"""
+WITH {SEGMENT_ESTIMATE_CTE_SQL},
+positions AS (
+    SELECT r.insee_commune, r.property_type_code,
+           {POSITION_SQL.format(lp="e.listing_price_eur", est="e.estimated_price")} AS position
+    FROM segment_estimates e JOIN distinct_requests r ON e.id = r.request_id
+)
+SELECT insee_commune, property_type_code, count(*) AS n_requests, count(position) AS n_positioned,
+       (count(*) FILTER (WHERE position = 'Sous'))::DOUBLE / nullif(count(position), 0) AS share_below,
+       (count(*) FILTER (WHERE position = 'Dans'))::DOUBLE / nullif(count(position), 0) AS share_within,
+       (count(*) FILTER (WHERE position = 'Au-dessus'))::DOUBLE / nullif(count(position), 0) AS share_above
+FROM positions GROUP BY 1, 2"""
+
+
+def market_position_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per municipality and property code, the shares of asking prices below, within and above the segment estimate."""
+    requests = distinct_requests(spark, root)
+    positions = V.market_position(_segment_estimates(spark, root, "commune"))
+    return V.position_summary(positions, requests)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import SparkSession
@@ -64,3 +65,20 @@ def shared_folder(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared folder, unique to one run of a job."""
     return f"{shared_folder(spark)}/immostat/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def sized_for(input_bytes: int, partition_bytes: int = 256 << 20, min_partitions: int = 200) -> dict[str, str]:
+    """Settings for jobs reading about ``input_bytes`` of Parquet.
+
+    Scan splits and the first shuffle both target ``partition_bytes`` per
+    task, so a wide shuffle (de-duplication, the per-sale aggregate) fits in
+    executor memory; adaptive execution then coalesces the small shuffles of
+    aggregates. Pass the result as ``extra`` to :func:`build_session`.
+    """
+    partitions = max(min_partitions, math.ceil(input_bytes / partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+    }
