@@ -28,3 +28,15 @@ def property_type_code(
         .when(kind == FLAT, "APT")
         .when(kind.isNotNull(), "OTH")
     )
+
+
+def residential_property_code(
+    type_col: str | Column = "type_local", rooms_col: str | Column = "nombre_pieces_principales"
+) -> Column:
+    """:func:`property_type_code` for lines already known to be houses or flats.
+
+    Never NULL, which lets the optimizer see that no NULL-key filter is
+    needed when segments are joined.
+    """
+    kind, rooms = _col(type_col), _col(rooms_col)
+    return F.when(kind == HOUSE, "HSE").when(rooms <= 1, "STD").otherwise("APT")

@@ -28,7 +28,7 @@ from immostat.functions.predicates import (
     unit_price_in_range,
     unit_price_outlier,
 )
-from immostat.functions.property_type import property_type_code
+from immostat.functions.property_type import property_type_code, residential_property_code
 from immostat.schemas import MARKET_MEASURES, SALES_COLUMNS
 
 LINE_COLUMNS = ["id_mutation", "date_mutation", "code_commune", "type_local", "valeur_fonciere", "surface_reelle_bati"]
@@ -204,9 +204,10 @@ def segment_lines(sales: DataFrame, year: int = 2024, zone: str = "commune", pre
         zone_col = geohash_zone_key("latitude", "longitude", "code_commune", precision)
     else:
         raise ValueError("zone must be 'commune' or 'geohash'")
+    # eligible lines are all houses or flats, so their code is never NULL
     return sales.where(eligible_line(year)).select(
         zone_col.alias("zone_key"),
-        property_type_code("type_local", "nombre_pieces_principales").alias("property_type_code"),
+        residential_property_code("type_local", "nombre_pieces_principales").alias("property_type_code"),
         surface_bucket("surface_reelle_bati").alias("surface_bucket"),
         rooms_bucket("nombre_pieces_principales").alias("rooms_bucket"),
         "type_local",
@@ -218,21 +219,48 @@ def segment_lines(sales: DataFrame, year: int = 2024, zone: str = "commune", pre
 SEGMENT_KEYS = ["zone_key", "property_type_code", "surface_bucket", "rooms_bucket"]
 
 
+def segment_partials(sales: DataFrame, year: int = 2024, zone: str = "commune", precision: int = 5) -> DataFrame:
+    """Per segment, the unfinished market measures: counts and exact decimal sums.
+
+    Finished by :func:`segment_stats`, or rolled up to municipalities by
+    :func:`rollup_to_communes`. Both can share this one aggregate.
+    """
+    return segment_lines(sales, year, zone, precision).groupBy(*SEGMENT_KEYS).agg(*market_aggregates())
+
+
 def segment_stats(sales: DataFrame, year: int = 2024, zone: str = "commune", precision: int = 5) -> DataFrame:
     """Market references per (zone, property code, surface bucket, rooms bucket).
 
     ``zone`` is ``commune`` (the municipality code) or ``geohash`` (the cell
     of the line's position, the municipality when it has none).
     """
+    return finish_segments(segment_partials(sales, year, zone, precision))
+
+
+def finish_segments(partials: DataFrame) -> DataFrame:
+    return partials.select(*SEGMENT_KEYS, "nb_mutations", *_means())
+
+
+PARTIAL_COLUMNS = [
+    "nb_mutations",
+    "nb_maisons",
+    "nb_apparts",
+    *[f"_{part}_{name}" for name in ("prix", "prix_m2", "surface") for part in ("sum", "n")],
+]
+
+
+def rollup_to_communes(partials: DataFrame) -> DataFrame:
+    """Municipality market indicators from municipality-zoned segment partials.
+
+    Counts and decimal sums add up exactly, so this equals
+    :func:`commune_market` of the same year; a valuation that needs both
+    tables scans and shuffles the sales once, and Spark reuses the shared
+    exchange.
+    """
     return (
-        segment_lines(sales, year, zone, precision)
-        .groupBy(*SEGMENT_KEYS)
-        .agg(*market_aggregates())
-        .select(
-            *SEGMENT_KEYS,
-            "nb_mutations",
-            *_means(),
-        )
+        partials.groupBy(F.col("zone_key").alias("insee_commune"))
+        .agg(*[F.sum(c).alias(c) for c in PARTIAL_COLUMNS])
+        .select(*finish_market([F.col("insee_commune")]))
     )
 
 
@@ -296,6 +324,8 @@ __all__ = [
     "raw_price_outliers",
     "sales_volume_by_year",
     "segment_lines",
+    "rollup_to_communes",
+    "segment_partials",
     "segment_stats",
     "single_sale_mutations",
     "unit_price_quantiles",

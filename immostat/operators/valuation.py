@@ -242,15 +242,18 @@ def request_segment_coverage(requests: DataFrame, segments: DataFrame, min_sales
     )
 
 
-def position_summary(positions: DataFrame, requests: DataFrame) -> DataFrame:
+def position_summary(estimates: DataFrame, tolerance: float = 0.10) -> DataFrame:
     """Per municipality and property code: requests, those with a position,
-    and the shares below, within and above the market estimate (of those with one)."""
-    keyed = positions.join(requests.select(F.col("request_id").alias("id"), "insee_commune", "property_type_code"), "id")
-    placed = F.col("position").isNotNull()
-    counts = keyed.groupBy("insee_commune", "property_type_code").agg(
+    and the shares below, within and above the market estimate (of those with one).
+
+    ``estimates`` is a :func:`segment_estimate` result with municipality zones,
+    whose ``zone_key`` is the request's municipality.
+    """
+    label = position("listing_price_eur", "estimated_price", tolerance)
+    counts = estimates.groupBy(F.col("zone_key").alias("insee_commune"), "property_type_code").agg(
         F.count(F.lit(1)).alias("n_requests"),
-        F.count_if(placed).alias("n_positioned"),
-        *[F.count_if(F.col("position") == label).alias(f"_{name}") for name, label in (("below", BELOW), ("within", WITHIN), ("above", ABOVE))],
+        F.count_if(label.isNotNull()).alias("n_positioned"),
+        *[F.count_if(label == value).alias(f"_{name}") for name, value in (("below", BELOW), ("within", WITHIN), ("above", ABOVE))],
     )
     return counts.select(
         "insee_commune",

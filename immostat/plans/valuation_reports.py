@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from immostat.operators import valuation as V
-from immostat.operators.market import commune_market, segment_stats
+from immostat.operators.market import commune_market, finish_segments, rollup_to_communes, segment_partials, segment_stats
 from immostat.plans.indicator_reports import YEARLY_INDICATORS_CTE_SQL, published_yearly
 from immostat.plans.request_reports import (
     DISTINCT_REQUESTS_CTE_SQL,
@@ -152,11 +152,11 @@ FROM picked"""
 
 def valuation_report(spark: SparkSession, root: str) -> DataFrame:
     """Best available price reference, estimate, source and position of each request."""
-    sales = read_sales(spark, root)
+    partials = segment_partials(read_sales(spark, root), YEAR)
     return V.valuation_report(
         distinct_requests(spark, root),
-        segment_stats(sales, YEAR),
-        commune_market(sales, YEAR),
+        finish_segments(partials),
+        rollup_to_communes(partials),
         published_yearly(spark, root),
         YEAR,
         MIN_SALES,
@@ -213,6 +213,4 @@ FROM positions GROUP BY 1, 2"""
 
 def market_position_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per municipality and property code, the shares of asking prices below, within and above the segment estimate."""
-    requests = distinct_requests(spark, root)
-    positions = V.market_position(_segment_estimates(spark, root, "commune"))
-    return V.position_summary(positions, requests)
+    return V.position_summary(_segment_estimates(spark, root, "commune"))

@@ -126,3 +126,10 @@ def test_segment_stats_geohash_same_total(spark):
 def test_sales_volume_counts_every_line(spark):
     sales = read_sales(spark, data_dir("odd"))
     assert M.sales_volume_by_year(sales).agg(F.sum("lines")).first()[0] == sales.count()
+
+
+def test_rollup_of_segments_equals_commune_market(spark):
+    sales = read_sales(spark, data_dir("odd"))
+    direct = M.commune_market(sales, 2024)
+    rolled = M.rollup_to_communes(M.segment_partials(sales, 2024))
+    assert direct.exceptAll(rolled).count() == 0 and rolled.exceptAll(direct).count() == 0
