@@ -3,6 +3,7 @@
     spark-submit --py-files immostat.zip -m immostat refresh-market --sales 'hdfs:///in/dvf/*.csv.gz' --warehouse hdfs:///wh
     python -m immostat import-indicators --indicators /data/communes.csv --warehouse /data/wh
     python -m immostat process-requests --requests /data/requests.parquet --warehouse /data/wh
+    python -m immostat seed-requests --n 500 --warehouse /data/wh
     python -m immostat report commune_market --root /data/sources --out /data/out/commune_market
 """
 
@@ -54,6 +55,12 @@ def main(argv: list[str] | None = None) -> int:
     req.add_argument("--warehouse", required=True)
     req.add_argument("--year", type=int, default=2024)
 
+    gen = sub.add_parser("seed-requests", help="append generated requests, log three checks")
+    gen.add_argument("--warehouse", required=True)
+    gen.add_argument("--n", type=int, default=500)
+    gen.add_argument("--seed", type=int, default=0)
+    gen.add_argument("--year", type=int, default=2024)
+
     rep = sub.add_parser("report", help="write one report over source tables as Parquet")
     rep.add_argument("name")
     rep.add_argument("--root", required=True, help="folder holding <table>.parquet source tables")
@@ -65,13 +72,17 @@ def main(argv: list[str] | None = None) -> int:
         print(jobs.refresh_market(spark, read_sales_csv(spark, args.sales), Warehouse(args.warehouse), args.year))
     elif args.command == "import-indicators":
         print(jobs.import_indicators(spark, read_indicator_csv(spark, args.indicators), Warehouse(args.warehouse)))
-    elif args.command == "process-requests":
+    elif args.command in ("process-requests", "seed-requests"):
         wh = Warehouse(args.warehouse)
         market = wh.read_market(spark, args.year)
         if market is None:
             raise SystemExit(f"no market table for {args.year}; run refresh-market first")
-        batch = spark.read.schema(SUBMITTED_REQUEST_SCHEMA).parquet(args.requests)
-        jobs.process_requests(spark, batch, wh, wh.read_sales(spark), market, year=args.year).show(truncate=False)
+        if args.command == "process-requests":
+            batch = spark.read.schema(SUBMITTED_REQUEST_SCHEMA).parquet(args.requests)
+            logged = jobs.process_requests(spark, batch, wh, wh.read_sales(spark), market, year=args.year)
+        else:
+            logged = jobs.seed_requests(spark, wh, wh.read_sales(spark), market, args.n, args.seed, year=args.year)
+        logged.show(truncate=False)
     else:
         _report(args.name)(spark, args.root).write.mode("errorifexists").parquet(args.out)
     return 0

@@ -31,7 +31,7 @@ from immostat.operators.quality import (
     next_log_id,
     quality_gate,
 )
-from immostat.operators.requests import distinct_requests, purge_older_than, stored_requests
+from immostat.operators.requests import distinct_requests, generate_requests, purge_older_than, stored_requests
 from immostat.plans.warehouse import Warehouse
 from immostat.schemas import SALES_FIELDS
 from immostat.sources.store import append_rows, replace_partitions, upsert
@@ -168,6 +168,32 @@ def process_requests(
     return logged
 
 
+def seed_requests(
+    spark: SparkSession,
+    warehouse: Warehouse,
+    sales: DataFrame,
+    market: DataFrame,
+    n: int = 500,
+    seed: int = 0,
+    now: dt.datetime | None = None,
+    year: int = 2024,
+) -> DataFrame:
+    """Append ``n`` generated requests (see :func:`generate_requests`), then log
+    the three inline checks and stamp the refresh marker, as the daily request
+    job does with generated traffic. Ids continue after the stored maximum.
+    Returns the logged checks.
+    """
+    now = now or utc_now()
+    stored = warehouse.read_requests(spark)
+    top = stored.agg(F.max("id")).first()[0] if stored is not None else None
+    offset = int(top or 0)
+    rows = generate_requests(spark, n, seed, now).withColumn("id", F.col("id") + F.lit(offset))
+    append_rows(rows, warehouse.requests)
+    logged = log_checks(spark, {SALES_TABLE: sales, MARKET_TABLE: market}, inline_checks(year), warehouse, now)
+    mark_refresh(spark, warehouse, now)
+    return logged
+
+
 def mark_refresh(spark: SparkSession, warehouse: Warehouse, now: dt.datetime, status: str = "ok") -> str:
     """Upsert the single refresh marker row (id 1) with the time and a status."""
     marker = spark.createDataFrame([(1, now, status)], "id int, last_refreshed timestamp, status string")
