@@ -52,14 +52,27 @@ def _text(c: str) -> Column:
     return F.nullif(F.trim(F.col(c)), F.lit(""))
 
 
+def strict_cast(text: Column, dtype: str, name: str) -> Column:
+    """``text`` cast to ``dtype``; text that does not parse fails the query.
+
+    Explicit, so the job fails the same way whatever the session's ANSI
+    setting, and the error names the column and the value.
+    """
+    value = text.try_cast(dtype)
+    message = F.concat(F.lit(f"cannot read {name} as {dtype}: '"), text, F.lit("'"))
+    return F.when(text.isNotNull() & value.isNull(), F.raise_error(message)).otherwise(value)
+
+
 def normalize_indicators(staging: DataFrame) -> DataFrame:
     """Kept lines, typed: trimmed key, integer counts and year, decimal-comma numbers as doubles.
 
-    Casts are strict (ANSI), so a value that does not parse fails the job
-    instead of turning into NULL.
+    A value that does not parse fails the job instead of turning into NULL.
     """
-    ints = [_text(src).cast("int").alias(dst) for src, dst in INTEGER_FIELDS]
-    dbls = [F.replace(_text(src), F.lit(","), F.lit(".")).cast("double").alias(dst) for src, dst in DECIMAL_FIELDS]
+    ints = [strict_cast(_text(src), "int", src).alias(dst) for src, dst in INTEGER_FIELDS]
+    dbls = [
+        strict_cast(F.replace(_text(src), F.lit(","), F.lit(".")), "double", src).alias(dst)
+        for src, dst in DECIMAL_FIELDS
+    ]
     return filter_valid_keys(staging).select(F.trim(F.col("INSEE_COM")).alias("insee_commune"), *ints, *dbls)
 
 

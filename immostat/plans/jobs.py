@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immostat.operators.filters import filter_year
-from immostat.operators.indicators import YEARLY_KEYS, normalize_indicators
+from immostat.operators.indicators import YEARLY_KEYS, normalize_indicators, strict_cast
 from immostat.operators.market import commune_market
 from immostat.operators.quality import (
     Check,
@@ -48,7 +48,11 @@ def utc_now() -> dt.datetime:
 def typed_sales(lines: DataFrame) -> DataFrame:
     """The 40 sale columns in the documented order, cast strictly to their types,
     plus ``annee``, the year of sale. A value that does not fit fails the job."""
-    cols = [F.col(name).cast(dtype).alias(name) for name, dtype in SALES_FIELDS]
+    given = {f.name: f.dataType for f in lines.schema.fields}
+    cols = [
+        (F.col(name) if given.get(name) == dtype else strict_cast(F.col(name), dtype.simpleString(), name)).alias(name)
+        for name, dtype in SALES_FIELDS
+    ]
     return lines.select(*cols).withColumn("annee", F.year("date_mutation"))
 
 

@@ -27,11 +27,16 @@ def test_keys_are_trimmed_and_blanks_dropped(spark):
     assert I.dropped_indicator_lines(staging).count() + I.filter_valid_keys(staging).count() == staging.count()
 
 
-@pytest.mark.parametrize("annee, price", [("2024.0", "1"), ("2024", "1.234,5"), ("20l9", "1"), ("2024", "#VALEUR!")])
-def test_unparsable_kept_value_fails(spark, annee, price):
+@pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.parametrize("annee, price", [("2024.0", "1"), ("2024", "1.234,5"), ("20l9", "1"), ("2024", "#VALEUR!"), ("2024", "n/a")])
+def test_unparsable_kept_value_fails(spark, annee, price, ansi):
     staging = _staging(spark, [("33063", annee, price)])
-    with pytest.raises(Exception):
-        I.normalize_indicators(staging).collect()
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        with pytest.raises(Exception, match="cannot read"):
+            I.normalize_indicators(staging).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
 
 
 def test_yearly_price_summary_rounds_half_away_and_orders(spark):
