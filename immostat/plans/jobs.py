@@ -56,15 +56,22 @@ def typed_sales(lines: DataFrame) -> DataFrame:
     return lines.select(*cols).withColumn("annee", F.year("date_mutation"))
 
 
-def ingest_sales(lines: DataFrame, warehouse: Warehouse) -> str:
+def ingest_sales(lines: DataFrame, warehouse: Warehouse, files_per_year: int | None = None) -> str:
     """Load sale lines into the stored sales table, replacing the years they hold.
 
     Other years stay as they were. Nothing is written when a value does not
-    fit its type. Files are written from the input partitions as they come,
-    without a shuffle; a task writes one file per year it holds, and input
-    in rough date order holds few years per task.
+    fit its type. By default files are written from the input partitions as
+    they come, without a shuffle: a task writes one file per year it holds,
+    and input in rough date order holds few years per task. When the input
+    arrives as a few unsplittable files (one gzip file is one task), pass
+    ``files_per_year``: lines are then shuffled on (year, hashed sale) so each
+    year, even one holding a third of all lines, is written by that many tasks.
     """
-    replace_partitions(typed_sales(lines), warehouse.sales, "annee")
+    typed = typed_sales(lines)
+    if files_per_year:
+        bucket = F.pmod(F.xxhash64("id_mutation", "numero_disposition"), F.lit(files_per_year))
+        typed = typed.repartition("annee", bucket)
+    replace_partitions(typed, warehouse.sales, "annee")
     return warehouse.sales
 
 
