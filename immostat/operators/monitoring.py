@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from immostat.functions.time import utc_instant
 from immostat.operators.requests import request_buckets
+from immostat.schemas import REFRESH_STATUS_SCHEMA
+from immostat.sources.store import with_defaults
 
 FAIL = "FAIL"
 
@@ -65,9 +67,7 @@ def refresh_report(
             )
         )
     report = reduce(lambda a, b: a.unionByName(b), parts)
-    return report.select(
-        "table_name", "row_count", "newest_ts", utc_instant(now).alias("last_refreshed"), status.alias("status")
-    )
+    return with_defaults(report, REFRESH_STATUS_SCHEMA, {"last_refreshed": utc_instant(now), "status": status})
 
 
 def indicator_coverage(computed: DataFrame, published: DataFrame, keys: list[str] | None = None) -> DataFrame:

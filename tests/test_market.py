@@ -133,3 +133,12 @@ def test_rollup_of_segments_equals_commune_market(spark):
     direct = M.commune_market(sales, 2024)
     rolled = M.rollup_to_communes(M.segment_partials(sales, 2024))
     assert direct.exceptAll(rolled).count() == 0 and rolled.exceptAll(direct).count() == 0
+
+
+def test_market_layouts(spark):
+    from immostat.schemas import MARKET_COLUMNS, MARKET_YEARLY_COLUMNS
+
+    sales = golden_sales(spark)
+    assert M.commune_market(sales).columns == MARKET_COLUMNS
+    assert M.commune_market_by_year(sales).columns == MARKET_YEARLY_COLUMNS
+    assert M.commune_market_yearly(sales).columns == MARKET_YEARLY_COLUMNS

@@ -108,3 +108,11 @@ def test_domain_violations(spark):
     assert got == {"property_type_code": 2, "energy_label_code": 1, "ges_label_code": 1, "condition_score": 2,
                    "surface_bucket": 0, "rooms_bucket": 0, "built_period": 0, "energy_bucket": 0}
     assert df.select(F.lit(1)).count() == 3
+
+
+def test_check_results_have_the_log_layout(spark):
+    from immostat.schemas import CHECK_LOG_SCHEMA
+
+    sales = golden_sales(spark)
+    results = Q.evaluate_checks({jobs.SALES_TABLE: sales, jobs.MARKET_TABLE: commune_market(sales)}, jobs.gating_checks(), NOW, 1)
+    assert [(f.name, f.dataType) for f in results.schema.fields] == [(f.name, f.dataType) for f in CHECK_LOG_SCHEMA.fields]
