@@ -7,6 +7,7 @@ generation and bare-column comparisons reach the Parquet scan as pushed filters.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,30 +54,53 @@ def price_in_range(
 
 
 def unit_price(price_col: str | Column = "valeur_fonciere", area_col: str | Column = "surface_reelle_bati") -> Column:
-    """Price per m² as an exact decimal; NULL when either side is NULL or the area is 0.
-
-    Decimal division keeps bound tests exact and makes sums independent of
-    the partitioning, so means are reproducible.
-    """
-    return F.try_divide(_col(price_col), _col(area_col))
+    """Price per m² as a double; NULL when either side is NULL or the area is 0."""
+    return F.try_divide(_col(price_col).cast("double"), _col(area_col).cast("double"))
 
 
 def unit_price_double(
     price_col: str | Column = "valeur_fonciere", area_col: str | Column = "surface_reelle_bati"
 ) -> Column:
     """Price per m² as reported: double division, NULL on a NULL or zero area."""
-    return F.try_divide(_col(price_col).cast("double"), _col(area_col).cast("double"))
+    return unit_price(price_col, area_col)
+
+
+def _exact(bound: float) -> Column:
+    """A bound as a short decimal literal, so that products stay 18-digit compact decimals."""
+    return F.lit(Decimal(str(bound)))
+
+
+def unit_price_between(
+    lo: float = UNIT_PRICE_MIN,
+    hi: float = UNIT_PRICE_MAX,
+    price_col: str | Column = "valeur_fonciere",
+    area_col: str | Column = "surface_reelle_bati",
+) -> Column:
+    """``lo <= price / area <= hi``, decided without dividing.
+
+    For a positive area this is ``lo * area <= price <= hi * area``, for a
+    negative one the reverse; a zero or NULL area never qualifies. The
+    products of the decimal columns with short decimal literals are exact
+    and fit 64-bit decimals, where a decimal division would need arbitrary
+    precision for every line.
+    """
+    price, area = _col(price_col), _col(area_col)
+    low, high = _exact(lo), _exact(hi)
+    positive = (area > 0) & (price >= low * area) & (price <= high * area)
+    negative = (area < 0) & (price >= high * area) & (price <= low * area)
+    return positive | negative
 
 
 def unit_price_in_range(lo: float = UNIT_PRICE_MIN, hi: float = UNIT_PRICE_MAX) -> Column:
     """Price per m² within bounds; a NULL ratio is not in range."""
-    return unit_price().between(lo, hi)
+    return unit_price_between(lo, hi)
 
 
 def unit_price_outlier(lo: float = UNIT_PRICE_MIN, hi: float = UNIT_PRICE_MAX) -> Column:
     """Price per m² defined and outside bounds; a NULL ratio is never an outlier."""
-    ratio = unit_price()
-    return ratio.isNotNull() & ~ratio.between(lo, hi)
+    price, area = F.col("valeur_fonciere"), F.col("surface_reelle_bati")
+    defined = price.isNotNull() & area.isNotNull() & (area != 0)
+    return defined & ~unit_price_between(lo, hi)
 
 
 def eligible_line(year: int | None = 2024) -> Column:

@@ -1,11 +1,13 @@
 """Market statistics from raw sale lines.
 
 Every aggregate here is a plain ``groupBy().agg()`` of mergeable measures
-(counts and decimal sums), so Spark runs a partial aggregate before the
-shuffle: a municipality holding a large share of all lines costs one partial
-row per task, not one task holding all its lines. Money and ratios are summed
-as exact decimals and only the final means become doubles, so results do not
-depend on the partitioning.
+(counts and sums), so Spark runs a partial aggregate before the shuffle: a
+municipality holding a large share of all lines costs one partial row per
+task, not one task holding all its lines. Prices and areas are summed as
+exact decimals and divided once at the end; the mean price per m² sums the
+per-line ratios as doubles, which is several times cheaper than decimal
+division at scale and can differ between partitionings only in the last
+bits.
 """
 
 from __future__ import annotations
@@ -35,10 +37,10 @@ LINE_COLUMNS = ["id_mutation", "date_mutation", "code_commune", "type_local", "v
 
 
 def _mean_parts(value: Column, name: str) -> list[Column]:
-    """Exact decimal sum and count of ``value``; the mean is taken at the end.
+    """Sum and count of ``value``; the mean is taken at the end.
 
-    Spark's decimal ``avg`` rounds to four more decimals than its input, so
-    the division is done once, in double, on the exact sum.
+    For decimals the sum is exact: Spark's decimal ``avg`` would round to four
+    more decimals than its input, so the division is done once, in double.
     """
     return [F.sum(value).alias(f"_sum_{name}"), F.count(value).alias(f"_n_{name}")]
 

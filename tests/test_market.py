@@ -45,11 +45,22 @@ def test_commune_market_properties(spark):
     assert bad.count() == 0
 
 
+def _close_tables(a, b, key="insee_commune"):
+    left, right = {r[key]: r for r in a.collect()}, {r[key]: r for r in b.collect()}
+    assert set(left) == set(right)
+    for k, row in left.items():
+        for col, value in row.asDict().items():
+            other = right[k][col]
+            if isinstance(value, float):
+                assert math.isclose(value, other, rel_tol=1e-12), (k, col)
+            else:
+                assert value == other, (k, col)
+
+
 def test_by_year_equals_single_year(spark):
     sales = read_sales(spark, data_dir("sf0.001"))
     by_year = M.commune_market_by_year(sales).where(F.col("annee") == 2022).drop("annee")
-    single = M.commune_market(sales, 2022)
-    assert by_year.exceptAll(single).count() == 0 and single.exceptAll(by_year).count() == 0
+    _close_tables(by_year, M.commune_market(sales, 2022))
 
 
 def test_single_sale_mutations_golden(spark):
@@ -130,9 +141,7 @@ def test_sales_volume_counts_every_line(spark):
 
 def test_rollup_of_segments_equals_commune_market(spark):
     sales = read_sales(spark, data_dir("odd"))
-    direct = M.commune_market(sales, 2024)
-    rolled = M.rollup_to_communes(M.segment_partials(sales, 2024))
-    assert direct.exceptAll(rolled).count() == 0 and rolled.exceptAll(direct).count() == 0
+    _close_tables(M.rollup_to_communes(M.segment_partials(sales, 2024)), M.commune_market(sales, 2024))
 
 
 def test_market_layouts(spark):
