@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from immostat.functions.time import utc_instant
+from immostat.functions.time import as_utc_instant, utc_instant
 from immostat.operators.requests import request_buckets
 from immostat.schemas import REFRESH_STATUS_SCHEMA
 from immostat.sources.store import with_defaults
@@ -53,7 +53,7 @@ def refresh_report(
     """Freshness of each table: rows, newest record time, this refresh's time and a status.
 
     ``tables`` maps a name to its frame and the expression of its record
-    time. The status is ``error`` when ``results`` (check results of this
+    time (a date, a wall-clock time read as UTC, or a timestamp). The status is ``error`` when ``results`` (check results of this
     run) hold a FAIL, else ``ok``.
     """
     # the results hold one row per check, so their FAIL count is a bounded action
@@ -61,9 +61,11 @@ def refresh_report(
     status = F.lit("error" if failing else "ok")
     parts = []
     for name, (df, ts) in tables.items():
+        kind = df.select(ts).schema.fields[0].dataType.typeName()
+        kind = {"timestamp_ntz": "timestamp_ntz", "date": "date"}.get(kind, "timestamp")
         parts.append(
-            df.agg(F.count(F.lit(1)).alias("row_count"), F.max(ts.cast("timestamp")).alias("newest_ts")).select(
-                F.lit(name).alias("table_name"), "row_count", "newest_ts"
+            df.agg(F.count(F.lit(1)).alias("row_count"), F.max(ts).alias("_newest")).select(
+                F.lit(name).alias("table_name"), "row_count", as_utc_instant(F.col("_newest"), kind).alias("newest_ts")
             )
         )
     report = reduce(lambda a, b: a.unionByName(b), parts)

@@ -115,3 +115,20 @@ def test_geohash_matches_bisection(spark):
 def test_geohash_null_position(spark):
     df = spark.createDataFrame([(None, 2.0), (48.0, None)], "lat double, lon double")
     assert [r[0] for r in df.select(geohash("lat", "lon")).collect()] == [None, None]
+
+
+def test_utc_instants_ignore_the_session_zone(spark):
+    import datetime as dt
+
+    from immostat.functions.time import as_utc_instant
+
+    df = spark.createDataFrame([(dt.date(2024, 3, 1), dt.datetime(2025, 1, 2, 3, 4, 5, 678901))], "d date, t timestamp_ntz")
+    for zone in ("UTC", "Europe/Paris", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        row = df.select(
+            F.unix_micros(as_utc_instant(F.col("d"), "date")).alias("d"),
+            F.unix_micros(as_utc_instant(F.col("t"), "timestamp_ntz")).alias("t"),
+        ).first()
+        assert row.d == int(dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+        assert row.t == int(dt.datetime(2025, 1, 2, 3, 4, 5, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000 + 678901
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
