@@ -222,7 +222,7 @@ SEGMENT_KEYS = ["zone_key", "property_type_code", "surface_bucket", "rooms_bucke
 
 
 def segment_partials(sales: DataFrame, year: int = 2024, zone: str = "commune", precision: int = 5) -> DataFrame:
-    """Per segment, the unfinished market measures: counts and exact decimal sums.
+    """Per segment, the unfinished market measures: counts and sums.
 
     Finished by :func:`segment_stats`, or rolled up to municipalities by
     :func:`rollup_to_communes`. Both can share this one aggregate.
@@ -240,6 +240,7 @@ def segment_stats(sales: DataFrame, year: int = 2024, zone: str = "commune", pre
 
 
 def finish_segments(partials: DataFrame) -> DataFrame:
+    """Segment references from :func:`segment_partials`: sales count and the three means."""
     return partials.select(*SEGMENT_KEYS, "nb_mutations", *_means())
 
 
@@ -254,10 +255,10 @@ PARTIAL_COLUMNS = [
 def rollup_to_communes(partials: DataFrame) -> DataFrame:
     """Municipality market indicators from municipality-zoned segment partials.
 
-    Counts and decimal sums add up exactly, so this equals
-    :func:`commune_market` of the same year; a valuation that needs both
-    tables scans and shuffles the sales once, and Spark reuses the shared
-    exchange.
+    Counts and sums add up, so this equals :func:`commune_market` of the
+    same year (the mean price per m² up to the last bits of its double sum);
+    a valuation that needs both tables scans and shuffles the sales once,
+    and Spark reuses the shared exchange.
     """
     return (
         partials.groupBy(F.col("zone_key").alias("insee_commune"))
@@ -321,12 +322,15 @@ __all__ = [
     "deduplicate_sales",
     "distinct_sales_per_commune",
     "eligible_sales",
+    "finish_market",
+    "finish_segments",
     "map_property_type",
+    "market_aggregates",
     "published_method_lines",
     "raw_price_outliers",
     "sales_volume_by_year",
-    "segment_lines",
     "rollup_to_communes",
+    "segment_lines",
     "segment_partials",
     "segment_stats",
     "single_sale_mutations",
