@@ -326,13 +326,51 @@ __all__ = [
     "finish_segments",
     "map_property_type",
     "market_aggregates",
+    "outlier_rate_by_department",
     "published_method_lines",
     "raw_price_outliers",
     "sales_volume_by_year",
     "rollup_to_communes",
     "segment_lines",
     "segment_partials",
+    "segment_price_dispersion",
     "segment_stats",
     "single_sale_mutations",
     "unit_price_quantiles",
 ]
+
+
+def outlier_rate_by_department(sales: DataFrame, lo: float = 330, hi: float = 15_000) -> DataFrame:
+    """Per department and year: lines with a defined price per m², those outside
+    [lo, hi], and their share, the inline outlier check broken down for monitoring."""
+    price, area = F.col("valeur_fonciere"), F.col("surface_reelle_bati")
+    defined = price.isNotNull() & area.isNotNull() & (area != 0)
+    return (
+        sales.groupBy("code_departement", F.year("date_mutation").alias("annee"))
+        .agg(F.count_if(defined).alias("priced_lines"), F.count_if(unit_price_outlier(lo, hi)).alias("outliers"))
+        .where(F.col("priced_lines") > 0)
+        .select("*", (F.col("outliers").cast("double") / F.col("priced_lines")).alias("outlier_rate"))
+    )
+
+
+def segment_price_dispersion(
+    sales: DataFrame, year: int = 2024, zone: str = "commune", accuracy: int = 1000
+) -> DataFrame:
+    """Per segment: eligible lines and approximate quartiles of the price per m²,
+    with the interquartile range relative to the median, a measure of how far a
+    segment estimate can be trusted. Summaries merge map-side, as in
+    :func:`unit_price_quantiles`."""
+    qs = F.percentile_approx("prix_m2", [0.25, 0.5, 0.75], accuracy)
+    lines = segment_lines(sales, year, zone).select(*SEGMENT_KEYS, unit_price_double().alias("prix_m2"))
+    return (
+        lines.groupBy(*SEGMENT_KEYS)
+        .agg(F.count(F.lit(1)).alias("lines"), qs.alias("_q"))
+        .select(
+            *SEGMENT_KEYS,
+            "lines",
+            F.col("_q")[0].alias("p25"),
+            F.col("_q")[1].alias("p50"),
+            F.col("_q")[2].alias("p75"),
+            F.try_divide(F.col("_q")[2] - F.col("_q")[0], F.col("_q")[1]).alias("relative_iqr"),
+        )
+    )

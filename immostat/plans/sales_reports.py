@@ -238,3 +238,25 @@ SELECT *, year(date_mutation)::INTEGER AS annee FROM mutations"""
 RAW_OUTLIERS_PER_DAY_SQL = f"""
 SELECT date_mutation AS day, count(*) AS outliers
 FROM ({RAW_PRICE_OUTLIERS_SQL}) GROUP BY date_mutation"""
+
+
+RAW_OUTLIER_RATE_BY_DEPARTMENT_SQL = """
+SELECT code_departement, year(date_mutation)::INTEGER AS annee,
+       count(*) FILTER (WHERE valeur_fonciere IS NOT NULL AND surface_reelle_bati IS NOT NULL AND surface_reelle_bati <> 0) AS priced_lines,
+       count(*) FILTER (WHERE valeur_fonciere IS NOT NULL AND surface_reelle_bati IS NOT NULL AND surface_reelle_bati <> 0
+                        AND NOT (valeur_fonciere::DOUBLE / surface_reelle_bati::DOUBLE BETWEEN 330 AND 15000)) AS outliers,
+       (count(*) FILTER (WHERE valeur_fonciere IS NOT NULL AND surface_reelle_bati IS NOT NULL AND surface_reelle_bati <> 0
+                         AND NOT (valeur_fonciere::DOUBLE / surface_reelle_bati::DOUBLE BETWEEN 330 AND 15000)))::DOUBLE
+       / count(*) FILTER (WHERE valeur_fonciere IS NOT NULL AND surface_reelle_bati IS NOT NULL AND surface_reelle_bati <> 0) AS outlier_rate
+FROM mutations GROUP BY 1, 2
+HAVING count(*) FILTER (WHERE valeur_fonciere IS NOT NULL AND surface_reelle_bati IS NOT NULL AND surface_reelle_bati <> 0) > 0"""
+
+
+def raw_outlier_rate_by_department(spark: SparkSession, root: str) -> DataFrame:
+    """Per department and year, the share of priced lines with an implausible price per m²."""
+    return M.outlier_rate_by_department(read_sales(spark, root))
+
+
+def segment_price_dispersion(spark: SparkSession, root: str) -> DataFrame:
+    """Per 2024 segment, approximate quartiles of the price per m² and their relative spread."""
+    return M.segment_price_dispersion(read_sales(spark, root), YEAR)

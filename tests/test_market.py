@@ -151,3 +151,19 @@ def test_market_layouts(spark):
     assert M.commune_market(sales).columns == MARKET_COLUMNS
     assert M.commune_market_by_year(sales).columns == MARKET_YEARLY_COLUMNS
     assert M.commune_market_yearly(sales).columns == MARKET_YEARLY_COLUMNS
+
+
+def test_segment_price_dispersion_ranks(spark):
+    sales = read_sales(spark, data_dir("sf0.01"))
+    got = {(r.zone_key, r.property_type_code, r.surface_bucket, r.rooms_bucket): r for r in M.segment_price_dispersion(sales).collect()}
+    ratios = {}
+    for r in M.segment_lines(sales).select(*M.SEGMENT_KEYS, M.unit_price_double().alias("prix_m2")).collect():
+        ratios.setdefault(tuple(r[:4]), []).append(r.prix_m2)
+    assert set(got) == set(ratios)
+    for key, values in ratios.items():
+        values.sort()
+        row, n = got[key], len(values)
+        assert row.lines == n and row.p25 <= row.p50 <= row.p75
+        for q, v in ((0.25, row.p25), (0.5, row.p50), (0.75, row.p75)):
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(r - math.ceil(q * n)) for r in ranks) <= max(1, 0.01 * n)

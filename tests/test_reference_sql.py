@@ -54,6 +54,7 @@ CASES = {
     "request_segment_coverage": (VR.request_segment_coverage, VR.REQUEST_SEGMENT_COVERAGE_SQL),
     "check_failure_streaks": (QR.check_failure_streaks, QR.CHECK_FAILURE_STREAKS_SQL),
     "market_position_summary": (VR.market_position_summary, VR.MARKET_POSITION_SUMMARY_SQL),
+    "raw_outlier_rate_by_department": (SR.raw_outlier_rate_by_department, SR.RAW_OUTLIER_RATE_BY_DEPARTMENT_SQL),
     "build_commune_market": (J.build_commune_market, SR.COMMUNE_MARKET_SQL),
     "refresh_market": (J.refresh_market, SR.COMMUNE_MARKET_SQL),
     "import_indicators": (J.import_indicators, IR.IMPORT_INDICATORS_SQL),
