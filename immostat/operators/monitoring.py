@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from immostat.functions.time import as_utc_instant, utc_instant
@@ -28,8 +28,9 @@ def request_distribution(requests: DataFrame, features: list[str] | None = None)
     """Share of each value of each feature; NULL is a value of its own.
 
     One pass: the features are unpivoted to (feature, value) and counted
-    together; the total per feature comes from a window over the small
-    aggregated result.
+    together. Every request has one value per feature, so each feature's
+    total is the number of requests, taken once as a scalar subquery; no
+    task has to gather all the values of a feature.
     """
     features = features or DISTRIBUTION_FEATURES
     with_buckets = requests.select("*", *request_buckets(keep_null=True))
@@ -37,7 +38,7 @@ def request_distribution(requests: DataFrame, features: list[str] | None = None)
         ids=[], values=features, variableColumnName="feature", valueColumnName="value"
     )
     counted = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy("feature"))
+    total = requests.agg(F.count(F.lit(1)).cast("double")).scalar()
     return counted.select("feature", "value", "n", (F.col("n").cast("double") / total).alias("share"))
 
 
