@@ -172,7 +172,7 @@ def process_requests(
     rows = stored_requests(distinct_requests(batch), now)
     stored = warehouse.read_requests(spark)
     if stored is not None:
-        rows = rows.join(stored.select("id"), "id", "left_anti")
+        rows = rows.join(stored_ids_in_range(stored, batch), "id", "left_anti")
     append_rows(rows, warehouse.requests)
     logged = log_checks(spark, {SALES_TABLE: sales, MARKET_TABLE: market}, inline_checks(year), warehouse, now)
     mark_refresh(spark, warehouse, now)
@@ -205,6 +205,20 @@ def seed_requests(
     return logged
 
 
+def stored_ids_in_range(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored request ids that could repeat an id of ``batch``: those between its smallest and largest.
+
+    The range is one aggregate over the batch (no shuffle), and as a bare
+    filter on ``id`` it reaches the Parquet scan, whose statistics skip the
+    row groups of older requests, so a daily batch no longer reads every
+    stored id. Exact: an id outside the range cannot match.
+    """
+    low, high = batch.agg(F.min("request_id"), F.max("request_id")).first()
+    if low is None:
+        return stored.select("id").limit(0)
+    return stored.select("id").where(F.col("id").between(low, high))
+
+
 def mark_refresh(spark: SparkSession, warehouse: Warehouse, now: dt.datetime, status: str = "ok") -> str:
     """Upsert the single refresh marker row (id 1) with the time and a status."""
     marker = spark.createDataFrame([(1, now, status)], "id int, last_refreshed timestamp, status string")
