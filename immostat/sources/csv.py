@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from immostat.schemas import SALES_SCHEMA, STAGING_SCHEMA
 
 
-def read_sales_csv(spark: SparkSession, path: str | list[str], check_header: bool = False) -> DataFrame:
+def read_sales_csv(
+    spark: SparkSession, path: str | list[str], check_header: bool = False, multi_line: bool = False
+) -> DataFrame:
     """Sale lines from UTF-8, comma-separated CSV with a header.
 
     Columns bind by position to the documented 40-column schema; with
@@ -15,11 +17,14 @@ def read_sales_csv(spark: SparkSession, path: str | list[str], check_header: boo
     is NULL, quotes are doubled to escape, and any value that does not fit its
     type fails the whole read. Gzip files are decoded from their extension;
     one gzip file is one task, so deliver a large year as several files.
+    ``multi_line`` accepts quoted fields that span lines, at the price of
+    reading each file in a single task.
     """
     return (
         spark.read.schema(SALES_SCHEMA)
         .option("header", True)
         .option("enforceSchema", not check_header)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("encoding", "UTF-8")
         .option("mode", "FAILFAST")
@@ -27,7 +32,7 @@ def read_sales_csv(spark: SparkSession, path: str | list[str], check_header: boo
     )
 
 
-def read_indicator_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def read_indicator_csv(spark: SparkSession, path: str | list[str], multi_line: bool = False) -> DataFrame:
     """Published yearly indicators as ten text columns, ``NA`` read as NULL.
 
     Everything stays text; cleaning and typing happen in
@@ -36,6 +41,7 @@ def read_indicator_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return (
         spark.read.schema(STAGING_SCHEMA)
         .option("header", True)
+        .option("multiLine", multi_line)
         .option("nullValue", "NA")
         .option("escape", '"')
         .option("encoding", "UTF-8")
