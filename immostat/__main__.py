@@ -4,6 +4,8 @@
     python -m immostat import-indicators --indicators /data/communes.csv --warehouse /data/wh
     python -m immostat process-requests --requests /data/requests.parquet --warehouse /data/wh
     python -m immostat seed-requests --n 500 --warehouse /data/wh
+    python -m immostat value-requests --warehouse /data/wh
+    python -m immostat record-freshness --warehouse /data/wh
     python -m immostat report commune_market --root /data/sources --out /data/out/commune_market
 """
 
@@ -61,6 +63,13 @@ def main(argv: list[str] | None = None) -> int:
     gen.add_argument("--seed", type=int, default=0)
     gen.add_argument("--year", type=int, default=2024)
 
+    val = sub.add_parser("value-requests", help="value every stored request against the stored market tables")
+    val.add_argument("--warehouse", required=True)
+    val.add_argument("--year", type=int, default=2024)
+
+    fresh = sub.add_parser("record-freshness", help="replace the freshness report of the warehouse tables")
+    fresh.add_argument("--warehouse", required=True)
+
     rep = sub.add_parser("report", help="write one report over source tables as Parquet")
     rep.add_argument("name")
     rep.add_argument("--root", required=True, help="folder holding <table>.parquet source tables")
@@ -83,6 +92,10 @@ def main(argv: list[str] | None = None) -> int:
         else:
             logged = jobs.seed_requests(spark, wh, wh.read_sales(spark), market, args.n, args.seed, year=args.year)
         logged.show(truncate=False)
+    elif args.command == "value-requests":
+        print(jobs.value_requests(spark, Warehouse(args.warehouse), args.year))
+    elif args.command == "record-freshness":
+        print(jobs.record_freshness(spark, Warehouse(args.warehouse)))
     else:
         _report(args.name)(spark, args.root).write.mode("errorifexists").parquet(args.out)
     return 0

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from immostat.operators.filters import filter_year
 from immostat.operators.indicators import YEARLY_KEYS, normalize_indicators, strict_cast
-from immostat.operators.market import commune_market
+from immostat.operators.market import commune_market, finish_segments, segment_partials
+from immostat.operators.monitoring import refresh_report
 from immostat.operators.quality import (
     Check,
     check_non_empty,
@@ -32,9 +33,10 @@ from immostat.operators.quality import (
     quality_gate,
 )
 from immostat.operators.requests import distinct_requests, generate_requests, purge_older_than, stored_requests
+from immostat.operators.valuation import valuation_report
 from immostat.plans.warehouse import Warehouse
-from immostat.schemas import SALES_FIELDS
-from immostat.sources.store import append_rows, replace_partitions, upsert
+from immostat.schemas import SALES_FIELDS, SUBMITTED_REQUEST_COLUMNS
+from immostat.sources.store import append_rows, replace_partitions, replace_table, upsert
 
 SALES_TABLE = "dvf_full_raw"
 MARKET_TABLE = "market"
@@ -219,6 +221,50 @@ def stored_ids_in_range(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return stored.select("id").where(F.col("id").between(low, high))
 
 
+def value_requests(
+    spark: SparkSession, warehouse: Warehouse, year: int = 2024, min_sales: int = 5, tolerance: float = 0.10
+) -> str:
+    """Value every stored request and replace the year's valuation table.
+
+    Price references, in order: the request's segment among the year's
+    stored sales, the stored market table of the year, the latest published
+    price of the yearly table; the report also classes the asking price.
+    Segment and municipality prices come from one aggregate of the year's
+    sales partition. Returns the path of the new version.
+    """
+    requests = warehouse.read_requests(spark)
+    if requests is None:
+        raise ValueError("no stored requests; run process_requests first")
+    market = warehouse.read_market(spark, year)
+    if market is None:
+        raise ValueError(f"no market table for {year}; run refresh_market first")
+    yearly = warehouse.read_market_yearly(spark)
+    if yearly is None:
+        yearly = spark.createDataFrame([], "insee_commune string, annee int, prix_m2_moyen double")
+    segments = finish_segments(segment_partials(filter_year(warehouse.read_sales(spark), year), year))
+    submitted = requests.select(
+        F.col("id").alias("request_id"), *[c for c in SUBMITTED_REQUEST_COLUMNS if c != "request_id"]
+    )
+    report = valuation_report(submitted, segments, market, yearly, year, min_sales, tolerance)
+    return replace_table(report, warehouse.valuations(year))
+
+
+def record_freshness(
+    spark: SparkSession, warehouse: Warehouse, now: dt.datetime | None = None, results: DataFrame | None = None
+) -> str:
+    """Replace the freshness report of the warehouse's sales, requests and check log.
+
+    The status is ``error`` when ``results`` (check rows of this run) hold a
+    FAIL. Returns the path of the new report version.
+    """
+    now = now or utc_now()
+    tables = {"sales": (warehouse.read_sales(spark), F.col("date_mutation")), "check_log": (warehouse.read_check_log(spark), F.col("ts"))}
+    stored = warehouse.read_requests(spark)
+    if stored is not None:
+        tables["requests"] = (stored, F.col("created_at"))
+    return replace_table(refresh_report(tables, now, results), warehouse.refresh_status)
+
+
 def mark_refresh(spark: SparkSession, warehouse: Warehouse, now: dt.datetime, status: str = "ok") -> str:
     """Upsert the single refresh marker row (id 1) with the time and a status."""
     marker = spark.createDataFrame([(1, now, status)], "id int, last_refreshed timestamp, status string")

@@ -51,6 +51,9 @@ class Warehouse:
     def refresh_status(self) -> str:
         return self._path("refresh_status")
 
+    def valuations(self, year: int) -> str:
+        return self._path(f"valuations_{year}")
+
     def read_sales(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.sales)
 

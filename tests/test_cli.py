@@ -28,3 +28,25 @@ def test_refresh_then_requests_from_files(spark, scratch):
     stored = spark.read.parquet(f"{scratch}/wh/requests")
     assert stored.count() == before + 50 == stored.select("id").distinct().count()
     assert spark.read.parquet(f"{scratch}/wh/check_log").count() == 6 + 3 + 3
+
+
+def test_value_requests_and_freshness(spark, scratch):
+    pc.write_csv(pq.read_table(table_path(data_dir("sf0.01"), "mutations")), f"{scratch}/sales.csv")
+    wh = f"{scratch}/wh"
+    assert main(["refresh-market", "--sales", f"{scratch}/sales.csv", "--warehouse", wh]) == 0
+    assert main(["process-requests", "--requests", table_path(data_dir("sf0.01"), "estimation_requests"), "--warehouse", wh]) == 0
+    assert main(["value-requests", "--warehouse", wh]) == 0
+    assert main(["record-freshness", "--warehouse", wh]) == 0
+    from immostat.plans import valuation_reports
+    from immostat.sources.store import read_versioned
+
+    stored = read_versioned(spark, f"{wh}/valuations_2024")
+    expected = valuation_reports.valuation_report(spark, data_dir("sf0.01"))
+    # without an imported yearly table the published fallback is absent
+    keep = ["id", "zone_key", "property_type_code", "surface_bucket", "rooms_bucket"]
+    assert sorted(map(tuple, stored.select(*keep).collect())) == sorted(map(tuple, expected.select(*keep).collect()))
+    got = {r.id: r.price_source for r in stored.collect()}
+    assert set(got.values()) <= {"segment", "local", "none"}
+    assert any(v == "segment" for v in got.values())
+    freshness = {r.table_name: r for r in read_versioned(spark, f"{wh}/refresh_status").collect()}
+    assert set(freshness) == {"sales", "check_log", "requests"} and freshness["requests"].row_count == stored.count()
