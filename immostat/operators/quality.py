@@ -71,6 +71,7 @@ def evaluate_checks(tables: dict[str, DataFrame], checks: list[Check], now: dt.d
     ``id`` is ``first_id`` plus the check's position; ``ts`` is ``now``.
     """
     parts = []
+    # one aggregate per table the suite reads; tables it does not use are not touched
     for table in dict.fromkeys(c.table for c in checks):
         mine = [(i, c) for i, c in enumerate(checks) if c.table == table]
         observed = tables[table].agg(*[c.measure.cast("double").alias(f"_m{i}") for i, c in mine])

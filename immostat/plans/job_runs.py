@@ -62,9 +62,7 @@ def daily_inline_checks(spark: SparkSession, root: str) -> DataFrame:
     wh = _fresh_warehouse(spark, "inline-checks")
     sales = read_sales(spark, root)
     market = commune_market(sales, YEAR)
-    return jobs.log_checks(
-        spark, {jobs.SALES_TABLE: sales, jobs.MARKET_TABLE: market}, jobs.inline_checks(YEAR), wh, jobs.utc_now()
-    )
+    return jobs.log_checks(spark, jobs.check_tables(sales, market, YEAR), jobs.inline_checks(YEAR), wh, jobs.utc_now())
 
 
 def import_indicators(spark: SparkSession, root: str) -> DataFrame:

@@ -39,9 +39,17 @@ from immostat.schemas import SALES_FIELDS, SUBMITTED_REQUEST_COLUMNS
 from immostat.sources.store import append_rows, replace_partitions, replace_table, upsert
 
 SALES_TABLE = "dvf_full_raw"
+SALES_OF_YEAR = "dvf_full_raw_of_year"
 MARKET_TABLE = "market"
 
 
+def check_tables(sales: DataFrame, market: DataFrame, year: int = 2024) -> dict[str, DataFrame]:
+    """The tables the check suites read. The year's sales are a separate table,
+    so the outlier count reads only that partition of a stored sales table,
+    while the row count of all sales needs no column data."""
+    return {SALES_TABLE: sales, SALES_OF_YEAR: filter_year(sales, year), MARKET_TABLE: market}
+
+
 def utc_now() -> dt.datetime:
     """The current UTC time without a zone, the clock of every job."""
     return dt.datetime.now(dt.UTC).replace(tzinfo=None)
@@ -104,7 +112,7 @@ def inline_checks(year: int = 2024) -> list[Check]:
     return [
         check_non_empty("dvf_full_raw_exists", SALES_TABLE, log_details=False),
         check_non_empty(f"communes_market_{year}_exists", MARKET_TABLE, log_details=False),
-        check_raw_outliers("prix_m2_range", SALES_TABLE, year),
+        check_raw_outliers("prix_m2_range", SALES_OF_YEAR, year),
     ]
 
 
@@ -129,7 +137,7 @@ def run_gating_checks(
     gate: bool = True,
 ) -> DataFrame:
     """Log the six gating checks; with ``gate``, then raise on any FAIL."""
-    logged = log_checks(spark, {SALES_TABLE: sales, MARKET_TABLE: market}, gating_checks(year), warehouse, now)
+    logged = log_checks(spark, check_tables(sales, market, year), gating_checks(year), warehouse, now)
     if gate:
         quality_gate(logged)
     return logged
@@ -176,7 +184,7 @@ def process_requests(
     if stored is not None:
         rows = rows.join(stored_ids_in_range(stored, batch), "id", "left_anti")
     append_rows(rows, warehouse.requests)
-    logged = log_checks(spark, {SALES_TABLE: sales, MARKET_TABLE: market}, inline_checks(year), warehouse, now)
+    logged = log_checks(spark, check_tables(sales, market, year), inline_checks(year), warehouse, now)
     mark_refresh(spark, warehouse, now)
     return logged
 
@@ -202,7 +210,7 @@ def seed_requests(
     offset = int(top or 0)
     rows = generate_requests(spark, n, seed, now).withColumn("id", F.col("id") + F.lit(offset))
     append_rows(rows, warehouse.requests)
-    logged = log_checks(spark, {SALES_TABLE: sales, MARKET_TABLE: market}, inline_checks(year), warehouse, now)
+    logged = log_checks(spark, check_tables(sales, market, year), inline_checks(year), warehouse, now)
     mark_refresh(spark, warehouse, now)
     return logged
 

@@ -37,7 +37,7 @@ def test_gating_suite_golden(spark):
 
 def test_inline_suite_golden(spark):
     sales = golden_sales(spark)
-    tables = {jobs.SALES_TABLE: sales, jobs.MARKET_TABLE: commune_market(sales, 2024)}
+    tables = jobs.check_tables(sales, commune_market(sales, 2024), 2024)
     results = Q.evaluate_checks(tables, jobs.inline_checks(2024), NOW, 41)
     got = {r.check_name: (r.id, r.observed, r.status, r.details) for r in results.collect()}
     assert got == {
