@@ -10,6 +10,7 @@ from immostat.functions.buckets import (
     rooms_bucket,
     surface_bucket,
 )
+from immostat.functions.casts import strict_cast
 from immostat.functions.geohash import GEOHASH_ALPHABET, geohash, zone_key
 from immostat.functions.predicates import (
     area_fits_type,
@@ -41,6 +42,7 @@ __all__ = [
     "price_in_range",
     "property_type_code",
     "rooms_bucket",
+    "strict_cast",
     "surface_bucket",
     "unit_price",
     "unit_price_double",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from immostat.functions.casts import strict_cast
 from immostat.schemas import STAGING_COLUMNS
 
 # Typed name of each staging column, with its type.
@@ -52,17 +53,6 @@ def _text(c: str) -> Column:
     return F.nullif(F.trim(F.col(c)), F.lit(""))
 
 
-def strict_cast(text: Column, dtype: str, name: str) -> Column:
-    """``text`` cast to ``dtype``; text that does not parse fails the query.
-
-    Explicit, so the job fails the same way whatever the session's ANSI
-    setting, and the error names the column and the value.
-    """
-    value = text.try_cast(dtype)
-    message = F.concat(F.lit(f"cannot read {name} as {dtype}: '"), text, F.lit("'"))
-    return F.when(text.isNotNull() & value.isNull(), F.raise_error(message)).otherwise(value)
-
-
 def normalize_indicators(staging: DataFrame) -> DataFrame:
     """Kept lines, typed: trimmed key, integer counts and year, decimal-comma numbers as doubles.
 

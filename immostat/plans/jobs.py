@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immostat.operators.filters import filter_year
-from immostat.operators.indicators import YEARLY_KEYS, normalize_indicators, strict_cast
+from immostat.functions.casts import strict_cast
+from immostat.operators.indicators import YEARLY_KEYS, normalize_indicators
 from immostat.operators.market import commune_market, finish_segments, segment_partials
 from immostat.operators.monitoring import refresh_report
 from immostat.operators.quality import (
