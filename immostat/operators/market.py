@@ -120,29 +120,31 @@ def commune_market_by_year(sales: DataFrame) -> DataFrame:
 SINGLE_SALE_COLUMNS = [*LINE_COLUMNS, "nombre_pieces_principales"]
 
 
-def single_sale_mutations(sales: DataFrame) -> DataFrame:
+def single_sale_mutations(sales: DataFrame, keep: Column | None = None) -> DataFrame:
     """Sales with exactly one residential line, returning that line.
 
     Lines are counted as stored, before any price or area filter, so a sale
     whose residential line was loaded twice is dropped. Runs as one
     aggregation per sale with a partial aggregate, so even a sale with a very
     large number of lines never lands whole in one task.
+
+    With ``keep``, only single lines that also satisfy it are returned; the
+    others still count, but carry no columns through the shuffle.
     """
+    line = F.struct(*[F.col(c) for c in SINGLE_SALE_COLUMNS if c != "id_mutation"])
+    payload = line if keep is None else F.when(keep, line)
     return (
         sales.where(is_residential())
         .groupBy("id_mutation")
-        .agg(
-            F.count(F.lit(1)).alias("_lines"),
-            F.any_value(F.struct(*[F.col(c) for c in SINGLE_SALE_COLUMNS if c != "id_mutation"])).alias("_line"),
-        )
-        .where(F.col("_lines") == 1)
+        .agg(F.count(F.lit(1)).alias("_lines"), F.any_value(payload).alias("_line"))
+        .where((F.col("_lines") == 1) & F.col("_line").isNotNull())
         .select("id_mutation", "_line.*")
     )
 
 
 def published_method_lines(sales: DataFrame) -> DataFrame:
     """Single-sale lines kept by the published method: plausible price, area by type and price per m²."""
-    return single_sale_mutations(sales).where(price_in_range() & area_fits_type() & unit_price_in_range())
+    return single_sale_mutations(sales, keep=price_in_range() & area_fits_type() & unit_price_in_range())
 
 
 def commune_market_yearly(sales: DataFrame) -> DataFrame:
