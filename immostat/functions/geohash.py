@@ -62,6 +62,11 @@ def _char_table(starts_with_lon: bool) -> str:
 _TABLES = {True: _char_table(True), False: _char_table(False)}
 
 
+def char_tables() -> dict[bool, str]:
+    """The two 32-character lookup tables, keyed by whether a character starts with longitude."""
+    return dict(_TABLES)
+
+
 def geohash(lat: str | Column, lon: str | Column, precision: int = 5) -> Column:
     """Geohash of ``precision`` characters; NULL when either coordinate is NULL.
 

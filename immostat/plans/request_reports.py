@@ -11,6 +11,8 @@ from immostat.operators import requests as R
 from immostat.operators.indicators import filter_valid_keys
 from immostat.operators.market import commune_market
 from immostat.plans.jobs import purge_old_requests as write_purged
+from immostat.plans.sales_reports import geohash_sql
+from immostat.schemas import SUBMITTED_REQUEST_COLUMNS
 from immostat.session import new_run_folder
 from immostat.sources.tables import read_indicator_staging, read_requests, read_sales
 
@@ -52,11 +54,23 @@ def enrich_requests(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+GEOHASH_ZONE_SQL = f"""
+WITH {DISTINCT_REQUESTS_CTE_SQL}
+SELECT request_id, coalesce({geohash_sql("lat", "lon")}, insee_commune) AS zone_key FROM distinct_requests"""
+
+
 def geohash_zone(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct request keyed by its geohash cell, else its municipality."""
     return R.geohash_zones(distinct_requests(spark, root))
 
 
+ANONYMIZE_REQUESTS_SQL = f"""
+WITH {DISTINCT_REQUESTS_CTE_SQL}
+SELECT {", ".join(c for c in SUBMITTED_REQUEST_COLUMNS if c not in ("lat", "lon"))},
+       coalesce({geohash_sql("lat", "lon")}, insee_commune) AS zone_key
+FROM distinct_requests"""
+
+
 def anonymize_requests(spark: SparkSession, root: str) -> DataFrame:
     """Distinct requests without coordinates, keyed by zone."""
     return R.anonymize_requests(distinct_requests(spark, root))

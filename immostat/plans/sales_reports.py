@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from immostat.functions.geohash import char_tables
 from immostat.operators import market as M
 from immostat.operators.indicators import price_trend
 from immostat.sources.tables import read_sales
@@ -83,6 +84,36 @@ FROM (
     WINDOW w AS (PARTITION BY insee_commune ORDER BY annee)
 )"""
 
+
+
+def _cell_index_sql(x: str, lo: float, span: float, bits: int) -> str:
+    """SQL of the geohash cell index of ``x`` (same rule as the Spark expression)."""
+    n = 1 << bits
+    cell = span / n
+    c = f"least(greatest({x}, {lo!r}), {lo + span!r})"
+    guess = f"CAST(floor(({c} - ({lo!r})) / {span!r} * {n}) AS BIGINT)"
+    lower = f"(({lo!r}) + {guess} * {cell!r})"
+    fixed = f"(CASE WHEN {lower} > {c} THEN {guess} - 1 WHEN {lower} + {cell!r} <= {c} THEN {guess} + 1 ELSE {guess} END)"
+    return f"least(greatest({fixed}, 0), {n - 1})"
+
+
+def geohash_sql(lat: str, lon: str, precision: int = 5) -> str:
+    """SQL of the ``precision``-character geohash of (lat, lon); NULL when either is NULL."""
+    total = 5 * precision
+    lon_total, lat_total = (total + 1) // 2, total // 2
+    lon_idx, lat_idx = _cell_index_sql(lon, -180.0, 360.0, lon_total), _cell_index_sql(lat, -90.0, 180.0, lat_total)
+    tables = char_tables()
+    chars, lon_used, lat_used = [], 0, 0
+    for i in range(precision):
+        lon_bits = 3 if i % 2 == 0 else 2
+        lat_bits = 5 - lon_bits
+        a = f"(({lon_idx}) >> {lon_total - lon_used - lon_bits}) & {(1 << lon_bits) - 1}"
+        b = f"(({lat_idx}) >> {lat_total - lat_used - lat_bits}) & {(1 << lat_bits) - 1}"
+        lon_used, lat_used = lon_used + lon_bits, lat_used + lat_bits
+        chars.append(f"substr('{tables[i % 2 == 0]}', CAST(({a}) * {1 << lat_bits} + ({b}) + 1 AS INTEGER), 1)")
+    return f"(CASE WHEN {lat} IS NOT NULL AND {lon} IS NOT NULL THEN {' || '.join(chars)} END)"
+
+
 # --- Queries ------------------------------------------------------------------
 
 COMMUNE_MARKET_SQL = f"""
@@ -260,3 +291,8 @@ def raw_outlier_rate_by_department(spark: SparkSession, root: str) -> DataFrame:
 def segment_price_dispersion(spark: SparkSession, root: str) -> DataFrame:
     """Per 2024 segment, approximate quartiles of the price per m² and their relative spread."""
     return M.segment_price_dispersion(read_sales(spark, root), YEAR)
+
+
+SEGMENT_STATS_GEOHASH_SQL = SEGMENT_STATS_SQL.replace(
+    "SELECT code_commune AS zone_key", f"SELECT coalesce({geohash_sql('latitude', 'longitude')}, code_commune) AS zone_key", 1
+)

@@ -14,7 +14,7 @@ from immostat.plans.request_reports import (
     REQUEST_SURFACE_BUCKET_SQL,
     distinct_requests,
 )
-from immostat.plans.sales_reports import COMMUNE_MARKET_SQL, SEGMENT_STATS_SQL
+from immostat.plans.sales_reports import COMMUNE_MARKET_SQL, SEGMENT_STATS_GEOHASH_SQL, SEGMENT_STATS_SQL, geohash_sql
 from immostat.sources.tables import read_sales
 
 YEAR = 2024
@@ -67,6 +67,15 @@ ESTIMATE_COLUMNS = [
 ]
 
 
+SEGMENT_ESTIMATE_GEOHASH_SQL = SEGMENT_ESTIMATE_SQL.replace(
+    "segments AS (" + SEGMENT_STATS_SQL + ")", "segments AS (" + SEGMENT_STATS_GEOHASH_SQL + ")", 1
+).replace(
+    "SELECT request_id, insee_commune AS zone_key,",
+    f"SELECT request_id, coalesce({geohash_sql('lat', 'lon')}, insee_commune) AS zone_key,",
+    1,
+)
+
+
 def _segment_estimates(spark: SparkSession, root: str, zone: str) -> DataFrame:
     segments = segment_stats(read_sales(spark, root), YEAR, zone=zone)
     return V.segment_estimate(distinct_requests(spark, root), segments, zone=zone)

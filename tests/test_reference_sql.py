@@ -29,6 +29,7 @@ CASES = {
     "computed_price_trend": (SR.computed_price_trend, SR.COMPUTED_PRICE_TREND_SQL),
     "sales_volume_by_year": (SR.sales_volume_by_year, SR.SALES_VOLUME_BY_YEAR_SQL),
     "segment_stats": (SR.segment_stats, SR.SEGMENT_STATS_SQL),
+    "segment_stats_geohash": (SR.segment_stats_geohash, SR.SEGMENT_STATS_GEOHASH_SQL),
     "approx_distinct_sales": (SR.approx_distinct_sales, SR.APPROX_DISTINCT_SALES_SQL),
     "dropped_indicator_lines": (IR.dropped_indicator_lines, IR.DROPPED_INDICATOR_LINES_SQL),
     "yearly_price_summary": (IR.yearly_price_summary, IR.YEARLY_PRICE_SUMMARY_SQL),
@@ -36,12 +37,15 @@ CASES = {
     "reconcile_market": (IR.reconcile_market, IR.RECONCILE_MARKET_SQL),
     "reconcile_yearly": (IR.reconcile_yearly, IR.RECONCILE_YEARLY_SQL),
     "enrich_requests": (RR.enrich_requests, RR.ENRICH_REQUESTS_SQL),
+    "geohash_zone": (RR.geohash_zone, RR.GEOHASH_ZONE_SQL),
+    "anonymize_requests": (RR.anonymize_requests, RR.ANONYMIZE_REQUESTS_SQL),
     "daily_request_volume": (RR.daily_request_volume, RR.DAILY_REQUEST_VOLUME_SQL),
     "request_distribution": (RR.request_distribution, RR.REQUEST_DISTRIBUTION_SQL),
     "domain_violations": (RR.domain_violations, RR.DOMAIN_VIOLATIONS_SQL),
     "constraint_violations": (RR.constraint_violations, RR.CONSTRAINT_VIOLATIONS_SQL),
     "baseline_estimate": (VR.baseline_estimate, VR.BASELINE_ESTIMATE_SQL),
     "segment_estimate": (VR.segment_estimate, VR.SEGMENT_ESTIMATE_SQL),
+    "segment_estimate_geohash": (VR.segment_estimate_geohash, VR.SEGMENT_ESTIMATE_GEOHASH_SQL),
     "market_position": (VR.market_position, VR.MARKET_POSITION_SQL),
     "fallback_estimate": (VR.fallback_estimate, VR.FALLBACK_ESTIMATE_SQL),
     "valuation_report": (VR.valuation_report, VR.VALUATION_REPORT_SQL),
