@@ -72,9 +72,14 @@ def import_indicators(spark: SparkSession, root: str) -> DataFrame:
 
 
 def process_requests(spark: SparkSession, root: str) -> DataFrame:
-    """The stored request table after processing all requests as one batch."""
+    """The stored request table after processing all requests as one batch.
+
+    The batch is processed as of its newest submission, so a request without
+    a creation time gets a reproducible one.
+    """
     wh = _fresh_warehouse(spark, "process-requests")
     sales = read_sales(spark, root)
     market = spark.read.parquet(jobs.build_commune_market(spark, sales, wh, YEAR))
-    jobs.process_requests(spark, read_requests(spark, root), wh, sales, market, jobs.utc_now(), YEAR)
+    batch = read_requests(spark, root)
+    jobs.process_requests(spark, batch, wh, sales, market, jobs.batch_time(batch), YEAR)
     return wh.read_requests(spark)

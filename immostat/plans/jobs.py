@@ -56,6 +56,16 @@ def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.UTC).replace(tzinfo=None)
 
 
+def batch_time(batch: DataFrame) -> dt.datetime:
+    """The newest ``created_at`` of a request batch (the clock when it has none).
+
+    A reproducible processing time for a batch handled right after its last
+    submission. One aggregate, one value back.
+    """
+    newest = batch.agg(F.max("created_at")).first()[0]
+    return newest if newest is not None else utc_now()
+
+
 def typed_sales(lines: DataFrame) -> DataFrame:
     """The 40 sale columns in the documented order, cast strictly to their types,
     plus ``annee``, the year of sale. A value that does not fit fails the job."""

@@ -35,10 +35,25 @@ distinct_requests AS (
 )"""
 
 
+STORED_REQUESTS_SQL = f"""
+WITH {DISTINCT_REQUESTS_CTE_SQL}
+SELECT request_id AS id, coalesce(created_at, (SELECT max(created_at) FROM estimation_requests)) AS created_at,
+       postal_code, insee_commune, lat, lon, insee_commune AS zone_key, property_type_code, surface_habitable,
+       rooms, bedrooms, bathrooms, toilets, floor_level, has_elevator, parking_spaces, balcony_area, terrace_area,
+       garden_area, year_built, energy_label_code, ges_label_code, condition_score, listing_price_eur,
+       {{surface}} AS surface_bucket, {{rooms}} AS rooms_bucket, {{period}} AS built_period, {{energy}} AS energy_bucket,
+       extras_json
+FROM distinct_requests"""
+
+
 def distinct_requests(spark: SparkSession, root: str) -> DataFrame:
     return R.distinct_requests(read_requests(spark, root))
 
 
+STORED_REQUESTS_SQL = STORED_REQUESTS_SQL.format(
+    surface=REQUEST_SURFACE_BUCKET_SQL, rooms=REQUEST_ROOMS_BUCKET_SQL, period=BUILT_PERIOD_SQL, energy=ENERGY_BUCKET_SQL
+)
+
 ENRICH_REQUESTS_SQL = f"""
 WITH {DISTINCT_REQUESTS_CTE_SQL}
 SELECT request_id, insee_commune AS zone_key,

@@ -14,7 +14,7 @@ from immostat.plans import jobs
 from immostat.plans.warehouse import Warehouse
 from immostat.session import new_run_folder
 from immostat.sources.store import read_versioned
-from immostat.sources.tables import REQUESTS, SALES, read_sales
+from immostat.sources.tables import REQUESTS, SALES, read_requests, read_sales
 from immostat.streaming import requests as RS
 from immostat.streaming import sales as SS
 
@@ -51,9 +51,14 @@ def stream_raw_outlier_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_process_requests(spark: SparkSession, root: str) -> DataFrame:
-    """The stored request table after streaming every request."""
+    """The stored request table after streaming every request.
+
+    Requests without a creation time get the newest submission time of the
+    source table, so the result is reproducible.
+    """
     run = new_run_folder(spark, "stream-requests")
-    RS.start_process_requests(_request_stream(spark, root), f"{run}/requests", f"{run}/checkpoints/requests", jobs.utc_now())
+    now = jobs.batch_time(read_requests(spark, root))
+    RS.start_process_requests(_request_stream(spark, root), f"{run}/requests", f"{run}/checkpoints/requests", now)
     return spark.read.parquet(f"{run}/requests")
 
 

@@ -62,6 +62,8 @@ CASES = {
     "build_commune_market": (J.build_commune_market, SR.COMMUNE_MARKET_SQL),
     "refresh_market": (J.refresh_market, SR.COMMUNE_MARKET_SQL),
     "import_indicators": (J.import_indicators, IR.IMPORT_INDICATORS_SQL),
+    "process_requests": (J.process_requests, RR.STORED_REQUESTS_SQL),
+    "stream_process_requests": (ST.stream_process_requests, RR.STORED_REQUESTS_SQL),
     "ingest_sales": (J.ingest_sales, SR.STORED_SALES_SQL),
     "stream_sales_ingest": (ST.stream_sales_ingest, SR.STORED_SALES_SQL),
     "stream_commune_market": (ST.stream_commune_market, SR.COMMUNE_MARKET_SQL),
