@@ -198,6 +198,11 @@ def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     return requests.unionByName(yearly)
 
 
+PURGE_OLD_REQUESTS_SQL = """
+SELECT * FROM estimation_requests
+WHERE created_at IS NULL OR created_at >= (SELECT max(created_at) FROM estimation_requests) - INTERVAL 30 DAY"""
+
+
 def purge_old_requests(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
     """Requests of the last ``days`` days before the newest one (and those of
     unknown age), written to a new folder and read back."""

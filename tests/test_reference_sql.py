@@ -63,6 +63,7 @@ CASES = {
     "refresh_market": (J.refresh_market, SR.COMMUNE_MARKET_SQL),
     "import_indicators": (J.import_indicators, IR.IMPORT_INDICATORS_SQL),
     "process_requests": (J.process_requests, RR.STORED_REQUESTS_SQL),
+    "purge_old_requests": (RR.purge_old_requests, RR.PURGE_OLD_REQUESTS_SQL),
     "stream_process_requests": (ST.stream_process_requests, RR.STORED_REQUESTS_SQL),
     "ingest_sales": (J.ingest_sales, SR.STORED_SALES_SQL),
     "stream_sales_ingest": (ST.stream_sales_ingest, SR.STORED_SALES_SQL),
