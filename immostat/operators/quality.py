@@ -99,7 +99,8 @@ def evaluate_checks(tables: dict[str, DataFrame], checks: list[Check], now: dt.d
         F.when(F.coalesce(passed, F.lit(False)), PASS).otherwise(FAIL).alias("status"),
         "observed",
         "threshold",
-        F.when(F.col("log_details"), F.to_json(F.struct(F.col("cmp").alias("cmp")))).alias("details"),
+        # the comparison as the log has always stored it: {"cmp": "gt"}, with a space
+        F.when(F.col("log_details"), F.format_string('{"cmp": "%s"}', F.col("cmp"))).alias("details"),
         utc_instant(now).alias("ts"),
     )
 

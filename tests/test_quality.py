@@ -26,12 +26,12 @@ def test_gating_suite_golden(spark):
     tables = {jobs.SALES_TABLE: sales, jobs.MARKET_TABLE: commune_market(sales, 2024)}
     got = _observed(Q.evaluate_checks(tables, jobs.gating_checks(2024), NOW, 1))
     assert got == {
-        "dvf_full_raw_exists": (17.0, "PASS", '{"cmp":"gt"}'),
-        "communes_market_2024_exists": (4.0, "PASS", '{"cmp":"gt"}'),
-        "communes_market_2024_not_nulls": (0.0, "PASS", '{"cmp":"eq"}'),
-        "prix_m2_range": (0.0, "PASS", '{"cmp":"eq"}'),
-        "surface_moy_range": (1.0, "FAIL", '{"cmp":"eq"}'),
-        "props_range": (0.0, "PASS", '{"cmp":"eq"}'),
+        "dvf_full_raw_exists": (17.0, "PASS", '{"cmp": "gt"}'),
+        "communes_market_2024_exists": (4.0, "PASS", '{"cmp": "gt"}'),
+        "communes_market_2024_not_nulls": (0.0, "PASS", '{"cmp": "eq"}'),
+        "prix_m2_range": (0.0, "PASS", '{"cmp": "eq"}'),
+        "surface_moy_range": (1.0, "FAIL", '{"cmp": "eq"}'),
+        "props_range": (0.0, "PASS", '{"cmp": "eq"}'),
     }
 
 

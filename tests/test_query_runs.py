@@ -85,12 +85,12 @@ def test_quality_gate_market_query(spark, scale):
     prix = int(((market.prix_m2_moyen < 330) | (market.prix_m2_moyen > 20000) | market.prix_m2_moyen.isna()).sum())
     surface = int(((market.surface_moy_m2 < 10) | (market.surface_moy_m2 > 500) | market.surface_moy_m2.isna()).sum())
     expected = {
-        "dvf_full_raw_exists": (1, float(rows), "PASS" if rows > 0 else "FAIL", '{"cmp":"gt"}'),
-        "communes_market_2024_exists": (2, float(n), "PASS" if n > 0 else "FAIL", '{"cmp":"gt"}'),
-        "communes_market_2024_not_nulls": (3, float(market.insee_commune.isna().sum()), "PASS", '{"cmp":"eq"}'),
-        "prix_m2_range": (4, float(prix), "PASS" if prix == 0 else "FAIL", '{"cmp":"eq"}'),
-        "surface_moy_range": (5, float(surface), "PASS" if surface == 0 else "FAIL", '{"cmp":"eq"}'),
-        "props_range": (6, 0.0, "PASS", '{"cmp":"eq"}'),
+        "dvf_full_raw_exists": (1, float(rows), "PASS" if rows > 0 else "FAIL", '{"cmp": "gt"}'),
+        "communes_market_2024_exists": (2, float(n), "PASS" if n > 0 else "FAIL", '{"cmp": "gt"}'),
+        "communes_market_2024_not_nulls": (3, float(market.insee_commune.isna().sum()), "PASS", '{"cmp": "eq"}'),
+        "prix_m2_range": (4, float(prix), "PASS" if prix == 0 else "FAIL", '{"cmp": "eq"}'),
+        "surface_moy_range": (5, float(surface), "PASS" if surface == 0 else "FAIL", '{"cmp": "eq"}'),
+        "props_range": (6, 0.0, "PASS", '{"cmp": "eq"}'),
     }
     assert got == expected
 
@@ -133,3 +133,9 @@ def test_request_table_queries(spark, query):
         assert r.zone_key == source["insee_commune"]
         assert r.created_at is not None and (source["created_at"] is None or r.created_at == source["created_at"])
         assert all(r[c] == source[c] for c in source if c not in ("request_id", "created_at"))
+
+
+def test_logged_details_use_the_stored_format(spark):
+    stored = {r["details"] for r in _rows("sf0.01", "check_log")} - {None}
+    logged = {r.details for r in job_runs.quality_gate_market(spark, data_dir("sf0.001")).collect()}
+    assert logged <= stored and stored == {'{"cmp": "gt"}', '{"cmp": "eq"}'}
