@@ -44,7 +44,10 @@ def request_distribution(requests: DataFrame, features: list[str] | None = None)
 
 def table_volumes(tables: dict[str, DataFrame]) -> DataFrame:
     """Row count of each table, repeated rows included."""
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count") for name, df in tables.items()]
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name, df in tables.items()
+    ]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
@@ -54,8 +57,9 @@ def refresh_report(
     """Freshness of each table: rows, newest record time, this refresh's time and a status.
 
     ``tables`` maps a name to its frame and the expression of its record
-    time (a date, a wall-clock time read as UTC, or a timestamp). The status is ``error`` when ``results`` (check results of this
-    run) hold a FAIL, else ``ok``.
+    time (a date, a wall-clock time read as UTC, or a timestamp). The status
+    is ``error`` when ``results`` (check results of this run) hold a FAIL,
+    else ``ok``.
     """
     # the results hold one row per check, so their FAIL count is a bounded action
     failing = results is not None and results.where(F.col("status") == FAIL).limit(1).count() > 0

@@ -18,6 +18,7 @@ from immostat.operators.market import SEGMENT_KEYS
 
 # Position labels: below, within and above the market estimate.
 BELOW, WITHIN, ABOVE = "Sous", "Dans", "Au-dessus"
+POSITIONS = (("below", BELOW), ("within", WITHIN), ("above", ABOVE))
 
 
 def baseline_estimate(requests: DataFrame, market: DataFrame) -> DataFrame:
@@ -88,9 +89,8 @@ def position(listing: str | Column, estimate: str | Column, tolerance: float = 0
 
 def market_position(estimates: DataFrame, tolerance: float = 0.10) -> DataFrame:
     """Class each asking price against ``estimated_price``."""
-    return estimates.select(
-        "id", "listing_price_eur", "estimated_price", position("listing_price_eur", "estimated_price", tolerance).alias("position")
-    )
+    label = position("listing_price_eur", "estimated_price", tolerance)
+    return estimates.select("id", "listing_price_eur", "estimated_price", label.alias("position"))
 
 
 def latest_published_price(yearly: DataFrame, year: int = 2024) -> DataFrame:
@@ -253,12 +253,15 @@ def position_summary(estimates: DataFrame, tolerance: float = 0.10) -> DataFrame
     counts = estimates.groupBy(F.col("zone_key").alias("insee_commune"), "property_type_code").agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.count_if(label.isNotNull()).alias("n_positioned"),
-        *[F.count_if(label == value).alias(f"_{name}") for name, value in (("below", BELOW), ("within", WITHIN), ("above", ABOVE))],
+        *[F.count_if(label == value).alias(f"_{name}") for name, value in POSITIONS],
     )
     return counts.select(
         "insee_commune",
         "property_type_code",
         "n_requests",
         "n_positioned",
-        *[F.try_divide(F.col(f"_{name}").cast("double"), F.col("n_positioned").cast("double")).alias(f"share_{name}") for name in ("below", "within", "above")],
+        *[
+            F.try_divide(F.col(f"_{name}").cast("double"), F.col("n_positioned").cast("double")).alias(f"share_{name}")
+            for name, _ in POSITIONS
+        ],
     )

@@ -277,7 +277,10 @@ def record_freshness(
     FAIL. Returns the path of the new report version.
     """
     now = now or utc_now()
-    tables = {"sales": (warehouse.read_sales(spark), F.col("date_mutation")), "check_log": (warehouse.read_check_log(spark), F.col("ts"))}
+    tables = {
+        "sales": (warehouse.read_sales(spark), F.col("date_mutation")),
+        "check_log": (warehouse.read_check_log(spark), F.col("ts")),
+    }
     stored = warehouse.read_requests(spark)
     if stored is not None:
         tables["requests"] = (stored, F.col("created_at"))
