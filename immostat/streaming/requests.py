@@ -22,11 +22,18 @@ from immostat.schemas import SUBMITTED_REQUEST_SCHEMA
 from immostat.sources.store import upsert
 
 
+# Files older than this, relative to the newest one seen, would be ignored by
+# the file source; a century means none ever is.
+NEVER_TOO_OLD = "36500d"
+
+
 def read_request_stream(
     spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Requests arriving as Parquet files in ``folder``, with the submitted schema."""
     reader = spark.readStream.schema(SUBMITTED_REQUEST_SCHEMA).option("pathGlobFilter", file_glob)
+    # a late file keeps its old modification time when copied; never skip it for its age
+    reader = reader.option("maxFileAge", NEVER_TOO_OLD)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

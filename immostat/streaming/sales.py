@@ -20,6 +20,11 @@ from immostat.schemas import SALES_SCHEMA
 from immostat.sources.store import upsert
 
 
+# Files older than this, relative to the newest one seen, would be ignored by
+# the file source; a century means none ever is.
+NEVER_TOO_OLD = "36500d"
+
+
 def read_sales_stream(
     spark: SparkSession,
     folder: str,
@@ -33,6 +38,8 @@ def read_sales_stream(
     query before its batch is written.
     """
     reader = spark.readStream.schema(SALES_SCHEMA).option("pathGlobFilter", file_glob)
+    # a late file keeps its old modification time when copied; never skip it for its age
+    reader = reader.option("maxFileAge", NEVER_TOO_OLD)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":

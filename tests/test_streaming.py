@@ -132,3 +132,20 @@ def test_bad_value_stops_before_writing(spark, scratch):
     with pytest.raises(Exception):
         SS.start_sales_ingest(SS.read_sales_stream(spark, inbox, "*.csv", fmt="csv"), f"{scratch}/sales", f"{scratch}/ck")
     assert not os.path.exists(f"{scratch}/sales/annee=2024")
+
+
+def test_late_file_with_an_old_timestamp_is_not_skipped(spark, scratch):
+    files = _split("estimation_requests", f"{scratch}/src", 2)
+    inbox, table, ck = f"{scratch}/inbox", f"{scratch}/requests", f"{scratch}/ck"
+
+    def start():
+        return RS.start_process_requests(RS.read_request_stream(spark, inbox), table, ck, NOW)
+
+    _feed(files[:1], inbox)
+    start()
+    _feed(files[1:], inbox)
+    late = os.path.join(inbox, os.path.basename(files[1]))
+    os.utime(late, (0, 0))  # copied with its original, much older modification time
+    start()
+    expected = stored_requests(distinct_requests(read_requests(spark, data_dir(SCALE))), NOW)
+    assert _multiset(spark.read.parquet(table).select(*expected.columns)) == _multiset(expected)
