@@ -30,7 +30,11 @@ NEVER_TOO_OLD = "36500d"
 def read_request_stream(
     spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Requests arriving as Parquet files in ``folder``, with the submitted schema."""
+    """Requests arriving as Parquet files in ``folder``, with the submitted schema.
+
+    Files must appear complete (renamed into the folder); each is read once,
+    whatever its modification time, and none is ever removed.
+    """
     reader = spark.readStream.schema(SUBMITTED_REQUEST_SCHEMA).option("pathGlobFilter", file_glob)
     # a late file keeps its old modification time when copied; never skip it for its age
     reader = reader.option("maxFileAge", NEVER_TOO_OLD)

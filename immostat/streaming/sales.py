@@ -34,8 +34,10 @@ def read_sales_stream(
 ) -> DataFrame:
     """Sale lines arriving as files in ``folder``, with the fixed 40-column schema.
 
-    CSV files are read FAILFAST, so a value of the wrong type stops the
-    query before its batch is written.
+    Files must appear complete (written elsewhere, then renamed into the
+    folder); each is read once, whatever its modification time, and none is
+    ever removed. CSV files are read FAILFAST, so a value of the wrong type
+    stops the query before its batch is written.
     """
     reader = spark.readStream.schema(SALES_SCHEMA).option("pathGlobFilter", file_glob)
     # a late file keeps its old modification time when copied; never skip it for its age
