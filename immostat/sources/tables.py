@@ -9,6 +9,7 @@ fails the read instead of changing the results.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from immostat.schemas import (
     CHECK_LOG_SCHEMA,
@@ -28,24 +29,45 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+class MissingColumns(ValueError):
+    """A stored table lacks columns of its schema, or holds them with another type."""
+
+
+def read_checked(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read Parquet and check it against ``schema``: every column present, with its type.
+
+    Reading with a given schema would let Spark fill a missing column with
+    NULLs; the files' own schema (from a footer, in the same listing as the
+    read) is compared instead, so a dropped or retyped column fails loudly.
+    Columns come back in schema order; extra ones are left out.
+    """
+    df = spark.read.parquet(path)
+    found = {f.name: f.dataType for f in df.schema.fields}
+    missing = [f.name for f in schema.fields if f.name not in found]
+    retyped = [f"{f.name} ({found[f.name].simpleString()})" for f in schema.fields if f.name in found and found[f.name] != f.dataType]
+    if missing or retyped:
+        raise MissingColumns(f"{path}: missing {missing or 'none'}; other type {retyped or 'none'}")
+    return df.select(*schema.fieldNames())
+
+
 def read_sales(spark: SparkSession, root: str) -> DataFrame:
     """Raw sale lines (40 columns)."""
-    return spark.read.schema(SALES_SCHEMA).parquet(table_path(root, SALES))
+    return read_checked(spark, table_path(root, SALES), SALES_SCHEMA)
 
 
 def read_indicator_staging(spark: SparkSession, root: str) -> DataFrame:
     """Published yearly indicators, ten text columns as loaded."""
-    return spark.read.schema(STAGING_SCHEMA).parquet(table_path(root, INDICATOR_STAGING))
+    return read_checked(spark, table_path(root, INDICATOR_STAGING), STAGING_SCHEMA)
 
 
 def read_requests(spark: SparkSession, root: str) -> DataFrame:
     """Valuation requests as submitted, retried copies included."""
-    return spark.read.schema(SUBMITTED_REQUEST_SCHEMA).parquet(table_path(root, REQUESTS))
+    return read_checked(spark, table_path(root, REQUESTS), SUBMITTED_REQUEST_SCHEMA)
 
 
 def read_check_log(spark: SparkSession, root: str) -> DataFrame:
     """History of data-quality check results."""
-    return spark.read.schema(CHECK_LOG_SCHEMA).parquet(table_path(root, CHECK_LOG))
+    return read_checked(spark, table_path(root, CHECK_LOG), CHECK_LOG_SCHEMA)
 
 
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -56,3 +56,27 @@ def test_replace_partitions_keeps_other_years(spark, scratch):
     replace_partitions(spark.createDataFrame([(2024, "z"), (2024, "z")], "annee int, v string"), target, "annee")
     got = sorted((r.annee, r.v) for r in spark.read.parquet(target).collect())
     assert got == [(2023, "x"), (2024, "z"), (2024, "z")]
+
+
+def test_tables_missing_a_column_are_refused(spark, scratch):
+    from immostat.sources.tables import MissingColumns, read_sales
+
+    from .rows import golden_sales
+
+    golden_sales(spark).drop("type_local").write.parquet(f"{scratch}/mutations.parquet")
+    with pytest.raises(MissingColumns, match="type_local"):
+        read_sales(spark, scratch)
+
+
+def test_tables_with_a_retyped_column_are_refused(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from immostat.sources.tables import MissingColumns, read_sales
+
+    from .rows import golden_sales
+
+    golden_sales(spark).withColumn("valeur_fonciere", F.col("valeur_fonciere").cast("double")).write.parquet(
+        f"{scratch}/mutations.parquet"
+    )
+    with pytest.raises(MissingColumns, match="valeur_fonciere"):
+        read_sales(spark, scratch)
