@@ -8,12 +8,14 @@ from immostat.schemas import SALES_SCHEMA, STAGING_SCHEMA
 
 
 def read_sales_csv(
-    spark: SparkSession, path: str | list[str], check_header: bool = False, multi_line: bool = False
+    spark: SparkSession, path: str | list[str], check_header: bool = True, multi_line: bool = False
 ) -> DataFrame:
     """Sale lines from UTF-8, comma-separated CSV with a header.
 
-    Columns bind by position to the documented 40-column schema; with
-    ``check_header`` the header must name them in that order. An empty field
+    Columns bind to the documented 40-column schema; by default the header
+    must name them in that order, so a file with moved columns fails instead
+    of loading shifted values. ``check_header=False`` binds by position only,
+    for files whose header uses other names. An empty field
     is NULL, quotes are doubled to escape, and any value that does not fit its
     type fails the whole read. Gzip files are decoded from their extension;
     one gzip file is one task, so deliver a large year as several files.

@@ -45,7 +45,7 @@ def read_sales_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
-        reader = reader.option("header", True).option("escape", '"').option("mode", "FAILFAST")
+        reader = reader.option("header", True).option("enforceSchema", False).option("escape", '"').option("mode", "FAILFAST")
     return reader.format(fmt).load(folder)
 
 
