@@ -34,15 +34,19 @@ def read_sales_csv(
     )
 
 
-def read_indicator_csv(spark: SparkSession, path: str | list[str], multi_line: bool = False) -> DataFrame:
+def read_indicator_csv(
+    spark: SparkSession, path: str | list[str], check_header: bool = True, multi_line: bool = False
+) -> DataFrame:
     """Published yearly indicators as ten text columns, ``NA`` read as NULL.
 
-    Everything stays text; cleaning and typing happen in
-    :func:`immostat.operators.indicators.normalize_indicators`.
+    The header must name the ten columns in order (``check_header=False``
+    binds by position only). Everything stays text; cleaning and typing
+    happen in :func:`immostat.operators.indicators.normalize_indicators`.
     """
     return (
         spark.read.schema(STAGING_SCHEMA)
         .option("header", True)
+        .option("enforceSchema", not check_header)
         .option("multiLine", multi_line)
         .option("nullValue", "NA")
         .option("escape", '"')
