@@ -132,3 +132,12 @@ def test_utc_instants_ignore_the_session_zone(spark):
         assert row.d == int(dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
         assert row.t == int(dt.datetime(2025, 1, 2, 3, 4, 5, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000 + 678901
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_sizing_targets_partition_bytes():
+    from immostat.session import sized_for
+
+    settings = sized_for(100 * 2**40)
+    assert settings["spark.sql.shuffle.partitions"] == str(100 * 2**40 // (256 << 20))
+    assert settings["spark.sql.files.maxPartitionBytes"] == str(256 << 20)
+    assert sized_for(1)["spark.sql.shuffle.partitions"] == "200"
