@@ -25,20 +25,21 @@ class KeyViolation(ValueError):
     """Rows to upsert hold a NULL or repeated key."""
 
 
-def _filesystem(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path itself, as Spark resolves them."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _filesystem(spark, path)
+    fs, hpath = filesystem(spark, path)
     return bool(fs.exists(hpath))
 
 
 def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
     """Numbers of the committed versions of a versioned table, oldest first."""
-    fs, hpath = _filesystem(spark, table_dir)
+    fs, hpath = filesystem(spark, table_dir)
     if not fs.exists(hpath):
         return []
     jvm = spark.sparkContext._jvm
@@ -71,7 +72,7 @@ def read_versioned(spark: SparkSession, table_dir: str, schema: T.StructType | N
 def write_versioned(df: DataFrame, table_dir: str) -> str:
     """Write ``df`` as the next version of the table and return its path."""
     spark = df.sparkSession
-    fs, hpath = _filesystem(spark, table_dir)
+    fs, hpath = filesystem(spark, table_dir)
     # numbers of uncommitted versions are skipped too, so no folder is reused
     taken = [0]
     if fs.exists(hpath):

@@ -17,6 +17,7 @@ from immostat.schemas import (
     STAGING_SCHEMA,
     SUBMITTED_REQUEST_SCHEMA,
 )
+from immostat.sources.store import filesystem
 
 SALES = "mutations"
 INDICATOR_STAGING = "indicator_staging"
@@ -33,21 +34,31 @@ class MissingColumns(ValueError):
     """A stored table lacks columns of its schema, or holds them with another type."""
 
 
+_CHECKED: set[tuple[str, int, str]] = set()
+
+
 def read_checked(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read Parquet and check it against ``schema``: every column present, with its type.
+    """Read Parquet with ``schema``, refusing files that lack a column or hold it with another type.
 
     Reading with a given schema would let Spark fill a missing column with
-    NULLs; the files' own schema (from a footer, in the same listing as the
-    read) is compared instead, so a dropped or retyped column fails loudly.
-    Columns come back in schema order; extra ones are left out.
+    NULLs, so the files' own schema is compared first. Inferring it costs a
+    small job, so it is done once per path, modification time and schema in
+    this process; the read itself uses the given schema.
     """
-    df = spark.read.parquet(path)
-    found = {f.name: f.dataType for f in df.schema.fields}
-    missing = [f.name for f in schema.fields if f.name not in found]
-    retyped = [f"{f.name} ({found[f.name].simpleString()})" for f in schema.fields if f.name in found and found[f.name] != f.dataType]
-    if missing or retyped:
-        raise MissingColumns(f"{path}: missing {missing or 'none'}; other type {retyped or 'none'}")
-    return df.select(*schema.fieldNames())
+    fs, hpath = filesystem(spark, path)
+    key = (path, int(fs.getFileStatus(hpath).getModificationTime()), schema.json())
+    if key not in _CHECKED:
+        found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+        missing = [f.name for f in schema.fields if f.name not in found]
+        retyped = [
+            f"{f.name} ({found[f.name].simpleString()})"
+            for f in schema.fields
+            if f.name in found and found[f.name] != f.dataType
+        ]
+        if missing or retyped:
+            raise MissingColumns(f"{path}: missing {missing or 'none'}; other type {retyped or 'none'}")
+        _CHECKED.add(key)
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_sales(spark: SparkSession, root: str) -> DataFrame:
