@@ -98,7 +98,8 @@ def price_trend(yearly: DataFrame, key: str = "insee_commune") -> DataFrame:
     years, so no partition grows beyond the number of years.
     """
     priced = yearly.where(F.col("prix_m2_moyen").isNotNull()).select(key, "annee", "prix_m2_moyen")
-    w = Window.partitionBy(key).orderBy("annee")
+    # the price breaks ties, so a repeated (municipality, year) still gives one order
+    w = Window.partitionBy(key).orderBy("annee", "prix_m2_moyen")
     first_w = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev_price = F.lag("prix_m2_moyen").over(w)
     change = F.try_divide(F.col("prix_m2_moyen"), F.col("prev_prix_m2")) - 1

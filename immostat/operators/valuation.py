@@ -98,7 +98,8 @@ def latest_published_price(yearly: DataFrame, year: int = 2024) -> DataFrame:
     return (
         yearly.where(F.col("prix_m2_moyen").isNotNull() & (F.col("annee") <= year))
         .groupBy("insee_commune")
-        .agg(F.max_by("prix_m2_moyen", "annee").alias("published_prix_m2"))
+        # the higher price wins between repeated lines of the same latest year
+        .agg(F.max_by("prix_m2_moyen", F.struct("annee", "prix_m2_moyen")).alias("published_prix_m2"))
     )
 
 

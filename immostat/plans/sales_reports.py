@@ -81,7 +81,7 @@ FROM (
            lag(prix_m2_moyen) OVER w AS prev_prix_m2,
            first_value(prix_m2_moyen) OVER w AS first_prix
     FROM {source} WHERE prix_m2_moyen IS NOT NULL
-    WINDOW w AS (PARTITION BY insee_commune ORDER BY annee)
+    WINDOW w AS (PARTITION BY insee_commune ORDER BY annee, prix_m2_moyen)
 )"""
 
 

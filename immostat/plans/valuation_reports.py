@@ -108,7 +108,7 @@ def market_position(spark: SparkSession, root: str) -> DataFrame:
 
 LATEST_PUBLISHED_CTE_SQL = """
 latest_published AS (
-    SELECT insee_commune, max_by(prix_m2_moyen, annee) AS published_prix_m2
+    SELECT insee_commune, max_by(prix_m2_moyen, struct_pack(a := annee, p := prix_m2_moyen)) AS published_prix_m2
     FROM yearly WHERE prix_m2_moyen IS NOT NULL AND annee <= 2024 GROUP BY insee_commune
 )"""
 

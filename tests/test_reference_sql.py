@@ -73,9 +73,9 @@ CASES = {
     "stream_baseline_estimate": (ST.stream_baseline_estimate, VR.BASELINE_ESTIMATE_SQL),
 }
 
-# The odd tables repeat (municipality, year) keys of the published indicators:
-# the import rightly refuses them, and reports ordered within a year become ambiguous.
-AMBIGUOUS_ON_REPEATED_KEYS = {"import_indicators", "price_trend", "fallback_estimate", "valuation_report"}
+# The odd tables repeat (municipality, year) keys of the published indicators,
+# which the import rightly refuses.
+AMBIGUOUS_ON_REPEATED_KEYS = {"import_indicators"}
 
 
 def _duckdb(scale: str) -> duckdb.DuckDBPyConnection:
