@@ -1,6 +1,6 @@
 """Command line: run a job or write a report.
 
-    spark-submit --py-files immostat.zip -m immostat refresh-market --sales 'hdfs:///in/dvf/*.csv.gz' --warehouse hdfs:///wh
+    spark-submit --py-files immostat.zip immostat/__main__.py refresh-market --sales 'hdfs:///in/dvf/*.csv.gz' --warehouse hdfs:///wh
     python -m immostat import-indicators --indicators /data/communes.csv --warehouse /data/wh
     python -m immostat process-requests --requests /data/requests.parquet --warehouse /data/wh
     python -m immostat seed-requests --n 500 --warehouse /data/wh
