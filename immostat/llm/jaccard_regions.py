@@ -7,13 +7,15 @@ similarity, which is a metric. The join works on regions that shrink:
    it holds; its region is that of its rarest one. A partner within the radius
    can miss only a few of its n-grams, so copying a document to the regions of
    its first few rarest n-grams (its window) makes every linked pair meet.
-   N-grams that no other document has lead to no region.
+   N-grams that no other document has lead to no region, and regions that
+   share a document are joined as one.
 2. In each region some documents become pivots, and all others are compared
    with them. Documents within the radius join the pivot's component, and pairs
-   inside one component need no comparison. By the triangle inequality a member
-   of that component can only link to the rest of the region if it is far enough
-   from the pivot; only such boundary documents stay. The region is joined again
-   with more pivots until one component is left in it.
+   inside one component need no comparison. The region then falls into a
+   ball around a pivot and the rest. By the triangle inequality, a linked pair
+   can only be parted within a band as wide as the radius; the documents in that
+   band are copied to both sides. Regions are joined again
+   until one component is left in each.
 
 Pairs are thus compared through pivots, never all within a group, and no link
 between different components is missed.
@@ -21,6 +23,8 @@ between different components is missed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -34,6 +38,9 @@ from immostat.llm.word_arrays import LOWER_BYTE_VALUES, find_words, in_pieces, m
 _SETS = pa.schema(
     [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("window", pa.int32()), ("shared", pa.list_(pa.int64()))]
 )
+_MET = pa.schema(
+    [("region", pa.int64()), ("node", pa.int64()), ("root", pa.int64()), ("linked", pa.list_(pa.int64())), ("distance", pa.float64())]
+)
 SETS = "doc_id long, n_shingles long, node long, window int, shared array<long>"
 
 
@@ -142,78 +149,109 @@ def _shingle_sets(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(choose, SETS)
 
 
-def _join_regions(sets: DataFrame, percent: int) -> DataFrame:
-    """(node, root): the component of every set that has a region, by pivots (see the module's text)."""
-    regions = stored(sets.select(F.explode(F.slice("shared", F.lit(1), F.col("window"))).alias("region"), "node", "n"))
+def _first_regions(sets: DataFrame) -> DataFrame:
+    """(region, node): sets whose windows lead to common n-grams, directly or through others."""
+    placed = stored(sets.select(F.explode(F.slice("shared", F.lit(1), F.col("window"))).alias("gram"), "node"))
+    least = placed.groupBy("gram").agg(F.min("node").alias("least"), F.count("*").alias("n")).where("n > 1")
+    links = placed.join(least, "gram").select(F.col("node").alias("a"), F.col("least").alias("b"))
+    return connected_components(links).select(F.col("root").alias("region"), "node")
+
+
+def _measure(percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Compares the members of a region with its pivots: the roots they link to, and the centre's distance."""
+
+    def measure(members: pa.Table, pivots: pa.Table) -> pa.Table:
+        if not members.num_rows or not pivots.num_rows:  # regions are judged by members that meet a pivot
+            return _MET.empty_table()
+        grams = members["shared"].combine_chunks()
+        flat, begins = grams.flatten().to_numpy(), grams.offsets.to_numpy()[:-1] - grams.offsets[0].as_py()
+        size = members["n"].to_numpy()
+        known = np.unique(pivots["pivot_shared"].combine_chunks().flatten().to_numpy())
+        code = np.minimum(np.searchsorted(known, flat), len(known) - 1)
+        code = np.where(known[code] == flat, code, len(known))
+        linked: list[list[int]] = [[] for _ in size]
+        distance = np.zeros(len(size))
+        for n, root, shared, is_centre in zip(*(pivots[f"pivot_{c}"] for c in ("n", "root", "shared", "is_centre"))):
+            held = np.zeros(len(known) + 1, np.int64)
+            held[np.searchsorted(known, shared.values.to_numpy())] = 1
+            both = np.add.reduceat(held[code], begins)
+            union = size + n.as_py() - both
+            for k in np.flatnonzero(100 * both >= percent * union):
+                linked[k].append(root.as_py())
+            if is_centre.as_py():
+                distance = 1 - both / union
+        return pa.table(
+            [members["region"], members["node"], members["root"], pa.array(linked, pa.list_(pa.int64())), pa.array(distance)],
+            schema=_MET,
+        )
+
+    return measure
+
+
+def _join_regions(sets: DataFrame, percent: int, pivot_bytes: int = 2 << 20) -> DataFrame:
+    """(node, root): the component of every set, by pivots (see the module's text).
+
+    A region's pivots of one round have about ``pivot_bytes`` at most.
+    """
+    regions = _first_regions(sets)
     roots = stored(sets.select("node", F.col("node").alias("root")))
     radius = 1 - percent / 100
-    pivots_wanted = 1
+    wanted = 32
     while True:
-        placed = regions.join(roots, "node")
-        open_regions = (
-            placed.groupBy("region")
+        placed = stored(regions.join(roots, "node").join(sets.select("node", "n"), "node"))
+        counts = placed.groupBy("region", "root").agg(F.count("*").alias("members"), F.max("n").alias("largest"))
+        # pairs inside the region's largest component are settled, so its members need not be pivots
+        unsettled = (
+            counts.groupBy("region")
             .agg(
-                F.count("*").alias("members"),
-                F.min("root").alias("low"),
-                F.max("root").alias("high"),
-                F.min(F.xxhash64("node", F.lit(pivots_wanted))).alias("least"),
+                F.max_by("root", F.struct("members", "root")).alias("home"),
+                F.count("*").alias("components"),
+                F.sum("members").alias("total"),
+                (F.sum("members") - F.max("members")).alias("outside"),
+                F.max("largest").alias("largest"),
             )
-            .where("low <> high")
-            .select("region", "members", "least")
+            .where("components > 1")
         )
-        placed = stored(placed.join(open_regions, "region"))
-        if placed.isEmpty():
-            return roots
-        draw = F.xxhash64("node", F.lit(pivots_wanted))
-        every = F.greatest(F.lit(1), F.floor(F.col("members") / pivots_wanted))
-        is_pivot = (draw == F.col("least")) | ((F.lit(pivots_wanted) > 1) & (F.pmod(draw, every) == 0))
-        pivots = placed.where(is_pivot).select(
-            "region", F.col("node").alias("pivot"), F.col("n").alias("pivot_n"), F.col("root").alias("pivot_root")
+        draw = F.xxhash64("node", F.lit(wanted))
+        most = F.greatest(F.lit(1), F.least(F.lit(wanted), F.floor(pivot_bytes / 8 / F.col("largest"))))
+        drawn = F.pmod(draw, F.lit(1 << 30)) * F.col("outside") < most * F.lit(1 << 30)
+        outside = placed.join(unsettled, "region").where("root <> home").withColumn("drawn", drawn)
+        one = outside.groupBy("region").agg(F.min("node").alias("one"))
+        chosen = stored(
+            outside.join(one, "region")
+            .where("drawn or node = one")
+            .select("region", "node", "root", (F.col("node") == F.col("one")).alias("is_centre"))
         )
-        # sizes alone bound the distance from below
-        apart = 1 - F.least("n", "pivot_n") / F.greatest("n", "pivot_n")
-        met = placed.join(pivots, "region").where("node <> pivot").withColumn("apart", apart)
-        near = 100 * F.least("n", "pivot_n") >= percent * F.greatest("n", "pivot_n")
-        pairs = met.where(near & (F.col("root") != F.col("pivot_root"))).select("node", "pivot").distinct()
-        left = sets.select("node", "n", "shared")
-        right = sets.select(F.col("node").alias("pivot"), F.col("n").alias("pivot_n"), F.col("shared").alias("pivot_shared"))
-        both = F.size(F.array_intersect("shared", "pivot_shared"))
-        union = F.col("n") + F.col("pivot_n") - F.col("both")
+        if chosen.isEmpty():
+            return roots
+        # a large region is dealt out in shares, each of which meets all pivots
+        shares = unsettled.select("region", F.ceil(F.col("total") / 128).cast("int").alias("shares"))
+        members = placed.join(shares, "region").withColumn("share", F.pmod(F.hash("node"), "shares"))
+        pivots = chosen.join(shares, "region").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+        pivots = pivots.join(sets.select("node", "n", "shared"), "node")
+        pivots = pivots.select(*[F.col(c).alias(f"pivot_{c}") for c in ("region", "share", "n", "root", "shared", "is_centre")])
         compared = stored(
-            pairs.join(left, "node")
-            .join(right, "pivot")
-            .withColumn("both", both)
-            .select("node", "pivot", (100 * F.col("both") >= percent * union).alias("linked"), (1 - F.col("both") / union).alias("distance"))
-        )
-        links = (
-            compared.where("linked")
-            .join(roots, "node")
-            .join(roots.select(F.col("node").alias("pivot"), F.col("root").alias("pivot_root")), "pivot")
-            .select(F.col("root").alias("a"), F.col("pivot_root").alias("b"))
-        )
-        merged = connected_components(links).select(F.col("node").alias("root"), F.col("root").alias("new_root"))
-        roots = stored(
-            roots.join(merged, "root", "left").select("node", F.coalesce("new_root", "root").alias("root"))
+            members.select("region", "share", "node", "root").join(sets.select("node", "n", "shared"), "node").groupBy("region", "share")
+            .cogroup(pivots.groupBy("pivot_region", "pivot_share"))
+            .applyInArrow(_measure(percent), "region long, node long, root long, linked array<long>, distance double")
         )
-        # what each region still has to settle: members outside a pivot's component, and its boundary
-        met = (
-            met.select("region", "node", "pivot", "apart")
-            .join(compared.select("node", "pivot", "distance"), ["node", "pivot"], "left")
-            .join(roots, "node")
-            .join(roots.select(F.col("node").alias("pivot"), F.col("root").alias("pivot_root")), "pivot")
+        links = compared.select(F.col("root").alias("a"), F.explode("linked").alias("b"))
+        merged = connected_components(links)
+        merged = merged.select(F.col("node").alias("root"), F.col("root").alias("new_root"))
+        roots = stored(roots.join(merged, "root", "left").select("node", F.coalesce("new_root", "root").alias("root")))
+        # a pair within the radius lies in the ball of 3 radii around the centre, or beyond 2 radii, or both;
+        # a region is parted where this takes a fair share away and copies few documents
+        in_ball, beyond = F.col("distance") <= 3 * radius + 1e-9, F.col("distance") > 2 * radius - 1e-9
+        pays = compared.groupBy("region").agg(
+            ((4 * F.count_if(~in_ball) >= F.count("*")) & (8 * F.count_if(in_ball & beyond) <= F.count("*"))).alias("parted")
         )
-        outside = F.when(F.col("root") != F.col("pivot_root"), F.coalesce("distance", "apart"))
-        nearest = met.groupBy("region", "pivot").agg(F.min(outside).alias("outside"))
-        settled = (
-            met.where("root = pivot_root and distance is not null")
-            .join(nearest, ["region", "pivot"])
-            .where(F.col("outside").isNull() | (F.col("distance") < F.col("outside") - radius - 1e-9))
-            .select("region", "node")
-            .union(pivots.select("region", "pivot"))
-            .distinct()
+        sides = F.array(F.when(in_ball, F.xxhash64("region", F.lit(1))), F.when(beyond, F.xxhash64("region", F.lit(2))))
+        regions = (
+            compared.join(chosen.select("region", "node"), ["region", "node"], "left_anti")
+            .join(pays, "region")
+            .select(F.explode(F.when(F.col("parted"), F.array_compact(sides)).otherwise(F.array("region"))).alias("region"), "node")
         )
-        regions = stored(placed.select("region", "node", "n").join(settled, ["region", "node"], "left_anti"))
-        pivots_wanted *= 4
+        wanted = min(4 * wanted, 1024)
 
 
 def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
