@@ -10,17 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from immostat.functions.predicates import (
-    PRICE_MAX,
-    PRICE_MIN,
-    UNIT_PRICE_MAX,
-    UNIT_PRICE_MIN,
-    area_fits_type,
-    in_year,
-    is_residential,
-    price_in_range,
-    unit_price_in_range,
-)
+from immostat.functions.predicates import in_year
 
 
 def filter_year(sales: DataFrame, year: int = 2024) -> DataFrame:
@@ -29,23 +19,3 @@ def filter_year(sales: DataFrame, year: int = 2024) -> DataFrame:
     if "annee" in sales.columns:
         cond = (F.col("annee") == year) & cond
     return sales.where(cond)
-
-
-def filter_residential(sales: DataFrame) -> DataFrame:
-    """Houses and flats, labels compared exactly."""
-    return sales.where(is_residential())
-
-
-def filter_price(sales: DataFrame, lo: float = PRICE_MIN, hi: float = PRICE_MAX) -> DataFrame:
-    """Plausible sale prices, bounds inclusive; a NULL price drops the line."""
-    return sales.where(price_in_range("valeur_fonciere", lo, hi))
-
-
-def filter_unit_price(sales: DataFrame, lo: float = UNIT_PRICE_MIN, hi: float = UNIT_PRICE_MAX) -> DataFrame:
-    """Plausible price per m²; a NULL or zero area drops the line."""
-    return sales.where(unit_price_in_range(lo, hi))
-
-
-def filter_surface_by_type(sales: DataFrame) -> DataFrame:
-    """Flats of 10–250 m² and houses of 10–400 m², as the published method requires."""
-    return sales.where(area_fits_type())

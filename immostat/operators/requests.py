@@ -1,4 +1,4 @@
-"""Valuation requests: de-duplication, features, zones, retention and generation."""
+"""Valuation requests: de-duplication, features, zones, and retention."""
 
 from __future__ import annotations
 
@@ -129,54 +129,3 @@ def sample_request_zones(requests: DataFrame, market: DataFrame, seed: int = 0)
         "request_id", F.floor(_uniform(seed, "insee_commune", "request_id") * F.lit(k)).cast("long").alias("_number")
     )
     return draws.join(numbered, "_number").select("request_id", "insee_commune", F.col("insee_commune").alias("zone_key"))
-
-
-# Value lists of the request generator: property codes, municipalities,
-# postal codes (75011 twice, as the generator lists it) and energy labels.
-GENERATED_PROPERTY_TYPES = ["APT", "HSE"]
-GENERATED_COMMUNES = ["75111", "75011", "33063", "69123", "34172"]
-GENERATED_POSTAL_CODES = ["75011", "75011", "33000", "69003", "34000"]
-GENERATED_ENERGY_LABELS = ["A", "B", "C", "D", "E", "F", "G"]
-
-
-def generate_requests(
-    spark: SparkSession,
-    n: int = 500,
-    seed: int = 0,
-    now: dt.datetime | None = None,
-    communes: list[str] | None = None,
-    postal_codes: list[str] | None = None,
-) -> DataFrame:
-    """A table of ``n`` synthetic requests in the stored layout, of any size.
-
-    Every column draws its own uniform ``u``; a value list of length L is
-    indexed by ``1 + rint(u * (L - 1))``, so both end values have half the
-    weight of the others. Surface is 10 + round(140u, 1), rooms 1 + rint(5u),
-    construction year 1900 + rint(120u), asking price rint(20,000 + 800,000u).
-    Buckets keep the generator's rule that a NULL falls into the last one.
-    """
-    communes = communes or GENERATED_COMMUNES
-    postal_codes = postal_codes or GENERATED_POSTAL_CODES
-
-    def pick(values: list[str], name: str) -> Column:
-        idx = F.rint(_uniform(seed, name, "id") * F.lit(len(values) - 1)).cast("int") + 1
-        return F.element_at(F.array(*[F.lit(v) for v in values]), idx)
-
-    def draw(name: str) -> Column:
-        return _uniform(seed, name, "id")
-
-    base = spark.range(1, n + 1).select(
-        F.col("id"),
-        (wall_clock(now) if now else F.localtimestamp()).alias("created_at"),
-        pick(postal_codes, "postal_code").alias("postal_code"),
-        pick(communes, "insee_commune").alias("insee_commune"),
-        pick(GENERATED_PROPERTY_TYPES, "property_type_code").alias("property_type_code"),
-        (F.lit(10.0) + F.round(draw("surface_habitable") * F.lit(140.0), 1)).alias("surface_habitable"),
-        (F.rint(draw("rooms") * F.lit(5.0)).cast("int") + 1).alias("rooms"),
-        (F.rint(draw("year_built") * F.lit(120.0)).cast("int") + 1900).alias("year_built"),
-        pick(GENERATED_ENERGY_LABELS, "energy_label_code").alias("energy_label_code"),
-        F.rint(F.lit(20000.0) + draw("listing_price_eur") * F.lit(800000.0)).alias("listing_price_eur"),
-    )
-    enriched = base.select("*", F.col("insee_commune").alias("zone_key"), *request_buckets(keep_null=False))
-    return with_defaults(enriched, STORED_REQUEST_SCHEMA)
-

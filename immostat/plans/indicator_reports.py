@@ -11,11 +11,14 @@ from immostat.operators.market import commune_market as compute_commune_market
 from immostat.operators.market import commune_market_yearly as compute_market_yearly
 from immostat.operators.monitoring import indicator_coverage as indicator_coverage_of
 from immostat.operators.valuation import reconcile
+from immostat.plans.jobs import import_indicators
 from immostat.plans.sales_reports import (
     COMMUNE_MARKET_SQL,
     PUBLISHED_METHOD_CTE_SQL,
     TREND_SQL,
 )
+from immostat.plans.warehouse import Warehouse
+from immostat.session import new_run_folder
 from immostat.sources.tables import read_indicator_staging, read_sales
 
 YEAR = 2024
@@ -40,8 +43,9 @@ yearly AS (
 
 
 def published_yearly(spark: SparkSession, root: str) -> DataFrame:
-    """The typed yearly indicator table, as the import builds it from the staging lines."""
-    return I.normalize_indicators(read_indicator_staging(spark, root))
+    """The yearly indicator table that the import builds; fails where the import does."""
+    warehouse = Warehouse(new_run_folder(spark, "yearly-indicators"))
+    return spark.read.parquet(import_indicators(spark, read_indicator_staging(spark, root), warehouse))
 
 
 DROPPED_INDICATOR_LINES_SQL = """

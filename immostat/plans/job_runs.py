@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from immostat.operators.market import commune_market
-from immostat.operators.quality import QualityGateFailed
 from immostat.plans import jobs
 from immostat.plans.warehouse import Warehouse
 from immostat.session import new_run_folder
@@ -38,23 +37,19 @@ def build_commune_market(spark: SparkSession, root: str) -> DataFrame:
 def refresh_market(spark: SparkSession, root: str) -> DataFrame:
     """The 2024 market table after a daily refresh from an empty warehouse.
 
-    The market is written before the checks run, so when the gate fails the
-    table is still there; the failure is in the run's check log.
+    The market and the check log are written before the gate fails the run.
     """
     wh = _fresh_warehouse(spark, "refresh-market")
-    try:
-        jobs.refresh_market(spark, read_sales(spark, root), wh, YEAR)
-    except QualityGateFailed:
-        pass
+    jobs.refresh_market(spark, read_sales(spark, root), wh, YEAR)
     return wh.read_market(spark, YEAR)
 
 
 def quality_gate_market(spark: SparkSession, root: str) -> DataFrame:
-    """The six gating check rows as logged for the 2024 market (not gated here)."""
+    """The six gating check rows as logged for the 2024 market; fails if one of them does."""
     wh = _fresh_warehouse(spark, "quality-gate")
     sales = read_sales(spark, root)
     market = spark.read.parquet(jobs.build_commune_market(spark, sales, wh, YEAR))
-    return jobs.run_gating_checks(spark, sales, market, wh, jobs.utc_now(), YEAR, gate=False)
+    return jobs.run_gating_checks(spark, sales, market, wh, jobs.utc_now(), YEAR)
 
 
 def daily_inline_checks(spark: SparkSession, root: str) -> DataFrame:

@@ -18,8 +18,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immostat.operators.filters import filter_year
 from immostat.functions.casts import strict_cast
+from immostat.functions.time import utc_instant
+from immostat.operators.filters import filter_year
 from immostat.operators.indicators import YEARLY_KEYS, normalize_indicators
 from immostat.operators.market import commune_market, finish_segments, segment_partials
 from immostat.operators.monitoring import refresh_report
@@ -33,7 +34,7 @@ from immostat.operators.quality import (
     next_log_id,
     quality_gate,
 )
-from immostat.operators.requests import distinct_requests, generate_requests, purge_older_than, stored_requests
+from immostat.operators.requests import distinct_requests, purge_older_than, stored_requests
 from immostat.operators.valuation import valuation_report
 from immostat.plans.warehouse import Warehouse
 from immostat.schemas import SALES_FIELDS, SUBMITTED_REQUEST_COLUMNS
@@ -200,32 +201,6 @@ def process_requests(
     return logged
 
 
-def seed_requests(
-    spark: SparkSession,
-    warehouse: Warehouse,
-    sales: DataFrame,
-    market: DataFrame,
-    n: int = 500,
-    seed: int = 0,
-    now: dt.datetime | None = None,
-    year: int = 2024,
-) -> DataFrame:
-    """Append ``n`` generated requests (see :func:`generate_requests`), then log
-    the three inline checks and stamp the refresh marker, as the daily request
-    job does with generated traffic. Ids continue after the stored maximum.
-    Returns the logged checks.
-    """
-    now = now or utc_now()
-    stored = warehouse.read_requests(spark)
-    top = stored.agg(F.max("id")).first()[0] if stored is not None else None
-    offset = int(top or 0)
-    rows = generate_requests(spark, n, seed, now).withColumn("id", F.col("id") + F.lit(offset))
-    append_rows(rows, warehouse.requests)
-    logged = log_checks(spark, check_tables(sales, market, year), inline_checks(year), warehouse, now)
-    mark_refresh(spark, warehouse, now)
-    return logged
-
-
 def stored_ids_in_range(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Stored request ids that could repeat an id of ``batch``: those between its smallest and largest.
 
@@ -288,9 +263,11 @@ def record_freshness(
 
 
 def mark_refresh(spark: SparkSession, warehouse: Warehouse, now: dt.datetime, status: str = "ok") -> str:
-    """Upsert the single refresh marker row (id 1) with the time and a status."""
-    marker = spark.createDataFrame([(1, now, status)], "id int, last_refreshed timestamp, status string")
-    return upsert(spark, warehouse.refresh_marker, marker, ["id"])
+    """Replace the single refresh marker row (id 1) with the time, read as UTC if it has no zone, and a status."""
+    marker = spark.range(1).select(
+        F.lit(1).alias("id"), utc_instant(now).alias("last_refreshed"), F.lit(status).alias("status")
+    )
+    return replace_table(marker, warehouse.refresh_marker)
 
 
 def purge_old_requests(requests: DataFrame, as_of: dt.datetime, days: int, target: str) -> str:

@@ -209,9 +209,10 @@ def purge_old_requests(spark: SparkSession, root: str, days: int = 30) -> DataFr
     requests = read_requests(spark, root)
     # the cut-off is relative to the newest request: one bounded aggregate
     as_of = requests.agg(F.max("created_at")).first()[0]
-    if as_of is None:
-        return requests.limit(0)
     target = new_run_folder(spark, "purged-requests")
+    if as_of is None:  # no request has an age, so none is old
+        requests.write.parquet(target)
+        return spark.read.parquet(target)
     return spark.read.parquet(write_purged(requests, as_of, days, target))
 
 

@@ -52,13 +52,15 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Falls back to the checkpoint folder set on the context, then to the SQL
-    warehouse. Every executor must be able to read and write it.
+    Falls back to the checkpoint folder set on the context and, in a local
+    session only, to the SQL warehouse. Every executor must be able to read and write it.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = spark.conf.get("spark.sql.warehouse.dir")
     return folder.rstrip("/")
 

@@ -37,19 +37,33 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Numbers of the committed versions of a versioned table, oldest first."""
+def refuse_writer(spark: SparkSession, path: str, streams: bool) -> None:
+    """Raise if the table at ``path`` belongs to writers of the other kind.
+
+    Readers of a table that a stream wrote see only the files in the stream's
+    log, so batch rows beside them, or before them, would be lost.
+    """
+    if path_exists(spark, path) and path_exists(spark, f"{path}/_spark_metadata") != streams:
+        owner = "a batch job" if streams else "a stream"
+        raise ValueError(f"{path} is written by {owner}; rows added to it in another way could not be read")
+
+
+def numbered_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Numbers of the versions of a table, committed or not, newest first."""
     fs, hpath = filesystem(spark, table_dir)
     if not fs.exists(hpath):
         return []
-    jvm = spark.sparkContext._jvm
-    versions = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), _SUCCESS)):
-                versions.append(int(name[1:]))
-    return sorted(versions)
+    names = [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
+    return sorted((int(name[1:]) for name in names if name.startswith("v") and name[1:].isdigit()), reverse=True)
+
+
+def is_committed(spark: SparkSession, table_dir: str, version: int) -> bool:
+    return path_exists(spark, f"{version_path(table_dir, version)}/{_SUCCESS}")
+
+
+def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Numbers of the committed versions of a versioned table, oldest first."""
+    return [v for v in reversed(numbered_versions(spark, table_dir)) if is_committed(spark, table_dir, v)]
 
 
 def version_path(table_dir: str, version: int) -> str:
@@ -57,8 +71,8 @@ def version_path(table_dir: str, version: int) -> str:
 
 
 def current_version_path(spark: SparkSession, table_dir: str) -> str | None:
-    versions = committed_versions(spark, table_dir)
-    return version_path(table_dir, versions[-1]) if versions else None
+    newest = next((v for v in numbered_versions(spark, table_dir) if is_committed(spark, table_dir, v)), None)
+    return None if newest is None else version_path(table_dir, newest)
 
 
 def read_versioned(spark: SparkSession, table_dir: str, schema: T.StructType | None = None) -> DataFrame | None:
@@ -169,6 +183,7 @@ def replace_table(df: DataFrame, table_dir: str) -> str:
 
 def append_rows(df: DataFrame, path: str) -> None:
     """Append rows, without de-duplication, creating the table on first use."""
+    refuse_writer(df.sparkSession, path, streams=False)
     df.write.mode("append").parquet(path)
 
 
@@ -179,6 +194,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str | list[str])
     failed or stopped load leaves the previous partitions in place and a
     rerun of the same input gives the same table.
     """
+    refuse_writer(df.sparkSession, path, streams=False)
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
     (
         df.write.mode("overwrite")

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from immostat.operators.requests import stored_requests
 from immostat.operators.valuation import baseline_estimate
 from immostat.schemas import SUBMITTED_REQUEST_SCHEMA
-from immostat.sources.store import upsert
+from immostat.sources.store import refuse_writer, upsert
 
 
 # Files older than this, relative to the newest one seen, would be ignored by
@@ -59,7 +59,8 @@ def start_process_requests(
     available_now: bool = True,
     wait: bool = True,
 ) -> StreamingQuery:
-    """Bucket arriving requests and append each id once to the stored request table."""
+    """Bucket arriving requests and append each id once to a request table that only streams write."""
+    refuse_writer(requests.sparkSession, table_dir, streams=True)
     rows = stored_requests(requests.dropDuplicates(["request_id"]), now)
     writer = (
         rows.writeStream.format("parquet")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from immostat.plans import jobs
 from immostat.plans.warehouse import Warehouse
 from immostat.session import new_run_folder
-from immostat.sources.store import read_versioned
+from immostat.sources.store import filesystem, read_versioned
 from immostat.sources.tables import REQUESTS, SALES, read_requests, read_sales
 from immostat.streaming import requests as RS
 from immostat.streaming import sales as SS
@@ -21,12 +21,18 @@ from immostat.streaming import sales as SS
 YEAR = 2024
 
 
+def _files_of(spark: SparkSession, root: str, table: str) -> tuple[str, str]:
+    """Folder and name pattern of a table's files, whether it is one file or a folder of them."""
+    fs, path = filesystem(spark, f"{root}/{table}.parquet")
+    return (f"{root}/{table}.parquet", "*.parquet") if fs.getFileStatus(path).isDirectory() else (root, f"{table}.parquet")
+
+
 def _sales_stream(spark: SparkSession, root: str) -> DataFrame:
-    return SS.read_sales_stream(spark, root, f"{SALES}.parquet")
+    return SS.read_sales_stream(spark, *_files_of(spark, root, SALES))
 
 
 def _request_stream(spark: SparkSession, root: str) -> DataFrame:
-    return RS.read_request_stream(spark, root, f"{REQUESTS}.parquet")
+    return RS.read_request_stream(spark, *_files_of(spark, root, REQUESTS))
 
 
 def stream_sales_ingest(spark: SparkSession, root: str) -> DataFrame:

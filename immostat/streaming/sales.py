@@ -17,7 +17,7 @@ from immostat.functions.predicates import eligible_line, in_year, unit_price_out
 from immostat.operators.market import finish_market, market_aggregates
 from immostat.plans.jobs import typed_sales
 from immostat.schemas import SALES_SCHEMA
-from immostat.sources.store import upsert
+from immostat.sources.store import refuse_writer, upsert
 
 
 # Files older than this, relative to the newest one seen, would be ignored by
@@ -62,8 +62,9 @@ def start_sales_ingest(
 
     A late line lands in the partition of its own year. Readers use
     ``spark.read.parquet(table_dir)``, which reads the sink's commit log and
-    so sees only committed batches.
+    so sees only committed batches. A table that batch jobs wrote is refused.
     """
+    refuse_writer(lines.sparkSession, table_dir, streams=True)
     writer = (
         typed_sales(lines)
         .writeStream.format("parquet")

@@ -23,11 +23,7 @@ def test_refresh_then_requests_from_files(spark, scratch):
     assert main(["process-requests", "--requests", requests, "--warehouse", f"{scratch}/wh"]) == 0
     stored = spark.read.parquet(f"{scratch}/wh/requests")
     assert stored.count() == stored.select("id").distinct().count() > 0
-    before = stored.count()
-    assert main(["seed-requests", "--n", "50", "--warehouse", f"{scratch}/wh"]) == 0
-    stored = spark.read.parquet(f"{scratch}/wh/requests")
-    assert stored.count() == before + 50 == stored.select("id").distinct().count()
-    assert spark.read.parquet(f"{scratch}/wh/check_log").count() == 6 + 3 + 3
+    assert spark.read.parquet(f"{scratch}/wh/check_log").count() == 6 + 3
 
 
 def test_value_requests_and_freshness(spark, scratch):

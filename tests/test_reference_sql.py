@@ -14,6 +14,8 @@ from immostat.plans import valuation_reports as VR
 from immostat.sources.tables import SOURCE_TABLES
 from immostat.streaming import runs as ST
 
+from immostat.sources.store import KeyViolation
+
 from .compare import compare
 from .conftest import data_dir
 
@@ -74,8 +76,17 @@ CASES = {
 }
 
 # The odd tables repeat (municipality, year) keys of the published indicators,
-# which the import rightly refuses.
-AMBIGUOUS_ON_REPEATED_KEYS = {"import_indicators"}
+# which the import rightly refuses, and with it every report on its table.
+NEED_UNIQUE_INDICATORS = {
+    "fallback_estimate",
+    "import_indicators",
+    "indicator_coverage",
+    "price_trend",
+    "reconcile_market",
+    "reconcile_yearly",
+    "valuation_report",
+    "yearly_price_summary",
+}
 
 
 def _duckdb(scale: str) -> duckdb.DuckDBPyConnection:
@@ -89,14 +100,11 @@ def _duckdb(scale: str) -> duckdb.DuckDBPyConnection:
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_reference_sql(spark, name, scale):
-    if scale == "odd" and name in AMBIGUOUS_ON_REPEATED_KEYS:
-        pytest.skip("the staging table repeats keys, which the import rejects")
     query, sql = CASES[name]
+    if scale == "odd" and name in NEED_UNIQUE_INDICATORS:
+        with pytest.raises(KeyViolation, match="repeated"):
+            query(spark, data_dir(scale))
+        return
     got = query(spark, data_dir(scale)).toPandas()
     expected = _duckdb(scale).sql(sql).df()
     assert compare(got, expected, ordered=(name == "yearly_price_summary")) == "OK"
-
-
-def test_import_rejects_repeated_keys_of_odd_tables(spark):
-    with pytest.raises(Exception, match="repeated"):
-        J.import_indicators(spark, data_dir("odd"))

@@ -92,18 +92,6 @@ def test_sample_request_zones_properties(spark):
     assert all(abs(counts.get(c, 0) - n / k) <= 5 * sd for c in codes)
 
 
-def test_generated_requests_weights(spark):
-    df = R.generate_requests(spark, 20000, seed=1)
-    assert df.columns[:3] == ["id", "created_at", "postal_code"] and df.count() == 20000
-    share = {r.insee_commune: r.n / 20000 for r in df.groupBy("insee_commune").agg(F.count(F.lit(1)).alias("n")).collect()}
-    expected = {"75111": 1 / 8, "75011": 1 / 4, "33063": 1 / 4, "69123": 1 / 4, "34172": 1 / 8}
-    assert all(abs(share[c] - p) < 0.02 for c, p in expected.items())
-    assert df.agg(F.min("surface_habitable"), F.max("surface_habitable")).first() == (10.0, 150.0)
-    assert df.where((F.col("rooms") < 1) | (F.col("rooms") > 6)).count() == 0
-    assert sorted(map(tuple, R.generate_requests(spark, 50, seed=1).drop("created_at").collect())) == sorted(
-        map(tuple, R.generate_requests(spark, 50, seed=1).repartition(4).drop("created_at").collect()))
-
-
 def test_anonymize_drops_coordinates(spark):
     requests = R.distinct_requests(read_requests(spark, data_dir("odd")))
     anon = R.anonymize_requests(requests)
