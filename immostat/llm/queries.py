@@ -46,7 +46,8 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def secrets(spark: SparkSession, root: str) -> DataFrame:
     """Credentials in every document: counts by kind, their places, and how many look live."""
     found = find_secrets(table(spark, root, "documents"))
-    count = {kind: F.size(F.filter("base", lambda s, k=kind: s["kind"] == k)) for kind in ("assign", "access", "hex")}
+    kinds = F.transform("base", lambda s: s["kind"])
+    count = {kind: F.size(kinds) - F.size(F.array_remove(kinds, kind)) for kind in ("assign", "access", "hex")}
     return found.select(
         "doc_id",
         *[n.cast("long").alias(f"n_{kind}") for kind, n in count.items()],
