@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 from immostat.session import shared_folder
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """The rows written to the cluster's checkpoint folder, so that later steps neither repeat nor lose them."""
+def stored(df: DataFrame, rows: int | None = None) -> DataFrame:
+    """The rows written to the cluster's checkpoint folder, so that later steps neither repeat nor lose them.
+
+    Give about how many short ``rows`` there are to keep them in few files.
+    """
+    if rows is not None:
+        df = df.coalesce(1 + rows // 50_000)
     context = df.sparkSession.sparkContext
     if not context.getCheckpointDir():
         context.setCheckpointDir(shared_folder(df.sparkSession))
@@ -24,7 +29,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     so neither a long chain nor a node with very many links gathers in a task.
     """
     links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    sign = None
+    size = links.count()
+    links, sign = links.coalesce(1 + size // 50_000), None
     while True:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m"))
@@ -33,7 +39,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         down = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(down, "a")
         small = small.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")).union(down.select("a", "m"))
-        links = stored(small.distinct())
+        links = stored(small.distinct(), size)
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == sign:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(

@@ -194,11 +194,12 @@ def _join_regions(sets: DataFrame, percent: int, pivot_bytes: int = 2 << 20) ->
     A region's pivots of one round have about ``pivot_bytes`` at most.
     """
     regions = _first_regions(sets)
-    roots = stored(sets.select("node", F.col("node").alias("root")))
+    size = sets.count()
+    roots = stored(sets.select("node", F.col("node").alias("root")), size)
     radius = 1 - percent / 100
     wanted = 32
     while True:
-        placed = stored(regions.join(roots, "node").join(sets.select("node", "n"), "node"))
+        placed = stored(regions.join(roots, "node").join(sets.select("node", "n"), "node"), size)
         counts = placed.groupBy("region", "root").agg(F.count("*").alias("members"), F.max("n").alias("largest"))
         # pairs inside the region's largest component are settled, so its members need not be pivots
         unsettled = (
@@ -220,7 +221,8 @@ def _join_regions(sets: DataFrame, percent: int, pivot_bytes: int = 2 << 20) ->
         chosen = stored(
             outside.join(one, "region")
             .where("drawn or node = one")
-            .select("region", "node", "root", (F.col("node") == F.col("one")).alias("is_centre"))
+            .select("region", "node", "root", (F.col("node") == F.col("one")).alias("is_centre")),
+            size,
         )
         if chosen.isEmpty():
             return roots
@@ -238,7 +240,7 @@ def _join_regions(sets: DataFrame, percent: int, pivot_bytes: int = 2 << 20) ->
         links = compared.select(F.col("root").alias("a"), F.explode("linked").alias("b"))
         merged = connected_components(links)
         merged = merged.select(F.col("node").alias("root"), F.col("root").alias("new_root"))
-        roots = stored(roots.join(merged, "root", "left").select("node", F.coalesce("new_root", "root").alias("root")))
+        roots = stored(roots.join(merged, "root", "left").select("node", F.coalesce("new_root", "root").alias("root")), size)
         # a pair within the radius lies in the ball of 3 radii around the centre, or beyond 2 radii, or both;
         # a region is parted where this takes a fair share away and copies few documents
         in_ball, beyond = F.col("distance") <= 3 * radius + 1e-9, F.col("distance") > 2 * radius - 1e-9
