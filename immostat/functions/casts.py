@@ -12,8 +12,11 @@ def strict_cast(text: Column, dtype: str, name: str) -> Column:
     Explicit, so the job fails the same way whatever the session's ANSI
     setting, and the error names the column and the value.
     """
+    value = text.try_cast(dtype)
     # plain digits only: a cast alone also takes forms such as 1d, NaN or Infinity
-    plain = r"^\s*[+-]?[0-9]+\s*$" if dtype in ("int", "long") else r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\s*$"
-    value = F.when(text.rlike(plain), text.try_cast(dtype))
+    if dtype in ("int", "bigint", "long"):
+        value = F.when(text.rlike(r"^\s*[+-]?[0-9]+\s*$"), value)
+    elif dtype in ("float", "double") or dtype.startswith("decimal"):
+        value = F.when(text.rlike(r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\s*$"), value)
     message = F.concat(F.lit(f"cannot read {name} as {dtype}: '"), text, F.lit("'"))
     return F.when(text.isNotNull() & value.isNull(), F.raise_error(message)).otherwise(value)
