@@ -28,9 +28,8 @@ def request_distribution(requests: DataFrame, features: list[str] | None = None)
     """Share of each value of each feature; NULL is a value of its own.
 
     One pass: the features are unpivoted to (feature, value) and counted
-    together. Every request has one value per feature, so each feature's
-    total is the number of requests, taken once as a scalar subquery; no
-    task has to gather all the values of a feature.
+    together. Each feature's total is the sum of its counts, which reuses
+    their shuffle; no task has to gather all the values of a feature.
     """
     features = features or DISTRIBUTION_FEATURES
     with_buckets = requests.select("*", *request_buckets(keep_null=True))
@@ -38,8 +37,8 @@ def request_distribution(requests: DataFrame, features: list[str] | None = None)
         ids=[], values=features, variableColumnName="feature", valueColumnName="value"
     )
     counted = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
-    total = requests.agg(F.count(F.lit(1)).cast("double")).scalar()
-    return counted.select("feature", "value", "n", (F.col("n").cast("double") / total).alias("share"))
+    totals = counted.groupBy("feature").agg(F.sum("n").alias("total"))
+    return counted.join(totals, "feature").select("feature", "value", "n", (F.col("n") / F.col("total")).alias("share"))
 
 
 def table_volumes(tables: dict[str, DataFrame]) -> DataFrame:

@@ -90,28 +90,22 @@ def _uniform(seed: int, name: str, key: str | Column) -> Column:
     return bits.cast("double") / F.lit(float(1 << 53))
 
 
-def number_rows(df: DataFrame, key: str, buckets: int = 1024) -> tuple[DataFrame, int]:
+def number_rows(df: DataFrame, key: str, buckets: int = 1024) -> tuple[DataFrame, Column]:
     """Number the distinct values of ``key`` 0..K-1, the same way whatever the partitioning.
 
     Values are spread over ``buckets`` hash buckets; each bucket is numbered
     by ``row_number`` in value order, after the offset of all smaller
-    buckets. Only the per-bucket counts (``buckets`` rows at most) come back
-    to the driver, and no task sees more than its bucket. Returns the
-    numbered values and K.
+    buckets. The offsets are one row per bucket, so broadcasting them is
+    bounded, and no task sees more than its bucket. Returns the numbered
+    values and K as a scalar (NULL without values).
     """
     values = df.select(key).distinct().withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
-    counts = sorted((r["_bucket"], r["n"]) for r in values.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")).collect())
-    offsets, total = [], 0
-    for bucket, n in counts:
-        offsets.append((bucket, total))
-        total += n
-    spark = df.sparkSession
-    offset_df = spark.createDataFrame(offsets, "_bucket long, _offset long") if offsets else None
-    if offset_df is None:
-        return values.select(F.lit(None).cast("long").alias("_number"), key).limit(0), 0
+    counts = values.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.orderBy("_bucket")) - F.col("n")
     within = F.row_number().over(Window.partitionBy("_bucket").orderBy(key)) - 1
-    numbered = values.join(F.broadcast(offset_df), "_bucket").select((F.col("_offset") + within).alias("_number"), key)
-    return numbered, total
+    # a left join adds no filter to the values, so both uses of them share one scan
+    numbered = values.join(F.broadcast(counts.select("_bucket", before.alias("_offset"))), "_bucket", "left")
+    return numbered.select((F.col("_offset") + within).alias("_number"), key), counts.agg(F.sum("n")).scalar()
 
 
 def sample_request_zones(requests: DataFrame, market: DataFrame, seed: int = 0) -> DataFrame:
@@ -120,12 +114,12 @@ def sample_request_zones(requests: DataFrame, market: DataFrame, seed: int = 0)
     The municipalities are numbered 0..K-1 (see :func:`number_rows`); each
     request draws ``floor(u * K)`` from its own hashed uniform and joins on
     that number. The same seed and input give the same rows whatever the
-    partitioning.
+    partitioning. An empty market fails the query, as there is nothing to draw from.
     """
     numbered, k = number_rows(market, "insee_commune")
-    if k == 0:
-        raise ValueError("the market table is empty; there is nothing to draw from")
     draws = requests.select(
-        "request_id", F.floor(_uniform(seed, "insee_commune", "request_id") * F.lit(k)).cast("long").alias("_number")
+        "request_id", F.floor(_uniform(seed, "insee_commune", "request_id") * k).cast("long").alias("_number")
     )
-    return draws.join(numbered, "_number").select("request_id", "insee_commune", F.col("insee_commune").alias("zone_key"))
+    drawn = F.coalesce("insee_commune", F.raise_error(F.lit("the market table is empty; there is nothing to draw from")))
+    found = draws.join(numbered, "_number", "left").select("request_id", drawn.alias("insee_commune"))
+    return found.withColumn("zone_key", F.col("insee_commune"))

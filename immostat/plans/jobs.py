@@ -38,7 +38,7 @@ from immostat.operators.requests import distinct_requests, purge_older_than, sto
 from immostat.operators.valuation import valuation_report
 from immostat.plans.warehouse import Warehouse
 from immostat.schemas import SALES_FIELDS, SUBMITTED_REQUEST_COLUMNS
-from immostat.sources.store import append_rows, replace_partitions, replace_table, upsert
+from immostat.sources.store import append_rows, path_exists, replace_partitions, replace_table, upsert
 
 SALES_TABLE = "dvf_full_raw"
 SALES_OF_YEAR = "dvf_full_raw_of_year"
@@ -82,18 +82,16 @@ def ingest_sales(lines: DataFrame, warehouse: Warehouse, files_per_year: int | N
     """Load sale lines into the stored sales table, replacing the years they hold.
 
     Other years stay as they were. Nothing is written when a value does not
-    fit its type. By default files are written from the input partitions as
-    they come, without a shuffle: a task writes one file per year it holds,
-    and input in rough date order holds few years per task. When the input
-    arrives as a few unsplittable files (one gzip file is one task), pass
-    ``files_per_year``: lines are then shuffled on (year, hashed sale) so each
-    year, even one holding a third of all lines, is written by that many tasks.
+    fit its type. Lines are rebalanced before the write on (year, one of 32
+    shares), so that a year which came in one gzip file is written by several
+    tasks. Adaptive execution joins small shares and splits large ones, so files
+    have about the advisory partition size. ``files_per_year`` sets the number
+    of shares and shuffles on them without rebalancing.
     """
     typed = typed_sales(lines)
-    if files_per_year:
-        bucket = F.pmod(F.xxhash64("id_mutation", "numero_disposition"), F.lit(files_per_year))
-        typed = typed.repartition("annee", bucket)
-    replace_partitions(typed, warehouse.sales, "annee")
+    typed = typed.withColumn("_share", F.pmod(F.xxhash64("id_mutation", "numero_disposition"), F.lit(files_per_year or 32)))
+    dealt = typed.repartition("annee", "_share") if files_per_year else typed.hint("rebalance", "annee", "_share")
+    replace_partitions(dealt.drop("_share"), warehouse.sales, "annee")
     return warehouse.sales
 
 
@@ -191,16 +189,26 @@ def process_requests(
     """Bucket a batch of requests, append the ones not stored yet, log three
     checks without gating and stamp the refresh marker. Returns the logged checks."""
     now = now or utc_now()
-    rows = stored_requests(distinct_requests(batch), now)
-    stored = warehouse.read_requests(spark)
-    if stored is not None:
-        rows = rows.join(stored_ids_in_range(stored, batch), "id", "left_anti")
-    append_rows(rows, warehouse.requests)
+    append_new_ids(stored_requests(distinct_requests(batch), now), batch, warehouse.requests)
     logged = log_checks(spark, check_tables(sales, market, year), inline_checks(year), warehouse, now)
     mark_refresh(spark, warehouse, now)
     return logged
 
 
+def append_new_ids(rows: DataFrame, batch: DataFrame, path: str) -> None:
+    """Append the rows whose ``id`` the table at ``path`` does not hold yet.
+
+    ``rows`` has each id once and is made from the requests of ``batch``. The
+    table itself is the memory of the ids, so a batch can be written again
+    after a stop, and batch jobs and streams can add to the same table.
+    """
+    spark = rows.sparkSession
+    if path_exists(spark, path):
+        stored = spark.read.schema(rows.select("id").schema).parquet(path)
+        rows = rows.join(stored_ids_in_range(stored, batch), "id", "left_anti")
+    append_rows(rows, path)
+
+
 def stored_ids_in_range(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Stored request ids that could repeat an id of ``batch``: those between its smallest and largest.
 

@@ -1,11 +1,11 @@
 """Streaming jobs over valuation requests arriving as files.
 
 Retried submissions are exact copies of an earlier request and may arrive in
-a later micro-batch, so every job de-duplicates on ``request_id`` with
-streaming state. The state keeps every id seen (no watermark: a copy may
-come at any time, and dropping late rows would lose requests); the RocksDB
-state store of the session settings keeps it on disk, so it grows with the
-number of requests rather than with executor memory.
+a later micro-batch. Jobs that store one row per request look ids up in their
+own table, within the range of the arriving ids, and need no streaming state.
+The daily volume stores no ids, so its state keeps every id seen (no watermark:
+a copy may come at any time, and dropping late rows would lose requests); the
+RocksDB state store of the session settings keeps it on disk.
 """
 
 from __future__ import annotations
@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from immostat.operators.requests import stored_requests
+from immostat.operators.requests import distinct_requests, stored_requests
 from immostat.operators.valuation import baseline_estimate
+from immostat.plans.jobs import append_new_ids
 from immostat.schemas import SUBMITTED_REQUEST_SCHEMA
-from immostat.sources.store import refuse_writer, upsert
+from immostat.sources.store import upsert
 
 
 # Files older than this, relative to the newest one seen, would be ignored by
@@ -59,15 +60,12 @@ def start_process_requests(
     available_now: bool = True,
     wait: bool = True,
 ) -> StreamingQuery:
-    """Bucket arriving requests and append each id once to a request table that only streams write."""
-    refuse_writer(requests.sparkSession, table_dir, streams=True)
-    rows = stored_requests(requests.dropDuplicates(["request_id"]), now)
-    writer = (
-        rows.writeStream.format("parquet")
-        .option("path", table_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-    )
+    """Bucket arriving requests and append each id once to the stored request table, which batch jobs may share."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_new_ids(stored_requests(distinct_requests(batch), now), batch, table_dir)
+
+    writer = requests.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     return _finish(writer, available_now, wait)
 
 
@@ -102,14 +100,12 @@ def start_baseline_estimate(
 ) -> StreamingQuery:
     """Value arriving requests against a static market table; each id once.
 
-    A stream-static inner join: the market side is read once per batch and
-    small enough for adaptive execution to broadcast.
+    The market side is read once per batch and small enough for adaptive
+    execution to broadcast.
     """
-    estimates = baseline_estimate(requests.dropDuplicates(["request_id"]), market)
-    writer = (
-        estimates.writeStream.format("parquet")
-        .option("path", table_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_new_ids(baseline_estimate(distinct_requests(batch), market), batch, table_dir)
+
+    writer = requests.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     return _finish(writer, available_now, wait)

@@ -9,15 +9,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from immostat.functions.casts import strict_cast
+from immostat.operators.market import commune_market
 from immostat.operators.quality import QualityGateFailed
 from immostat.plans import job_runs, jobs, request_reports
 from immostat.plans.warehouse import Warehouse
+from immostat.sources.csv import read_sales_csv
 from immostat.sources.store import append_rows
 from immostat.sources.tables import read_requests, read_sales
 from immostat.streaming import requests as RS
 from immostat.streaming import runs
+from immostat.streaming import sales as SS
 
 from .conftest import data_dir
+from .rows import golden_sales
 
 
 @pytest.fixture()
@@ -41,16 +45,59 @@ def test_purge_keeps_all_requests_when_none_has_a_time(spark, scratch):
     assert request_reports.purge_old_requests(spark, scratch).count() == requests.count()
 
 
-def test_batch_and_stream_writers_refuse_each_others_tables(spark, scratch):
-    requests = read_requests(spark, data_dir("sf0.001"))
-    shutil.copy(f"{data_dir('sf0.001')}/estimation_requests.parquet", scratch)
-    stream = RS.read_request_stream(spark, scratch)
-    RS.start_process_requests(stream, f"{scratch}/streamed", f"{scratch}/c1", dt.datetime(2025, 1, 1))
+def test_batch_and_stream_writers_of_sales_refuse_each_others_tables(spark, scratch):
+    sales = read_sales(spark, data_dir("sf0.001"))
+    shutil.copy(f"{data_dir('sf0.001')}/mutations.parquet", scratch)
+    stream = SS.read_sales_stream(spark, scratch)
+    SS.start_sales_ingest(stream, f"{scratch}/streamed", f"{scratch}/c1")
     with pytest.raises(ValueError, match="written by a stream"):
         append_rows(spark.read.parquet(f"{scratch}/streamed"), f"{scratch}/streamed")
-    append_rows(requests, f"{scratch}/batch")
+    append_rows(sales, f"{scratch}/batch")
     with pytest.raises(ValueError, match="written by a batch job"):
-        RS.start_process_requests(stream, f"{scratch}/batch", f"{scratch}/c2", dt.datetime(2025, 1, 1))
+        SS.start_sales_ingest(stream, f"{scratch}/batch", f"{scratch}/c2")
+
+
+@pytest.mark.parametrize("stream_first", [True, False])
+def test_streams_and_batch_jobs_share_the_request_table(spark, scratch, stream_first):
+    requests, now = read_requests(spark, data_dir("sf0.001")), dt.datetime(2025, 1, 1)
+    requests.where("request_id % 3 = 0").write.parquet(f"{scratch}/inbox")
+    warehouse = Warehouse(f"{scratch}/warehouse")
+    sales = golden_sales(spark)
+
+    def stream():
+        RS.start_process_requests(RS.read_request_stream(spark, f"{scratch}/inbox"), warehouse.requests, f"{scratch}/c", now)
+
+    def batch():
+        jobs.process_requests(spark, requests, warehouse, sales, commune_market(sales, 2024), now)
+
+    for step in (stream, batch) if stream_first else (batch, stream):
+        step()
+    ids = sorted(r.id for r in warehouse.read_requests(spark).select("id").collect())
+    assert ids == sorted({r.request_id for r in requests.collect()})
+
+
+def test_one_large_file_is_written_by_several_tasks(spark, scratch):
+    sales, warehouse = read_sales(spark, data_dir("sf0.01")), Warehouse(f"{scratch}/warehouse")
+    sales.coalesce(1).write.option("header", True).csv(f"{scratch}/csv", compression="gzip")
+    lines = read_sales_csv(spark, f"{scratch}/csv")
+    assert lines.rdd.getNumPartitions() == 1
+    # small test data would be merged into one partition; keep the shares apart
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        jobs.ingest_sales(lines, warehouse)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    stored = warehouse.read_sales(spark)
+    assert stored.count() == sales.count()
+    assert len(stored.inputFiles()) > 2 * stored.select("annee").distinct().count()
+
+
+def test_many_small_inputs_leave_few_files(spark, scratch):
+    sales, warehouse = read_sales(spark, data_dir("sf0.001")), Warehouse(scratch)
+    jobs.ingest_sales(sales.repartition(40), warehouse)
+    stored = warehouse.read_sales(spark)
+    years, files = stored.select("annee").distinct().count(), len(stored.inputFiles())
+    assert stored.count() == sales.count() and files <= 2 * years
 
 
 @pytest.mark.parametrize("query", [job_runs.refresh_market, job_runs.quality_gate_market])

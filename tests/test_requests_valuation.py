@@ -105,6 +105,6 @@ def test_number_rows_is_dense_and_stable(spark):
     df = spark.createDataFrame([(f"c{i % 700}",) for i in range(2000)], "insee_commune string")
     numbered, k = R.number_rows(df, "insee_commune", buckets=16)
     rows = {r.insee_commune: r._number for r in numbered.collect()}
-    assert k == 700 and sorted(rows.values()) == list(range(700))
+    assert spark.range(1).select(k).first()[0] == 700 and sorted(rows.values()) == list(range(700))
     again, _ = R.number_rows(df.repartition(7), "insee_commune", buckets=16)
     assert {r.insee_commune: r._number for r in again.collect()} == rows
