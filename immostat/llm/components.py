@@ -26,7 +26,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Alternates large-star and small-star steps until every node hangs on its
     root: each step replaces links by links to the smallest known neighbour,
-    so neither a long chain nor a node with very many links gathers in a task.
+    so a long chain takes few steps. Links are joined by node; where one node
+    has very many, adaptive execution splits that join.
     """
     links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     size = links.count()

@@ -82,15 +82,17 @@ def balance(sizes: DataFrame, targets: DataFrame, most: int, rounds: int = 60) -
     return state.select("source", "target", "unit", "tilt")
 
 
-def _even_out(mixed: DataFrame, most: int, parts: int) -> DataFrame:
-    """One copy more, or less, of documents that fit into what their source lacks, or has too much."""
-    gaps = mixed.groupBy("source").agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("gap"))
-    rows = mixed.join(gaps, "source")
+def _even_out(mixed: DataFrame, most: int) -> DataFrame:
+    """One copy more, or less, of documents that fit into what their source lacks, or has too much.
+
+    Documents are only ever gathered by source and part, so a source with most of the rows is spread over all parts.
+    """
+    taken = mixed.groupBy("source", "part").agg(F.first("target").alias("target"), F.sum(F.col("copies") * F.col("size")).alias("n"))
+    gap = F.col("target") - F.sum("n").over(Window.partitionBy("source"))
+    rows = mixed.join(taken.select("source", "part", gap.alias("gap")), ["source", "part"])
     step = F.when(F.col("gap") > 0, 1).otherwise(-1)
     fits = (F.col("size") > 0) & (F.col("size") <= F.abs("gap")) & (F.col("copies") + step).between(0, most)
-    rows = stored(
-        rows.withColumn("step", F.when(fits, step).otherwise(0)).withColumn("part", F.pmod(F.xxhash64("draw"), F.lit(parts)))
-    )
+    rows = stored(rows.withColumn("step", F.when(fits, step).otherwise(0)))
     size = F.abs("step") * F.col("size")
     before = rows.groupBy("source", "part").agg(F.sum(size).alias("n"))
     before = before.select("source", "part", (F.sum("n").over(Window.partitionBy("source").orderBy("part")) - F.col("n")).alias("before"))
@@ -115,24 +117,24 @@ def mix_sources(docs: DataFrame, weights: list[int] | None = None, most: int = 3
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     # names get a prefix so that a null source is a name too
     name = F.when(F.col("source").isNotNull(), F.concat(F.lit("="), F.col("source"))).otherwise("")
-    sizes = stored(docs.select("doc_id", name.alias("source"), words.alias("size")))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = docs.select("doc_id", name.alias("source"), words.alias("size"))
+    sizes = sizes.withColumn("draw", F.pmod(F.xxhash64("doc_id", "source", "size"), F.lit(1 << 40)) / float(1 << 40))
+    sizes = stored(sizes.withColumn("part", F.pmod(F.xxhash64("draw"), F.lit(parts))))
     totals = sizes.groupBy("source").agg(F.sum("size").alias("words"))
     plain = F.when(F.col("source") != "", F.col("source"))
     targets = share_targets(totals.select(plain.alias("source"), "words"), weights, most)
     targets = stored(targets.withColumn("source", F.coalesce("source", F.lit(""))))
     tilts = balance(sizes, targets, most).select("source", "unit", "tilt")
     rate = F.coalesce(F.exp(F.least(F.col("tilt") * F.col("size") / F.col("unit"), F.log(F.lit(float(most))))), F.lit(0.0))
-    draw = F.pmod(F.xxhash64("doc_id", "source", "size"), F.lit(1 << 40)) / float(1 << 40)
     copies = F.when(F.col("size") > 0, F.least(F.floor(rate + 1e-9 + F.col("draw")), F.lit(most))).otherwise(0).cast("int")
-    mixed = (
-        sizes.join(targets.withColumnRenamed("words", "source_size"), "source")
-        .join(tilts, "source", "left")
-        .withColumn("draw", draw)
-        .select("doc_id", "source", "size", "source_size", "target", "draw", copies.alias("copies"))
+    known = targets.withColumnRenamed("words", "source_size").join(tilts, "source", "left")
+    known = sizes.select("source", "part").distinct().join(known, "source")
+    mixed = sizes.join(known, ["source", "part"]).select(
+        "doc_id", "source", "part", "size", "source_size", "target", "draw", copies.alias("copies")
     )
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     for _ in range(3):
-        mixed = _even_out(mixed, most, parts)
+        mixed = _even_out(mixed, most)
     return mixed.select(
         "doc_id", F.when(F.col("source") != "", F.substring("source", 2, 1 << 30)).alias("source"), "size", "source_size", "target", "copies"
     )
