@@ -1,10 +1,10 @@
-"""Repeated multi-line passages, found as content-defined chunks of lines.
+"""Repeated multi-line passages, found as windows that roll over the lines.
 
-A hash rolls over the hashes of neighbouring lines. A chunk starts where it has
-a local minimum, so boundaries depend on the lines around them alone and stay
-in place when text is inserted elsewhere. Chunks have two lines or more unless
-the text has only one. A chunk whose hash occurs elsewhere is compared byte by
-byte with its first occurrence and removed if they are equal.
+A window spans two neighbouring lines that have a word in them, with the blank
+lines between. It depends on its own lines alone, so every passage of two or
+more such lines is made of the same windows wherever it stands, whatever the
+text around it. A window that also stands earlier is repeated, and runs of
+repeated windows are the repeated passages.
 """
 
 from __future__ import annotations
@@ -14,72 +14,64 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+WORD = r"[^\x20\x09-\x0D]"
+
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once per row, also inside the lambdas of ``use``."""
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def chunk_lines(text: Column) -> Column:
-    """The text's chunks as an array of strings; joined by newlines they are the text."""
+def line_windows(text: Column) -> Column:
+    """The text's windows as an array of (at, stop, digest): first and last line, and SHA-256 of the bytes."""
 
     def cut(lines: Column) -> Column:
-        n = F.size(lines)
-
-        def at_minima(roll: Column) -> Column:
-            here = lambda i: F.get(roll, i)
-            inner = lambda i: (i >= 2) & (i <= n - 2) & (here(i) < here(i - 1)) & (here(i) <= here(i + 1))
-            starts = F.filter(F.sequence(F.lit(0), n - 1), lambda i: (i == 0) | inner(i))
-            return let(
-                starts,
-                lambda s: F.transform(
-                    s, lambda at, k: F.array_join(F.slice(lines, at + 1, F.coalesce(F.get(s, k + 1), n) - at), "\n")
-                ),
-            )
-
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        return let(let(hashes, lambda h: F.transform(h, lambda x, i: F.xxhash64(F.get(h, F.greatest(i - 1, F.lit(0))), x))), at_minima)
+        filled = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: F.get(lines, i).rlike(WORD))
+
+        def window(at: Column, stop: Column) -> Column:
+            passage = F.array_join(F.slice(lines, at + 1, stop - at + 1), "\n")
+            return F.struct(at.alias("at"), stop.alias("stop"), F.unhex(F.sha2(passage, 256)).alias("digest"))
+
+        return let(
+            filled,
+            lambda f: F.transform(F.slice(f, 1, F.greatest(F.size(f) - 1, F.lit(0))), lambda at, k: window(at, F.get(f, k + 1))),
+        )
 
     return let(F.split(text, "\n"), cut)
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """The documents with repeated chunks removed from all but their first occurrence.
+    """The documents with repeated passages removed from all but their first occurrence.
 
     ``docs`` has doc_id and text; all its columns come back, with the kept
-    chunks joined by newlines as text, and ``n_removed_lines`` (long) beside
-    them. The first occurrence is that in the smallest doc_id. Only chunks of
-    two or more lines with a word in them are removed. A null text stays null;
-    rows that are equal in doc_id and text keep or lose the same chunks.
+    lines joined by newlines as text, and ``n_removed_lines`` (long) beside
+    them. The first occurrence is that in the smallest doc_id. Every passage of
+    two or more lines with a word in them is found; a single repeated line
+    stays. Where no word is left, the text is empty. A null text stays null;
+    rows that are equal in doc_id and text keep or lose the same lines.
     """
-    cut = docs.select(
-        F.struct("*").alias("row"),
-        F.col("doc_id").alias("id"),
-        F.xxhash64("doc_id", "text").alias("key"),
-        chunk_lines(F.col("text")).alias("chunks"),
-    )
-    chunks = cut.select("id", "key", F.posexplode("chunks").alias("at", "chunk")).where(
-        F.col("chunk").contains("\n") & F.col("chunk").rlike(r"[^\x20\x09-\x0D]")
-    )
-    chunks = chunks.select(F.xxhash64("chunk").alias("hash"), F.struct("id", "key", "at").alias("place"), "chunk")
-    repeated = (
-        chunks.groupBy("hash")
-        .agg(F.count("*").alias("n"), F.min("place").alias("first"), F.min_by("chunk", "place").alias("text"))
-        .where("n > 1")
+    key = F.xxhash64("doc_id", "text").alias("key")
+    windows = docs.select(F.col("doc_id").alias("id"), key, F.explode(line_windows(F.col("text"))).alias("window")).select(
+        "window.digest", F.struct("id", "key", "window.at", "window.stop").alias("place")
     )
+    repeated = windows.groupBy("digest").agg(F.count("*").alias("n"), F.min("place").alias("first")).where("n > 1")
+    # a window that shares a line with its own first occurrence would take that line away
+    own = (F.col("place.key") == F.col("first.key")) & (F.col("place.at") <= F.col("first.stop"))
     later = (
-        chunks.select("hash", "place")
-        .join(repeated, "hash")
-        .where(~F.col("place").eqNullSafe(F.col("first")))
-        .groupBy(F.col("place.key").alias("key"))
-        .agg(F.collect_set(F.struct("place.at", "text")).alias("later"))
-    )
-    kept = F.filter(
-        "chunks", lambda chunk, at: ~F.coalesce(F.array_contains("later", F.struct(at.alias("at"), chunk.alias("text"))), F.lit(False))
+        windows.join(repeated, "digest")
+        .where(~(F.col("place.id").eqNullSafe(F.col("first.id")) & own))
+        .groupBy("place.key")
+        .agg(F.flatten(F.collect_set(F.sequence("place.at", "place.stop"))).alias("gone"))
     )
-    lines = lambda chunks: F.aggregate(chunks, F.lit(0), lambda n, c: n + F.size(F.split(c, "\n")))
+    found = docs.select(F.struct("*").alias("row"), key).join(later, "key", "left")
+
+    def keep(lines: Column) -> Column:
+        left = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone"), lambda i: F.get(lines, i))
+        some = lambda kept: F.when(F.exists(kept, lambda line: line.rlike(WORD)), kept).otherwise(F.slice(kept, 1, 0))
+        return let(left, lambda kept: let(some(kept), lambda k: F.struct(F.array_join(k, "\n").alias("text"), (F.size(lines) - F.size(k)).alias("n"))))
+
+    kept = F.when(F.col("gone").isNotNull(), let(F.split("row.text", "\n"), keep))
     columns = [F.col(f"row.`{c}`") for c in docs.columns if c not in ("text", "n_removed_lines")]
-    found = cut.join(later, "key", "left").withColumn("kept", kept)
-    removed = F.when(F.col("later").isNull(), 0).otherwise(lines("chunks") - lines("kept"))
-    text = F.when(F.col("later").isNull(), F.col("row.text")).otherwise(F.array_join("kept", "\n"))
-    return found.select(*columns, text.alias("text"), removed.cast("long").alias("n_removed_lines"))
+    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.col("kept.text"))
+    removed = F.coalesce("kept.n", F.lit(0)).cast("long")
+    return found.withColumn("kept", kept).select(*columns, text.alias("text"), removed.alias("n_removed_lines"))
