@@ -3,9 +3,10 @@
 Texts are canonicalised to templates: every number, name and unit becomes a
 placeholder of its type. Windows of template words are hash-joined between
 documents and benchmark items, and so are windows of the words themselves,
-which find copies whose windows hold too few literal words for a template. The
-slots are compared: a question that was asked again replaces each value by one
-other value throughout, so values must map one to one.
+which find copies whose windows hold too few literal words for a template.
+Windows at the same distance from their place in the item are one occurrence
+of it. In each, the slots are compared: a question that was asked again
+replaces a value by the same other value throughout.
 """
 
 from __future__ import annotations
@@ -76,7 +77,8 @@ def template_words(column: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
 def _windows(texts: DataFrame, key: str, sizes: list[int] | None, filled: np.ndarray | None) -> DataFrame:
     """Windows with their first word and the words in them, once for each way to read them.
 
-    A window is read word by word, and as a template. ``sizes`` None takes windows of WINDOW
+    A window is read word by word, and as a template in which words that open
+    a sentence are literal or names. ``sizes`` None takes windows of WINDOW
     words, or the whole text if it is shorter, and as templates only those with
     literal words in half of their places; ``slots`` is 0 in literal places
     then, and the bits of ``opens`` mark the places that open a sentence.
@@ -87,9 +89,10 @@ def _windows(texts: DataFrame, key: str, sizes: list[int] | None, filled: np.nda
         for batch in in_pieces(batches, "text"):
             words, kind, opening = template_words(batch.column("text"))
             plain, row_of = words.hashes, words.row_of
+            named = np.where(opening, NAME, kind)
             slot, opener = (np.concatenate([[0], np.cumsum(x)]) for x in (kind > 0, opening))
             for size in sizes or range(1, WINDOW + 1):
-                for reading in (None, kind):
+                for reading in (None, kind, named):
                     words.hashes = plain if reading is None else np.where(reading > 0, reading, plain)
                     grams, at = words.ngrams(size)
                     keep = np.ones(len(at), bool)
@@ -133,7 +136,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.5, run
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns
     are not read. A document contains an item when it has ``coverage`` of the
     item's windows, or of those that can be found with other values, or as many
-    as a run of ``run`` words has, and the slots in them map one to one. Returns doc_id,
+    as a run of ``run`` words has. Only occurrences count in which every value
+    of the item became one value, or some slot kept its own. Returns doc_id,
     item_id, n_windows (of the item, found in the document), coverage, n_slots
     and same_values (all slots hold the item's own values). Windows with
     literal words in fewer than half of their places are found with their own
@@ -165,18 +169,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.5, run
     )
     occurrences = (
         found.join(items, "hash")
-        .groupBy("doc_id", "item_id")
+        .groupBy("doc_id", "item_id", F.col("at") - F.col("item_at.at"))
         .agg(
             F.collect_set("item_at").alias("found"),
             F.max("windows").alias("windows"),
             F.max("n_light").alias("n_light"),
             F.array_distinct(F.flatten(F.collect_set(slots))).alias("pairs"),
         )
-        .where(
-            (F.size(F.array_distinct(F.transform("pairs", lambda p: p["item_slots"]))) == F.size("pairs"))
-            & (F.size(F.array_distinct(F.transform("pairs", lambda p: p["slots"]))) == F.size("pairs"))
-            | F.exists("pairs", same)
-        )
+        .where((F.size(F.array_distinct(F.transform("pairs", lambda p: p["item_slots"]))) == F.size("pairs")) | F.exists("pairs", same))
     )
     met = occurrences.groupBy("doc_id", "item_id").agg(
         F.array_distinct(F.flatten(F.collect_set("found"))).alias("found"),
