@@ -53,6 +53,7 @@ def secrets(spark: SparkSession, root: str) -> DataFrame:
         *[n.cast("long").alias(f"n_{kind}") for kind, n in count.items()],
         F.sha2(describe(F.col("base")), 256).alias("base_sha256"),
         describe(F.col("spans")).alias("spans"),
+        describe(F.col("examples")).alias("examples"),
         F.size("live").cast("long").alias("n_live"),
     )
 

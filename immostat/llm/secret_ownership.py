@@ -1,7 +1,7 @@
 """Credentials in texts, told apart by who owns the places where they occur.
 
-Candidates are found by pattern. A value that many owners hold is a copied
-example; one that stays with a single owner looks live. Ownership is counted
+Candidates are found by pattern. A value that many owners hold, or very many
+repositories of few owners, is a copied example; others look live. Ownership is counted
 over the whole corpus by the values' hashes, first per owner and then per
 value, so a value that stands everywhere never gathers in one task.
 """
@@ -56,11 +56,12 @@ def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
 
     ``docs`` has doc_id, text, and the columns that name the repository and its
     owner. Returns doc_id, ``base`` and ``spans`` (arrays of start, rank, kind,
-    end, value), and ``live`` (the values not seen with ``example_owners`` or
-    more owners). ``base`` holds assigned values of six or more characters,
+    end, value), ``live`` (the values that are no copied examples) and
+    ``examples`` (the spans of those that are). An example weighs
+    ``example_owners`` or more: each owner weighs one, and ten times as many
+    repositories per owner weigh as much as one owner more. ``base`` holds assigned values of six or more characters,
     access keys of 20 and hexadecimal keys of 24. ``spans`` adds other opaque
-    strings of 24 or more mixed characters outside these, if a single owner
-    holds them. A null text has none; a null owner counts as one owner.
+    strings of 24 or more mixed characters outside these. A null text has none; a null owner counts as one owner.
     """
     text = F.coalesce("text", F.lit(""))
     assigned = F.filter(find_spans(text, "assign", ASSIGNED, 2), lambda s: F.length(s["value"]) >= 6)
@@ -77,23 +78,24 @@ def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
         )
     )
     inside = lambda s: F.exists("base", lambda b: (s["start"] < b["end"]) & (b["start"] < s["end"]))
-    candidates = found.select(
-        "row", "repository", "owner", F.explode(F.concat("base", F.filter("mixed", lambda s: ~inside(s)))).alias("span")
-    ).withColumn("value", F.xxhash64("span.value"))
+    spans = F.concat("base", F.filter("mixed", lambda s: ~inside(s)))
+    candidates = found.select("row", "repository", "owner", F.explode(spans).alias("span")).withColumn("value", F.xxhash64("span.value"))
     owners = (
         candidates.select("value", "owner", "repository").distinct()
         .groupBy("value", "owner").agg(F.count("*").alias("repositories"))
         .groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     )
+    example = F.col("owners") + F.log10(F.col("repositories") / F.col("owners")) >= example_owners
     held = candidates.join(owners, "value").groupBy("row").agg(
-        F.collect_list(F.when((F.col("span.kind") == "opaque") & (F.col("owners") == 1), F.col("span"))).alias("added"),
-        F.collect_set(F.when(F.col("owners") < example_owners, F.col("span.value"))).alias("live"),
+        F.collect_set(F.when(~example, F.col("span.value"))).alias("live"),
+        F.collect_list(F.when(example, F.col("span"))).alias("examples"),
         F.max("owners").alias("most_owners"),
     )
     return found.join(held, "row", "left").select(
         "doc_id",
         "base",
-        F.concat("base", F.coalesce("added", F.array().cast(found.schema["base"].dataType))).alias("spans"),
+        spans.alias("spans"),
         F.coalesce("live", F.array().cast("array<string>")).alias("live"),
+        F.coalesce("examples", F.array().cast(found.schema["base"].dataType)).alias("examples"),
         F.coalesce("most_owners", F.lit(0)).alias("most_owners"),
     )
