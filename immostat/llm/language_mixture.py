@@ -47,12 +47,21 @@ def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
 def learn_languages(labelled: DataFrame, sample: int = 20_000) -> tuple[list[str], np.ndarray]:
     """Languages and their log-frequencies per n-gram place, from at most about ``sample`` labelled texts.
 
-    ``labelled`` has doc_id, text and lang. The sample is drawn by a hash of
-    doc_id, so reruns agree.
+    ``labelled`` has doc_id, text and lang. Each language gives as many texts
+    as the others, or all if it has fewer. They are drawn by a hash, so reruns
+    agree.
     """
     labelled = labelled.where("text is not null and lang is not null")
-    share = min(1.0, sample / max(labelled.count(), 1))
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sizes = labelled.groupBy(F.col("lang").alias("language")).agg(F.count("*").alias("size"))
+    left, most = sample, 0.0
+    counts = sorted(row["size"] for row in sizes.collect())
+    for k, size in enumerate(counts):
+        most = left / (len(counts) - k)
+        if size > most:
+            break
+        left, most = left - size, float(size)
+    drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) < F.lit(most) / F.col("size") * (1 << 40)
+    chosen = labelled.join(F.broadcast(sizes), F.col("lang") == F.col("language")).where(drawn)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -88,7 +97,7 @@ def _mixture(chance: np.ndarray, rows: np.ndarray, begins: np.ndarray, allowed:
     return share, np.add.reduceat(np.log((chance * share[rows]).sum(axis=1)), begins)
 
 
-def infer_mixtures(texts: list[str], table: np.ndarray, max_set: int = 3, rounds: int = 8, penalty: float = 1.0) -> np.ndarray:
+def infer_mixtures(texts: list[str], table: np.ndarray, rounds: int = 8, penalty: float = 1.0) -> np.ndarray:
     """Proportion of each language in each text; all zero where a text has no word."""
     code, counts, begins, bounds = _grams(texts)
     shares = np.zeros((len(texts), len(table)))
@@ -102,13 +111,24 @@ def infer_mixtures(texts: list[str], table: np.ndarray, max_set: int = 3, rounds
     first = bounds[:-1][filled]
     share, _ = _mixture(chance, rows, first, np.ones((len(filled), len(table))), rounds)
     rank = np.argsort(np.argsort(-share, axis=1, kind="stable"), axis=1)
+    length = np.diff(bounds)[filled]
     best = np.full(len(filled), -np.inf)
-    for size in range(1, min(max_set, len(table)) + 1):
-        found, reached = _mixture(chance, rows, first, np.where(rank < size, share + 1e-6, 0.0), rounds if size > 1 else 1)
-        reached = reached - penalty * (size - 1) * np.log(np.diff(bounds)[filled] + 1)
-        better = reached > best
-        best = np.where(better, reached, best)
-        shares[filled[better]] = found[better]
+    for size in range(1, len(table) + 1):
+        cost = penalty * (size - 1) * np.log(length + 1)
+        # no word is likelier than in its best language, so the other texts cannot gain by a larger set
+        gain = length * np.log(1 + 1e-4) - cost > best
+        if not gain.any():
+            break
+        n = length[gain]
+        start = np.where(rank[gain] < size, share[gain] + 1e-6, 0.0)
+        found, reached = _mixture(
+            chance[gain[rows]], np.repeat(np.arange(len(n)), n), np.cumsum(n) - n, start, rounds if size > 1 else 1
+        )
+        reached = reached - cost[gain]
+        better = reached > best[gain]
+        at = np.flatnonzero(gain)[better]
+        best[at] = reached[better]
+        shares[filled[at]] = found[better]
     return shares
 
 
