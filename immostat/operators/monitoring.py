@@ -21,6 +21,16 @@ def daily_request_volume(requests: DataFrame) -> DataFrame:
     return requests.groupBy(F.to_date("created_at").alias("day")).agg(F.count(F.lit(1)).alias("n_requests"))
 
 
+def request_flow_by_hour(requests: DataFrame) -> DataFrame:
+    """Requests per clock hour of ``created_at`` (no time-zone shift), for sizing the schedule of the request job.
+
+    A late arrival counts on the hour it was submitted; NULL times form one
+    row; hours without requests have none.
+    """
+    hour = F.date_trunc("hour", "created_at").cast("timestamp_ntz")
+    return requests.groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("n_requests"))
+
+
 DISTRIBUTION_FEATURES = ["property_type_code", "surface_bucket", "rooms_bucket", "built_period", "energy_bucket"]
 
 

@@ -10,6 +10,7 @@ from immostat.operators import indicators as I
 from immostat.operators.market import commune_market as compute_commune_market
 from immostat.operators.market import commune_market_yearly as compute_market_yearly
 from immostat.operators.monitoring import indicator_coverage as indicator_coverage_of
+from immostat.operators.price_model import forecast_prices
 from immostat.operators.valuation import reconcile
 from immostat.plans.jobs import import_indicators
 from immostat.plans.sales_reports import (
@@ -148,3 +149,8 @@ GROUP BY 1"""
 def indicator_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per year, municipalities with rebuilt indicators, with published ones, and the gaps between them."""
     return indicator_coverage_of(compute_market_yearly(read_sales(spark, root)), published_yearly(spark, root))
+
+
+def forecast_commune_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast price per m² of each municipality for 2025, and for 2024 as a test."""
+    return forecast_prices(published_yearly(spark, root), targets=(YEAR, YEAR + 1))

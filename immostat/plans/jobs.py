@@ -4,7 +4,7 @@ Each job is a plain sequence of Spark actions; a stage starts only once the
 previous call has returned. Every stage is idempotent, so a job stopped at
 any point can simply be run again:
 
-* sales are loaded by replacing whole years (dynamic partition overwrite);
+* sales are loaded by replacing whole years in one commit;
 * keyed tables are upserted into a new committed version;
 * requests are appended only for ids not stored yet;
 * check results are appended with ids after the log's maximum, and the gate
@@ -14,16 +14,19 @@ any point can simply be run again:
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immostat.functions.casts import strict_cast
-from immostat.functions.time import utc_instant
+from immostat.functions.time import utc_instant, wall_clock
 from immostat.operators.filters import filter_year
 from immostat.operators.indicators import YEARLY_KEYS, normalize_indicators
 from immostat.operators.market import commune_market, finish_segments, segment_partials
 from immostat.operators.monitoring import refresh_report
+from immostat.operators.price_model import PriceModel, home_features, learn_prices, load_model
 from immostat.operators.quality import (
     Check,
     check_non_empty,
@@ -37,8 +40,17 @@ from immostat.operators.quality import (
 from immostat.operators.requests import distinct_requests, purge_older_than, stored_requests
 from immostat.operators.valuation import valuation_report
 from immostat.plans.warehouse import Warehouse
-from immostat.schemas import SALES_FIELDS, SUBMITTED_REQUEST_COLUMNS
-from immostat.sources.store import append_rows, path_exists, replace_partitions, replace_table, upsert
+from immostat.schemas import SALES_FIELDS, STORED_REQUEST_SCHEMA, SUBMITTED_REQUEST_COLUMNS
+from immostat.sources.shared import (
+    append_shared,
+    current_state,
+    publish,
+    read_parts,
+    read_shared,
+    replace_shared_partitions,
+    write_part,
+)
+from immostat.sources.store import append_rows, read_versioned, replace_table, upsert
 
 SALES_TABLE = "dvf_full_raw"
 SALES_OF_YEAR = "dvf_full_raw_of_year"
@@ -91,7 +103,7 @@ def ingest_sales(lines: DataFrame, warehouse: Warehouse, files_per_year: int | N
     typed = typed_sales(lines)
     typed = typed.withColumn("_share", F.pmod(F.xxhash64("id_mutation", "numero_disposition"), F.lit(files_per_year or 32)))
     dealt = typed.repartition("annee", "_share") if files_per_year else typed.hint("rebalance", "annee", "_share")
-    replace_partitions(dealt.drop("_share"), warehouse.sales, "annee")
+    replace_shared_partitions(dealt.drop("_share"), warehouse.sales, "annee")
     return warehouse.sales
 
 
@@ -189,12 +201,17 @@ def process_requests(
     """Bucket a batch of requests, append the ones not stored yet, log three
     checks without gating and stamp the refresh marker. Returns the logged checks."""
     now = now or utc_now()
-    append_new_ids(stored_requests(distinct_requests(batch), now), batch, warehouse.requests)
+    store_requests(batch, warehouse, now)
     logged = log_checks(spark, check_tables(sales, market, year), inline_checks(year), warehouse, now)
     mark_refresh(spark, warehouse, now)
     return logged
 
 
+def store_requests(batch: DataFrame, warehouse: Warehouse, now: dt.datetime) -> None:
+    """Bucket a batch of requests and append the ones not stored yet."""
+    append_new_ids(stored_requests(distinct_requests(batch), now), batch, warehouse.requests)
+
+
 def append_new_ids(rows: DataFrame, batch: DataFrame, path: str) -> None:
     """Append the rows whose ``id`` the table at ``path`` does not hold yet.
 
@@ -203,10 +220,10 @@ def append_new_ids(rows: DataFrame, batch: DataFrame, path: str) -> None:
     after a stop, and batch jobs and streams can add to the same table.
     """
     spark = rows.sparkSession
-    if path_exists(spark, path):
-        stored = spark.read.schema(rows.select("id").schema).parquet(path)
+    stored = read_shared(spark, path, rows.select("id").schema)
+    if stored is not None:
         rows = rows.join(stored_ids_in_range(stored, batch), "id", "left_anti")
-    append_rows(rows, path)
+    append_shared(rows, path)
 
 
 def stored_ids_in_range(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -278,6 +295,95 @@ def mark_refresh(spark: SparkSession, warehouse: Warehouse, now: dt.datetime, st
     return replace_table(marker, warehouse.refresh_marker)
 
 
+def daily_production(
+    spark: SparkSession,
+    lines: DataFrame,
+    staging: DataFrame,
+    batch: DataFrame,
+    warehouse: Warehouse,
+    year: int = 2024,
+    now: dt.datetime | None = None,
+) -> str:
+    """The whole day: market refresh, indicator import, requests, valuations, then the refresh marker.
+
+    Each stage starts after the one before it has succeeded. The valuation
+    table is replaced in one step at the end, so after a failure or a stop at
+    any stage the valuations of the last good day are still in force. A
+    failure sets the marker's status to ``error``, keeps the time of the last
+    good day and is raised again. Every stage can be repeated, so a rerun on
+    the same deliveries leaves the same tables. Returns the path of the new valuations.
+    """
+    now = now or utc_now()
+    try:
+        market = refresh_market(spark, lines, warehouse, year, now)
+        import_indicators(spark, staging, warehouse)
+        store_requests(batch, warehouse, now)
+        tables = check_tables(warehouse.read_sales(spark), spark.read.parquet(market), year)
+        log_checks(spark, tables, inline_checks(year), warehouse, now)
+        valuations = value_requests(spark, warehouse, year)
+    except BaseException:
+        mark_failure(spark, warehouse)
+        raise
+    mark_refresh(spark, warehouse, now)
+    return valuations
+
+
+def mark_failure(spark: SparkSession, warehouse: Warehouse) -> str:
+    """Set the refresh marker to ``error``; its time stays that of the last success (NULL before the first)."""
+    marker = read_versioned(spark, warehouse.refresh_marker)
+    if marker is None:
+        marker = spark.range(1).select(F.lit(1).alias("id"), F.lit(None).cast("timestamp").alias("last_refreshed"))
+    return replace_table(marker.withColumn("status", F.lit("error")), warehouse.refresh_marker)
+
+
+def retain_recent_requests(spark: SparkSession, warehouse: Warehouse, as_of: dt.datetime, days: int = 30) -> int:
+    """Reduce the stored request table to the requests created in the last ``days`` days before ``as_of``.
+
+    Only the parts that hold older requests are written again, without them,
+    and one commit puts the new parts in their place. So a stop leaves the
+    full or the reduced table, and requests that other jobs add meanwhile
+    stay. Returns the number of parts replaced, 0 when nothing was old.
+    """
+    state = current_state(spark, warehouse.requests)
+    if state is None:
+        return 0
+    stored = read_parts(spark, warehouse.requests, state.parts, STORED_REQUEST_SCHEMA)
+    old = F.col("created_at") < wall_clock(as_of - dt.timedelta(days=days))
+    # one name per part that has to be written again
+    aged = tuple(f"part={row.part}" for row in stored.where(old).select("part").distinct().collect())
+    if not aged:
+        return 0
+    kept = read_parts(spark, warehouse.requests, aged, STORED_REQUEST_SCHEMA).where(~old).drop("part")
+    reduced = write_part(kept, warehouse.requests)
+    publish(
+        spark,
+        warehouse.requests,
+        lambda now: replace(now, parts=tuple(p for p in now.parts if p not in aged) + reduced),
+    )
+    return len(aged)
+
+
+def learn_sale_prices(spark: SparkSession, sales: DataFrame, warehouse: Warehouse, year: int = 2024) -> PriceModel:
+    """Learn sale prices from the sales before ``year``, store the model, then make it the current one."""
+    folder = f"{warehouse.price_model(year)}/models/{uuid.uuid4().hex}"
+    model = learn_prices(sales, year, folder)
+    replace_table(spark.range(1).select(F.lit(folder).alias("folder")), warehouse.price_model(year))
+    return model
+
+
+def price_requests(spark: SparkSession, requests: DataFrame, warehouse: Warehouse, year: int = 2024) -> str:
+    """Value each request that has an area with the stored price model, one row per request id; returns the table's path."""
+    current = read_versioned(spark, warehouse.price_model(year))
+    if current is None:
+        raise ValueError(f"no price model for {year}; run learn_sale_prices first")
+    area = F.col("surface_habitable")
+    homes = distinct_requests(requests).where((area > 0) & ~F.isnan(area))
+    is_house = F.coalesce(F.col("property_type_code") == "HSE", F.lit(False))
+    features = home_features(F.col("insee_commune"), is_house, area, F.col("rooms"))
+    priced = load_model(spark, current.first().folder).predict(homes.select(F.col("request_id").alias("id"), *features))
+    return replace_table(priced.select("id", "predicted_price"), warehouse.request_prices(year))
+
+
 def purge_old_requests(requests: DataFrame, as_of: dt.datetime, days: int, target: str) -> str:
     """Write the requests to keep (see :func:`purge_older_than`) to the new folder ``target``.
 

@@ -101,6 +101,16 @@ def daily_request_volume(spark: SparkSession, root: str) -> DataFrame:
     return MON.daily_request_volume(distinct_requests(spark, root))
 
 
+REQUEST_FLOW_BY_HOUR_SQL = f"""
+WITH {DISTINCT_REQUESTS_CTE_SQL}
+SELECT date_trunc('hour', created_at) AS hour, count(*) AS n_requests FROM distinct_requests GROUP BY 1"""
+
+
+def request_flow_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct requests per clock hour of submission."""
+    return MON.request_flow_by_hour(distinct_requests(spark, root))
+
+
 REQUEST_DISTRIBUTION_SQL = f"""
 WITH {DISTINCT_REQUESTS_CTE_SQL},
 features AS (

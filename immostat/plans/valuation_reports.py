@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from immostat.operators import valuation as V
+from immostat.operators.backtest import valuation_backtest as backtest
+from immostat.operators.comparables import comparable_sales as find_comparables
 from immostat.operators.market import commune_market, finish_segments, rollup_to_communes, segment_partials, segment_stats
 from immostat.plans.indicator_reports import YEARLY_INDICATORS_CTE_SQL, published_yearly
 from immostat.plans.request_reports import (
@@ -14,7 +16,17 @@ from immostat.plans.request_reports import (
     REQUEST_SURFACE_BUCKET_SQL,
     distinct_requests,
 )
-from immostat.plans.sales_reports import COMMUNE_MARKET_SQL, SEGMENT_STATS_GEOHASH_SQL, SEGMENT_STATS_SQL, geohash_sql
+from immostat.plans.sales_reports import (
+    COMMUNE_MARKET_SQL,
+    IN_YEAR_SQL,
+    PROPERTY_TYPE_SQL,
+    PUBLISHED_METHOD_CTE_SQL,
+    ROOMS_BUCKET_SQL,
+    SEGMENT_STATS_GEOHASH_SQL,
+    SEGMENT_STATS_SQL,
+    SURFACE_BUCKET_SQL,
+    geohash_sql,
+)
 from immostat.sources.tables import read_sales
 
 YEAR = 2024
@@ -223,3 +235,63 @@ FROM positions GROUP BY 1, 2"""
 def market_position_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per municipality and property code, the shares of asking prices below, within and above the segment estimate."""
     return V.position_summary(_segment_estimates(spark, root, "commune"))
+
+
+COMPARABLE_SALES_SQL = f"""
+WITH {DISTINCT_REQUESTS_CTE_SQL},
+{PUBLISHED_METHOD_CTE_SQL},
+candidates AS (
+    SELECT *, {PROPERTY_TYPE_SQL} AS code FROM published_method WHERE {IN_YEAR_SQL}
+),
+gaps AS (
+    SELECT r.request_id AS id, s.*, round(abs(s.surface_reelle_bati::DOUBLE - r.surface_habitable), 2) AS surface_gap
+    FROM distinct_requests r JOIN candidates s ON s.code_commune = r.insee_commune AND s.code = r.property_type_code
+)
+SELECT id, row_number() OVER (PARTITION BY id ORDER BY surface_gap, date_mutation DESC, id_mutation)::INTEGER AS rank,
+       id_mutation, date_mutation, valeur_fonciere, surface_reelle_bati,
+       valeur_fonciere::DOUBLE / surface_reelle_bati::DOUBLE AS prix_m2, surface_gap
+FROM gaps QUALIFY rank <= 5"""
+
+
+def comparable_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The five 2024 sales closest in size to each request, in its municipality and of its type."""
+    return find_comparables(distinct_requests(spark, root), read_sales(spark, root), YEAR, k=5)
+
+
+IN_YEAR_BEFORE_SQL = "date_mutation >= DATE '2023-01-01' AND date_mutation < DATE '2024-01-01'"
+
+VALUATION_BACKTEST_SQL = f"""
+WITH {PUBLISHED_METHOD_CTE_SQL},
+{YEARLY_INDICATORS_CTE_SQL},
+sold AS (
+    SELECT code_commune AS insee_commune, {PROPERTY_TYPE_SQL} AS property_type_code,
+           {SURFACE_BUCKET_SQL.format(c="surface_reelle_bati")} AS surface_bucket,
+           {ROOMS_BUCKET_SQL.format(c="nombre_pieces_principales")} AS rooms_bucket,
+           surface_reelle_bati::DOUBLE AS area, valeur_fonciere::DOUBLE AS price
+    FROM published_method WHERE {IN_YEAR_SQL}
+),
+segments AS ({SEGMENT_STATS_SQL.replace(IN_YEAR_SQL, IN_YEAR_BEFORE_SQL)}),
+market AS ({COMMUNE_MARKET_SQL.replace(IN_YEAR_SQL, IN_YEAR_BEFORE_SQL)}),
+published AS (
+    SELECT insee_commune, max_by(prix_m2_moyen, annee) AS prix_m2
+    FROM yearly WHERE prix_m2_moyen IS NOT NULL AND annee <= 2023 GROUP BY 1
+),
+valued AS (
+    SELECT t.insee_commune, price,
+           CASE WHEN s.prix_m2_moyen IS NOT NULL THEN 'segment' WHEN m.prix_m2_moyen IS NOT NULL THEN 'local'
+                WHEN p.prix_m2 IS NOT NULL THEN 'published' ELSE 'none' END AS price_source,
+           area * coalesce(s.prix_m2_moyen, m.prix_m2_moyen, p.prix_m2) / price - 1 AS error
+    FROM sold t
+    LEFT JOIN segments s ON s.nb_mutations >= 5 AND s.zone_key = t.insee_commune
+         AND s.property_type_code = t.property_type_code AND s.surface_bucket = t.surface_bucket AND s.rooms_bucket = t.rooms_bucket
+    LEFT JOIN market m ON m.nb_mutations >= 5 AND m.insee_commune = t.insee_commune
+    LEFT JOIN published p ON p.insee_commune = t.insee_commune
+)
+SELECT insee_commune, price_source, count(*) AS n_sales, avg(error) AS mean_error, median(abs(error)) AS median_abs_error,
+       (count(*) FILTER (WHERE abs(error) <= 0.10))::DOUBLE / nullif(count(error), 0) AS share_within_10pct
+FROM valued GROUP BY 1, 2"""
+
+
+def valuation_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """The 2024 single sales valued from 2023, against the prices paid."""
+    return backtest(read_sales(spark, root), published_yearly(spark, root), YEAR, MIN_SALES)

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from immostat.schemas import CHECK_LOG_SCHEMA
+from immostat.schemas import CHECK_LOG_SCHEMA, STORED_REQUEST_SCHEMA, STORED_SALES_SCHEMA
+from immostat.sources.shared import read_shared
 from immostat.sources.store import path_exists, read_versioned
 
 
@@ -14,8 +15,9 @@ from immostat.sources.store import path_exists, read_versioned
 class Warehouse:
     """Paths of the stored tables under ``root``.
 
-    ``sales`` is partitioned by year of sale; ``requests`` and ``check_log``
-    are append-only; the market tables and the refresh marker are versioned
+    ``sales``, partitioned by year of sale, and ``requests`` are shared by
+    batch jobs and streams (see :mod:`immostat.sources.shared`); ``check_log``
+    is append-only; the market tables and the refresh marker are versioned
     (see :mod:`immostat.sources.store`).
     """
 
@@ -54,8 +56,15 @@ class Warehouse:
     def valuations(self, year: int) -> str:
         return self._path(f"valuations_{year}")
 
+    def price_model(self, year: int) -> str:
+        return self._path(f"price_model_{year}")
+
+    def request_prices(self, year: int) -> str:
+        return self._path(f"request_prices_{year}")
+
     def read_sales(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.sales)
+        stored = read_shared(spark, self.sales, STORED_SALES_SCHEMA)
+        return spark.createDataFrame([], STORED_SALES_SCHEMA) if stored is None else stored
 
     def read_market(self, spark: SparkSession, year: int) -> DataFrame | None:
         return read_versioned(spark, self.market(year))
@@ -64,7 +73,7 @@ class Warehouse:
         return read_versioned(spark, self.market_yearly)
 
     def read_requests(self, spark: SparkSession) -> DataFrame | None:
-        return spark.read.parquet(self.requests) if path_exists(spark, self.requests) else None
+        return read_shared(spark, self.requests, STORED_REQUEST_SCHEMA)
 
     def read_check_log(self, spark: SparkSession) -> DataFrame:
         if path_exists(spark, self.check_log):

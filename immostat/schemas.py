@@ -63,6 +63,8 @@ SALES_FIELDS: list[tuple[str, T.DataType]] = [
 ]
 SALES_SCHEMA = _struct(SALES_FIELDS)
 SALES_COLUMNS = [name for name, _ in SALES_FIELDS]
+# The stored sales table adds the year of sale, its partition column.
+STORED_SALES_SCHEMA = _struct([*SALES_FIELDS, ("annee", T.IntegerType())])
 
 # The published yearly indicator file, every column kept as loaded text.
 STAGING_COLUMNS = [

@@ -1,11 +1,12 @@
 """Sources and sinks: stored tables, raw CSV deliveries and table writes."""
 
 from immostat.sources.csv import read_indicator_csv, read_sales_csv
+from immostat.sources.retention import expire_commits, expire_versions, reading
+from immostat.sources.shared import append_shared, read_shared, replace_shared_partitions
 from immostat.sources.store import (
     KeyViolation,
     append_rows,
     read_versioned,
-    replace_partitions,
     replace_table,
     upsert,
     write_versioned,
@@ -21,14 +22,19 @@ from immostat.sources.tables import (
 __all__ = [
     "KeyViolation",
     "append_rows",
+    "append_shared",
+    "expire_commits",
+    "expire_versions",
     "read_check_log",
     "read_indicator_csv",
     "read_indicator_staging",
     "read_requests",
     "read_sales",
     "read_sales_csv",
+    "read_shared",
     "read_versioned",
-    "replace_partitions",
+    "reading",
+    "replace_shared_partitions",
     "replace_table",
     "table_path",
     "upsert",

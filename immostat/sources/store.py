@@ -6,8 +6,8 @@ report) are therefore kept as numbered versions ``<table>/v000001``,
 ``v000002``, ...; a version counts once Spark's job commit has written its
 ``_SUCCESS`` marker, so a run stopped half-way leaves the previous version in
 force and a rerun simply writes the next one. One writer per table is assumed.
-Large tables (sales, requests, the check log) are partitioned or appended
-instead of versioned.
+The check log is appended to. Sales and requests, which batch jobs and streams
+share, are kept by :mod:`immostat.sources.shared`.
 """
 
 from __future__ import annotations
@@ -37,23 +37,38 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def refuse_writer(spark: SparkSession, path: str, streams: bool) -> None:
-    """Raise if the table at ``path`` belongs to writers of the other kind.
+def folder_names(spark: SparkSession, path: str, folders: bool = True) -> list[str]:
+    """Names of the folders (or else the files) in ``path``; none when it does not exist."""
+    fs, hpath = filesystem(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath) if bool(status.isDirectory()) == folders]
 
-    Readers of a table that a stream wrote see only the files in the stream's
-    log, so batch rows beside them, or before them, would be lost.
-    """
-    if path_exists(spark, path) and path_exists(spark, f"{path}/_spark_metadata") != streams:
-        owner = "a batch job" if streams else "a stream"
-        raise ValueError(f"{path} is written by {owner}; rows added to it in another way could not be read")
+
+# Folders and files that this process has written; only these may be removed again.
+_MADE_HERE: set[str] = set()
+
+
+def remember_made(path: str) -> None:
+    _MADE_HERE.add(path)
+
+
+def made_here(path: str) -> bool:
+    return path in _MADE_HERE
+
+
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Remove a folder or file that this process has written; anything else is refused."""
+    if path not in _MADE_HERE:
+        raise ValueError(f"{path} was not written by this run")
+    fs, hpath = filesystem(spark, path)
+    fs.delete(hpath, True)
+    _MADE_HERE.discard(path)
 
 
 def numbered_versions(spark: SparkSession, table_dir: str) -> list[int]:
     """Numbers of the versions of a table, committed or not, newest first."""
-    fs, hpath = filesystem(spark, table_dir)
-    if not fs.exists(hpath):
-        return []
-    names = [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
+    names = folder_names(spark, table_dir)
     return sorted((int(name[1:]) for name in names if name.startswith("v") and name[1:].isdigit()), reverse=True)
 
 
@@ -85,17 +100,10 @@ def read_versioned(spark: SparkSession, table_dir: str, schema: T.StructType | N
 
 def write_versioned(df: DataFrame, table_dir: str) -> str:
     """Write ``df`` as the next version of the table and return its path."""
-    spark = df.sparkSession
-    fs, hpath = filesystem(spark, table_dir)
     # numbers of uncommitted versions are skipped too, so no folder is reused
-    taken = [0]
-    if fs.exists(hpath):
-        for status in fs.listStatus(hpath):
-            name = status.getPath().getName()
-            if name.startswith("v") and name[1:].isdigit():
-                taken.append(int(name[1:]))
-    path = version_path(table_dir, max(taken) + 1)
+    path = version_path(table_dir, max(numbered_versions(df.sparkSession, table_dir), default=0) + 1)
     df.write.mode("errorifexists").parquet(path)
+    remember_made(path)
     return path
 
 
@@ -183,22 +191,4 @@ def replace_table(df: DataFrame, table_dir: str) -> str:
 
 def append_rows(df: DataFrame, path: str) -> None:
     """Append rows, without de-duplication, creating the table on first use."""
-    refuse_writer(df.sparkSession, path, streams=False)
     df.write.mode("append").parquet(path)
-
-
-def replace_partitions(df: DataFrame, path: str, partition_by: str | list[str]) -> None:
-    """Overwrite only the partitions present in ``df``; other partitions stay.
-
-    Spark stages the new files and swaps whole partitions at job commit, so a
-    failed or stopped load leaves the previous partitions in place and a
-    rerun of the same input gives the same table.
-    """
-    refuse_writer(df.sparkSession, path, streams=False)
-    cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*cols)
-        .parquet(path)
-    )

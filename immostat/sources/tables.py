@@ -30,6 +30,12 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def files_of(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+    """Folder and name pattern of a table's files, whether it is one file or a folder of them."""
+    fs, path = filesystem(spark, table_path(root, name))
+    return (table_path(root, name), "*.parquet") if fs.getFileStatus(path).isDirectory() else (root, f"{name}.parquet")
+
+
 class MissingColumns(ValueError):
     """A stored table lacks columns of its schema, or holds them with another type."""
 

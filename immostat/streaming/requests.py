@@ -14,14 +14,24 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from immostat.operators.requests import distinct_requests, stored_requests
 from immostat.operators.valuation import baseline_estimate
 from immostat.plans.jobs import append_new_ids
 from immostat.schemas import SUBMITTED_REQUEST_SCHEMA
+from immostat.sources.retention import expire_versions
 from immostat.sources.store import upsert
 
+# The table of streamed baseline estimates.
+ESTIMATE_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("prix_m2_moyen", T.DoubleType()),
+        T.StructField("estimated_price_baseline", T.DoubleType()),
+    ]
+)
 
 # Files older than this, relative to the newest one seen, would be ignored by
 # the file source; a century means none ever is.
@@ -85,6 +95,7 @@ def start_daily_request_volume(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         upsert(batch.sparkSession, table_dir, batch, ["day"], null_safe=True)
+        expire_versions(batch.sparkSession, table_dir)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     return _finish(writer, available_now, wait)

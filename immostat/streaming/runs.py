@@ -13,33 +13,28 @@ from pyspark.sql import DataFrame, SparkSession
 from immostat.plans import jobs
 from immostat.plans.warehouse import Warehouse
 from immostat.session import new_run_folder
-from immostat.sources.store import filesystem, read_versioned
-from immostat.sources.tables import REQUESTS, SALES, read_requests, read_sales
+from immostat.sources.shared import read_shared
+from immostat.sources.store import read_versioned
+from immostat.sources.tables import REQUESTS, SALES, files_of, read_requests, read_sales
 from immostat.streaming import requests as RS
 from immostat.streaming import sales as SS
 
 YEAR = 2024
 
 
-def _files_of(spark: SparkSession, root: str, table: str) -> tuple[str, str]:
-    """Folder and name pattern of a table's files, whether it is one file or a folder of them."""
-    fs, path = filesystem(spark, f"{root}/{table}.parquet")
-    return (f"{root}/{table}.parquet", "*.parquet") if fs.getFileStatus(path).isDirectory() else (root, f"{table}.parquet")
-
-
 def _sales_stream(spark: SparkSession, root: str) -> DataFrame:
-    return SS.read_sales_stream(spark, *_files_of(spark, root, SALES))
+    return SS.read_sales_stream(spark, *files_of(spark, root, SALES))
 
 
 def _request_stream(spark: SparkSession, root: str) -> DataFrame:
-    return RS.read_request_stream(spark, *_files_of(spark, root, REQUESTS))
+    return RS.read_request_stream(spark, *files_of(spark, root, REQUESTS))
 
 
 def stream_sales_ingest(spark: SparkSession, root: str) -> DataFrame:
     """The year-partitioned sales table after streaming every sale line."""
     run = new_run_folder(spark, "stream-sales-ingest")
     SS.start_sales_ingest(_sales_stream(spark, root), f"{run}/sales", f"{run}/checkpoints/sales")
-    return spark.read.parquet(f"{run}/sales")
+    return Warehouse(run).read_sales(spark)
 
 
 def stream_commune_market(spark: SparkSession, root: str) -> DataFrame:
@@ -65,7 +60,7 @@ def stream_process_requests(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_folder(spark, "stream-requests")
     now = jobs.batch_time(read_requests(spark, root))
     RS.start_process_requests(_request_stream(spark, root), f"{run}/requests", f"{run}/checkpoints/requests", now)
-    return spark.read.parquet(f"{run}/requests")
+    return Warehouse(run).read_requests(spark)
 
 
 def stream_daily_request_volume(spark: SparkSession, root: str) -> DataFrame:
@@ -81,4 +76,4 @@ def stream_baseline_estimate(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(run)
     market = spark.read.parquet(jobs.build_commune_market(spark, read_sales(spark, root), wh, YEAR))
     RS.start_baseline_estimate(_request_stream(spark, root), market, f"{run}/estimates", f"{run}/checkpoints/estimates")
-    return spark.read.parquet(f"{run}/estimates")
+    return read_shared(spark, f"{run}/estimates", RS.ESTIMATE_SCHEMA)

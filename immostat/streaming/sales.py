@@ -1,9 +1,8 @@
 """Streaming jobs over sale lines arriving as files.
 
-Exactly-once rests on Spark's own mechanisms: the file source records which
-files each micro-batch read in the checkpoint, the file sink commits each
-batch's files in its ``_spark_metadata`` log, and keyed results go through an
-idempotent upsert in ``foreachBatch``. A query stopped at any point and
+The file source records which files each micro-batch read in the checkpoint,
+so a batch sent again holds the same lines. Sale lines are added once per
+batch number, and keyed results go through an idempotent upsert. A query stopped at any point and
 started again on the same checkpoint resumes after the last committed batch.
 """
 
@@ -17,7 +16,9 @@ from immostat.functions.predicates import eligible_line, in_year, unit_price_out
 from immostat.operators.market import finish_market, market_aggregates
 from immostat.plans.jobs import typed_sales
 from immostat.schemas import SALES_SCHEMA
-from immostat.sources.store import refuse_writer, upsert
+from immostat.sources.retention import expire_versions
+from immostat.sources.shared import append_shared
+from immostat.sources.store import upsert
 
 
 # Files older than this, relative to the newest one seen, would be ignored by
@@ -60,19 +61,17 @@ def start_sales_ingest(
 ) -> StreamingQuery:
     """Append arriving lines to a year-partitioned sales table, each line exactly once.
 
-    A late line lands in the partition of its own year. Readers use
-    ``spark.read.parquet(table_dir)``, which reads the sink's commit log and
-    so sees only committed batches. A table that batch jobs wrote is refused.
+    A late line lands in the partition of its own year. Batch loads may write
+    to the same table before, between and after runs of the stream: they
+    replace the years they hold, and lines that arrive later are added.
+    Each micro-batch is one commit that also records its number, so a batch
+    sent again after a stop is not added twice.
     """
-    refuse_writer(lines.sparkSession, table_dir, streams=True)
-    writer = (
-        typed_sales(lines)
-        .writeStream.format("parquet")
-        .partitionBy("annee")
-        .option("path", table_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_shared(typed_sales(batch), table_dir, "annee", stream=checkpoint_dir, batch=batch_id)
+
+    writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return _run(writer.start(), wait and available_now)
 
@@ -99,6 +98,7 @@ def start_commune_market(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         upsert(batch.sparkSession, market_dir, batch.select(*finish_market([F.col("insee_commune")])), ["insee_commune"])
+        expire_versions(batch.sparkSession, market_dir)
 
     writer = agg.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -127,6 +127,7 @@ def start_raw_outlier_count(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         upsert(batch.sparkSession, table_dir, batch, ["day"])
+        expire_versions(batch.sparkSession, table_dir)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -14,7 +14,6 @@ from immostat.operators.quality import QualityGateFailed
 from immostat.plans import job_runs, jobs, request_reports
 from immostat.plans.warehouse import Warehouse
 from immostat.sources.csv import read_sales_csv
-from immostat.sources.store import append_rows
 from immostat.sources.tables import read_requests, read_sales
 from immostat.streaming import requests as RS
 from immostat.streaming import runs
@@ -45,16 +44,27 @@ def test_purge_keeps_all_requests_when_none_has_a_time(spark, scratch):
     assert request_reports.purge_old_requests(spark, scratch).count() == requests.count()
 
 
-def test_batch_and_stream_writers_of_sales_refuse_each_others_tables(spark, scratch):
-    sales = read_sales(spark, data_dir("sf0.001"))
-    shutil.copy(f"{data_dir('sf0.001')}/mutations.parquet", scratch)
-    stream = SS.read_sales_stream(spark, scratch)
-    SS.start_sales_ingest(stream, f"{scratch}/streamed", f"{scratch}/c1")
-    with pytest.raises(ValueError, match="written by a stream"):
-        append_rows(spark.read.parquet(f"{scratch}/streamed"), f"{scratch}/streamed")
-    append_rows(sales, f"{scratch}/batch")
-    with pytest.raises(ValueError, match="written by a batch job"):
-        SS.start_sales_ingest(stream, f"{scratch}/batch", f"{scratch}/c2")
+def test_batch_loads_and_streams_share_the_sales_table(spark, scratch):
+    """Lines of one year come from both sides; a reload replaces them all, and the stream goes on after it."""
+    sales, wh = read_sales(spark, data_dir("sf0.001")), Warehouse(f"{scratch}/wh")
+    late = F.col("date_mutation") >= "2022-07-01"
+
+    def stream(name, lines):
+        lines.coalesce(1).write.parquet(f"{scratch}/{name}")
+        shutil.copytree(f"{scratch}/{name}", f"{scratch}/inbox/{name}")
+        SS.start_sales_ingest(SS.read_sales_stream(spark, f"{scratch}/inbox/*"), wh.sales, f"{scratch}/c")
+
+    def stored():
+        return sorted(map(str, wh.read_sales(spark).drop("annee").collect()))
+
+    everything = sorted(map(str, sales.collect()))
+    jobs.ingest_sales(sales.where(~late), wh)
+    stream("first", sales.where(late))
+    assert stored() == everything
+    jobs.ingest_sales(sales, wh)
+    assert stored() == everything
+    stream("second", sales.limit(5))
+    assert len(stored()) == len(everything) + 5
 
 
 @pytest.mark.parametrize("stream_first", [True, False])

@@ -59,6 +59,9 @@ CASES = {
     "indicator_coverage": (IR.indicator_coverage, IR.INDICATOR_COVERAGE_SQL),
     "request_segment_coverage": (VR.request_segment_coverage, VR.REQUEST_SEGMENT_COVERAGE_SQL),
     "check_failure_streaks": (QR.check_failure_streaks, QR.CHECK_FAILURE_STREAKS_SQL),
+    "comparable_sales": (VR.comparable_sales, VR.COMPARABLE_SALES_SQL),
+    "valuation_backtest": (VR.valuation_backtest, VR.VALUATION_BACKTEST_SQL),
+    "request_flow_by_hour": (RR.request_flow_by_hour, RR.REQUEST_FLOW_BY_HOUR_SQL),
     "market_position_summary": (VR.market_position_summary, VR.MARKET_POSITION_SUMMARY_SQL),
     "raw_outlier_rate_by_department": (SR.raw_outlier_rate_by_department, SR.RAW_OUTLIER_RATE_BY_DEPARTMENT_SQL),
     "build_commune_market": (J.build_commune_market, SR.COMMUNE_MARKET_SQL),
@@ -84,6 +87,7 @@ NEED_UNIQUE_INDICATORS = {
     "price_trend",
     "reconcile_market",
     "reconcile_yearly",
+    "valuation_backtest",
     "valuation_report",
     "yearly_price_summary",
 }

@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from immostat.sources.store import KeyViolation, committed_versions, read_versioned, replace_partitions, upsert
+from immostat.sources.shared import read_shared, replace_shared_partitions
+from immostat.sources.store import KeyViolation, committed_versions, read_versioned, upsert
 
 
 def _table(df):
@@ -52,9 +53,10 @@ def test_uncommitted_version_is_ignored(spark, scratch):
 
 def test_replace_partitions_keeps_other_years(spark, scratch):
     target = f"{scratch}/t"
-    replace_partitions(spark.createDataFrame([(2023, "x"), (2024, "y")], "annee int, v string"), target, "annee")
-    replace_partitions(spark.createDataFrame([(2024, "z"), (2024, "z")], "annee int, v string"), target, "annee")
-    got = sorted((r.annee, r.v) for r in spark.read.parquet(target).collect())
+    first = spark.createDataFrame([(2023, "x"), (2024, "y")], "annee int, v string")
+    replace_shared_partitions(first, target, "annee")
+    replace_shared_partitions(spark.createDataFrame([(2024, "z"), (2024, "z")], "annee int, v string"), target, "annee")
+    got = sorted((r.annee, r.v) for r in read_shared(spark, target, first.schema).collect())
     assert got == [(2023, "x"), (2024, "z"), (2024, "z")]
 
 

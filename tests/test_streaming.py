@@ -15,7 +15,8 @@ from immostat.operators.monitoring import daily_request_volume
 from immostat.operators.requests import distinct_requests, stored_requests
 from immostat.operators.valuation import baseline_estimate
 from immostat.plans.jobs import typed_sales
-from immostat.schemas import SALES_COLUMNS
+from immostat.schemas import SALES_COLUMNS, STORED_SALES_SCHEMA
+from immostat.sources.shared import read_shared
 from immostat.sources.store import read_versioned
 from immostat.sources.tables import read_requests, read_sales, table_path
 from immostat.streaming import requests as RS
@@ -74,7 +75,7 @@ def test_sales_ingest_exactly_once(spark, scratch):
     inbox, table, ck = f"{scratch}/inbox", f"{scratch}/sales", f"{scratch}/ck"
     _run_twice(files, inbox, ck, lambda: SS.start_sales_ingest(SS.read_sales_stream(spark, inbox, max_files_per_trigger=1), table, ck))
     expected = typed_sales(read_sales(spark, data_dir(SCALE)))
-    got = spark.read.parquet(table).select(*SALES_COLUMNS, "annee")
+    got = read_shared(spark, table, STORED_SALES_SCHEMA)
     assert _multiset(got) == _multiset(expected)
 
 
@@ -101,7 +102,7 @@ def test_request_stream_once_per_id(spark, scratch):
     inbox, table, ck = f"{scratch}/inbox", f"{scratch}/requests", f"{scratch}/ck"
     _run_twice(files, inbox, ck, lambda: RS.start_process_requests(RS.read_request_stream(spark, inbox, max_files_per_trigger=1), table, ck, NOW))
     expected = stored_requests(distinct_requests(read_requests(spark, data_dir(SCALE))), NOW)
-    assert _multiset(spark.read.parquet(table).select(*expected.columns)) == _multiset(expected)
+    assert _multiset(read_shared(spark, table, expected.schema)) == _multiset(expected)
 
 
 def test_daily_volume_stream_equals_batch(spark, scratch):
@@ -120,7 +121,7 @@ def test_baseline_stream_equals_batch(spark, scratch):
     static = spark.read.parquet(f"{scratch}/market")
     _run_twice(files, inbox, ck, lambda: RS.start_baseline_estimate(RS.read_request_stream(spark, inbox, max_files_per_trigger=1), static, table, ck))
     expected = baseline_estimate(distinct_requests(read_requests(spark, data_dir(SCALE))), market)
-    assert _multiset(spark.read.parquet(table)) == _multiset(expected)
+    assert _multiset(read_shared(spark, table, expected.schema)) == _multiset(expected)
 
 
 def test_bad_value_stops_before_writing(spark, scratch):
@@ -131,7 +132,7 @@ def test_bad_value_stops_before_writing(spark, scratch):
         out.write("b1,2024-01-01,000001,Vente,not-a-price" + "," * 35 + "\n")
     with pytest.raises(Exception):
         SS.start_sales_ingest(SS.read_sales_stream(spark, inbox, "*.csv", fmt="csv"), f"{scratch}/sales", f"{scratch}/ck")
-    assert not os.path.exists(f"{scratch}/sales/annee=2024")
+    assert read_shared(spark, f"{scratch}/sales", STORED_SALES_SCHEMA) is None
 
 
 def test_late_file_with_an_old_timestamp_is_not_skipped(spark, scratch):
@@ -148,4 +149,4 @@ def test_late_file_with_an_old_timestamp_is_not_skipped(spark, scratch):
     os.utime(late, (0, 0))  # copied with its original, much older modification time
     start()
     expected = stored_requests(distinct_requests(read_requests(spark, data_dir(SCALE))), NOW)
-    assert _multiset(spark.read.parquet(table).select(*expected.columns)) == _multiset(expected)
+    assert _multiset(read_shared(spark, table, expected.schema)) == _multiset(expected)
