@@ -18,6 +18,8 @@ from immostat.sources.store import read_versioned
 from immostat.sources.tables import REQUESTS, SALES, files_of, read_requests, read_sales
 from immostat.streaming import requests as RS
 from immostat.streaming import sales as SS
+from immostat.streaming.supervisor import Deliveries
+from immostat.streaming.supervisor import run_streaming_jobs as run_all
 
 YEAR = 2024
 
@@ -77,3 +79,19 @@ def stream_baseline_estimate(spark: SparkSession, root: str) -> DataFrame:
     market = spark.read.parquet(jobs.build_commune_market(spark, read_sales(spark, root), wh, YEAR))
     RS.start_baseline_estimate(_request_stream(spark, root), market, f"{run}/estimates", f"{run}/checkpoints/estimates")
     return read_shared(spark, f"{run}/estimates", RS.ESTIMATE_SCHEMA)
+
+
+def run_streaming_jobs(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that each of the six streaming jobs has stored after all input, run together."""
+    wh = Warehouse(new_run_folder(spark, "streaming-jobs"))
+    return run_all(spark, deliveries_of(spark, root, wh), wh)
+
+
+def deliveries_of(spark: SparkSession, root: str, warehouse: Warehouse) -> Deliveries:
+    """The sales and requests of a source root as streams, valued against the 2024 market of its sales."""
+
+    def market() -> DataFrame:
+        return spark.read.parquet(jobs.build_commune_market(spark, read_sales(spark, root), warehouse, YEAR))
+
+    now = jobs.batch_time(read_requests(spark, root))
+    return Deliveries(lambda: _sales_stream(spark, root), lambda: _request_stream(spark, root), market, now, YEAR)
