@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from immostat.llm.benchmark_leaks import find_leaks
 from immostat.llm.copied_passages import copied_passages
+from immostat.llm.importance_resampling import resample_to_target
 from immostat.llm.jaccard_regions import similar_documents
 from immostat.llm.language_mixture import identify_languages
 from immostat.llm.license_scan import scan_licenses
@@ -14,6 +15,7 @@ from immostat.llm.line_chunks import remove_repeated_chunks
 from immostat.llm.page_templates import extract_main_text
 from immostat.llm.quality_rules import judge_quality
 from immostat.llm.secret_ownership import describe, find_secrets
+from immostat.llm.source_divergence import source_divergence as compare_sources
 from immostat.llm.source_mixing import mix_sources
 
 
@@ -89,3 +91,13 @@ def quality(spark: SparkSession, root: str) -> DataFrame:
 def licenses(spark: SparkSession, root: str) -> DataFrame:
     """The licences that every document states."""
     return scan_licenses(table(spark, root, "documents"))
+
+
+def target_sample(spark: SparkSession, root: str) -> DataFrame:
+    """The tenth of the documents that follows the benchmark texts, by rank, and the weight of every document."""
+    return resample_to_target(table(spark, root, "documents"), table(spark, root, "benchmark"), percent=10)
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and the typical words of each."""
+    return compare_sources(table(spark, root, "documents"), min_docs=30)
