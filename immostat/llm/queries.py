@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immostat.llm.benchmark_leaks import find_leaks
+from immostat.llm.chat_tree import format_conversations, read_conversations
 from immostat.llm.copied_passages import copied_passages
 from immostat.llm.importance_resampling import resample_to_target
 from immostat.llm.jaccard_regions import similar_documents
@@ -101,3 +102,18 @@ def target_sample(spark: SparkSession, root: str) -> DataFrame:
 def source_divergence(spark: SparkSession, root: str) -> DataFrame:
     """How far the sources of each language are apart in their words, and the typical words of each."""
     return compare_sources(table(spark, root, "documents"), min_docs=30)
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Sizes and digests of every conversation, as read back from the prefix forest of all of them."""
+    found = read_conversations(format_conversations(conversations))
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    learned = F.array_join("learned", "")
+    return found.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length(learned).cast("long").alias("loss_chars"),
+        F.sha2(learned, 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
