@@ -151,14 +151,16 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
     form one conversation. Other columns are not read, and an empty table gives an empty forest.
     """
     turns = _formatted(conversations)
-    segment = F.struct("turn", "role", "digest", "segment", "learn_from", "learn_to")
-    texts = turns.groupBy("branch").agg(F.first("conv_id").alias("conv_id"), F.sort_array(F.collect_list(segment)).alias("all"))
+    # all columns in one struct, so that each reader of the forest needs the same shuffle and Spark runs it once
+    segment = F.struct("turn", "role", "digest", "conv_id", "segment", "learn_from", "learn_to")
+    texts = turns.groupBy("branch").agg(F.sort_array(F.collect_list(segment)).alias("all"))
     own = F.transform(
         F.expr("slice(all, n_shared + 1, size(all) - n_shared)"),
         lambda t: F.struct(t["segment"].alias("segment"), t["learn_from"].alias("learn_from"), t["learn_to"].alias("learn_to")),
     )
-    columns = ["branch", "conv_id", "tree", "start", "length", "position", "attends", "has_children"]
-    return texts.join(_layout(turns), "branch").select(*columns, own.alias("segments"))
+    placement = ["tree", "start", "length", "position", "attends", "has_children"]
+    conv_id = F.col("all")[0]["conv_id"].alias("conv_id")
+    return texts.join(_layout(turns), "branch").select("branch", conv_id, *placement, own.alias("segments"))
 
 
 def read_conversations(forest: DataFrame) -> DataFrame:
