@@ -1,11 +1,10 @@
-"""Passages copied from other documents, by relative Lempel-Ziv parsing.
-
-Every document is parsed from left to right against an index of all document
-blocks. A factor is the longest stretch whose windows of ``window`` words all
-stand first in the same earlier document (the one with the smallest id). Where
-a factor ends, the windows that reach across its boundary are looked up on
-their own, so a copied stretch that changes its source stays whole. Words that
-factors cover are duplicates.
+"""Passages copied from other documents, found by an index of all their windows.
+
+Every window of ``window`` words is looked up in an index over all document
+blocks, which knows the smallest id that has it. Neighbouring windows that come
+first from the same earlier document form a factor, and the words that
+factors cover are duplicates. A copied stretch that changes its source stays
+whole, since the windows across the change are looked up like all others.
 """
 
 from __future__ import annotations
@@ -21,6 +20,8 @@ from immostat.llm.blocks import by_part, count_blocks, into_blocks
 from immostat.llm.word_arrays import Words, find_words, in_pieces, text_bytes
 
 NO_ID = np.iinfo(np.int64).max
+# An executor runs several tasks at once, and each holds about 30 bytes per byte of its block.
+BLOCK_BYTES = 5 << 20
 
 RESULT = (
     "doc_id long, text string, n_words long, n_removed long, "
@@ -47,13 +48,14 @@ class _Index:
             rows.append(words.rows[1:] + base)
             base += len(words.hashes)
         self.rows = np.concatenate(rows)
-        self.at = np.concatenate(at) if at else np.zeros(0, np.int64)
-        self.row_of = np.searchsorted(self.rows, self.at, side="right") - 1
-        keys, first, self.key_of = np.unique(
-            np.concatenate(hashes) if hashes else np.zeros(0, np.uint64), return_index=True, return_inverse=True
-        )
+        self.at = np.concatenate([np.zeros(0, np.int64), *at])
+        self.row_of = (np.searchsorted(self.rows, self.at, side="right") - 1).astype(np.int32)
+        hashes = np.concatenate([np.zeros(0, np.uint64), *hashes])
+        keys, first, key_of = np.unique(hashes, return_index=True, return_inverse=True)
+        self.key_of = key_of.astype(np.int32)
+        del hashes, at, key_of
         # in the order of the text, where neighbours share their owner, the entries compress well
-        order = np.argsort(first)
+        order = np.argsort(first).astype(np.int32)
         grouped, self.bounds = by_part(keys[order], parts)
         self.order = order[grouped]
         self.keys = keys[self.order]
@@ -73,7 +75,7 @@ def copied_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     hashes.
     """
     docs = docs.select("doc_id", "text")
-    n = count_blocks(docs)
+    n = count_blocks(docs, block_bytes=BLOCK_BYTES)
     blocks = into_blocks(docs, n)
 
     def send(table: pa.Table) -> pa.Table:
@@ -92,11 +94,13 @@ def copied_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     def answer(table: pa.Table) -> pa.Table:
         keys = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table["keys"]])
         owners = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in table["owners"]])
-        order = np.argsort(keys)
-        begins = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) != 0]))
+        order = np.argsort(keys).astype(np.int32)
+        keys = keys[order]
+        begins = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        del keys
         least = np.minimum.reduceat(owners[order], begins)
         first = np.empty_like(owners)
-        first[order] = np.repeat(least, np.diff(np.append(begins, len(keys))))
+        first[order] = np.repeat(least, np.diff(np.append(begins, len(owners))))
         bounds = np.cumsum([0] + [len(x.as_buffer()) // 8 for x in table["keys"]])
         earlier = [(first[a:b] < owners[a:b], first[a:b]) for a, b in zip(bounds, bounds[1:])]
         return pa.table(
