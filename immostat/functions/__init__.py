@@ -19,7 +19,6 @@ from immostat.functions.predicates import (
     is_residential,
     price_in_range,
     unit_price,
-    unit_price_double,
     unit_price_in_range,
     unit_price_outlier,
 )
@@ -45,7 +44,6 @@ __all__ = [
     "strict_cast",
     "surface_bucket",
     "unit_price",
-    "unit_price_double",
     "unit_price_in_range",
     "unit_price_outlier",
     "zone_key",

@@ -58,13 +58,6 @@ def unit_price(price_col: str | Column = "valeur_fonciere", area_col: str | Colu
     return F.try_divide(_col(price_col).cast("double"), _col(area_col).cast("double"))
 
 
-def unit_price_double(
-    price_col: str | Column = "valeur_fonciere", area_col: str | Column = "surface_reelle_bati"
-) -> Column:
-    """Price per m² as reported: double division, NULL on a NULL or zero area."""
-    return unit_price(price_col, area_col)
-
-
 def _exact(bound: float) -> Column:
     """A bound as a short decimal literal, so that products stay 18-digit compact decimals."""
     return F.lit(Decimal(str(bound)))

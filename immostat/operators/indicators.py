@@ -18,6 +18,7 @@ DECIMAL_FIELDS = [
     ("SurfaceMoy", "surface_moy_m2"),
 ]
 YEARLY_KEYS = ["insee_commune", "annee"]
+MEASURES = [typed for _, typed in (*INTEGER_FIELDS, *DECIMAL_FIELDS) if typed not in YEARLY_KEYS]
 
 
 def _blank(c: Column) -> Column:
@@ -53,17 +54,49 @@ def _text(c: str) -> Column:
     return F.nullif(F.trim(F.col(c)), F.lit(""))
 
 
-def normalize_indicators(staging: DataFrame) -> DataFrame:
+def normalize_indicators(staging: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Kept lines, typed: trimmed key, integer counts and year, decimal-comma numbers as doubles.
 
     A value that does not parse fails the job instead of turning into NULL.
+    Columns named in ``keep`` come first, as they are.
     """
     ints = [strict_cast(_text(src), "int", src).alias(dst) for src, dst in INTEGER_FIELDS]
     dbls = [
         strict_cast(F.replace(_text(src), F.lit(","), F.lit(".")), "double", src).alias(dst)
         for src, dst in DECIMAL_FIELDS
     ]
-    return filter_valid_keys(staging).select(F.trim(F.col("INSEE_COM")).alias("insee_commune"), *ints, *dbls)
+    return filter_valid_keys(staging).select(*keep, F.trim(F.col("INSEE_COM")).alias("insee_commune"), *ints, *dbls)
+
+
+def indicator_history(observed: DataFrame) -> DataFrame:
+    """Versions of each (municipality, year) from what successive releases said.
+
+    ``observed`` has ``released_on``, the key and the eight measures, once per
+    key and release. A version begins with the release that first has the key
+    or changes a measure, and ends when the next one begins; a return to an
+    older value is a change too. Measures compare as numbers, NULL equal to NULL.
+    """
+    in_order = Window.partitionBy(*YEARLY_KEYS).orderBy("released_on")
+    measures = F.struct(*MEASURES)
+    changed = F.row_number().over(in_order).eqNullSafe(1) | ~measures.eqNullSafe(F.lag(measures).over(in_order))
+    return (
+        observed.withColumn("_changed", changed)
+        .where("_changed")
+        .select(
+            *YEARLY_KEYS,
+            F.row_number().over(in_order).alias("version"),
+            F.col("released_on").alias("valid_from"),
+            F.lead("released_on").over(in_order).alias("valid_to"),
+            *MEASURES,
+        )
+    )
+
+
+def latest_lines(releases: DataFrame) -> DataFrame:
+    """Typed lines of all releases; of lines that repeat a key within a release, the last one loaded."""
+    typed = normalize_indicators(releases, keep=("line_id", "released_on"))
+    last = F.max_by(F.struct(*MEASURES), "line_id").alias("line")
+    return typed.groupBy("released_on", *YEARLY_KEYS).agg(last).select("released_on", *YEARLY_KEYS, "line.*")
 
 
 def yearly_price_summary(yearly: DataFrame) -> DataFrame:

@@ -26,7 +26,6 @@ from immostat.functions.predicates import (
     is_residential,
     price_in_range,
     unit_price,
-    unit_price_double,
     unit_price_in_range,
     unit_price_outlier,
 )
@@ -89,7 +88,7 @@ def eligible_sales(sales: DataFrame, year: int = 2024) -> DataFrame:
     330–15,000, bounds inclusive; a NULL price or a NULL or zero area drops
     the line. Adds ``prix_m2`` as a double.
     """
-    return sales.where(eligible_line(year)).select(*LINE_COLUMNS, unit_price_double().alias("prix_m2"))
+    return sales.where(eligible_line(year)).select(*LINE_COLUMNS, unit_price().alias("prix_m2"))
 
 
 def commune_market(sales: DataFrame, year: int = 2024) -> DataFrame:
@@ -179,7 +178,7 @@ def map_property_type(sales: DataFrame) -> DataFrame:
 def raw_price_outliers(sales: DataFrame, year: int = 2024, lo: float = 330, hi: float = 15_000) -> DataFrame:
     """Lines of ``year``, of any type, whose price per m² is defined and outside [lo, hi]."""
     return sales.where(in_year("date_mutation", year) & unit_price_outlier(lo, hi)).select(
-        *LINE_COLUMNS, unit_price_double().alias("prix_m2")
+        *LINE_COLUMNS, unit_price().alias("prix_m2")
     )
 
 
@@ -308,7 +307,7 @@ def unit_price_quantiles(
     qs = F.percentile_approx("prix_m2", list(quantiles), accuracy)
     return (
         sales.where(eligible_line(year))
-        .select(F.col("code_commune").alias("insee_commune"), unit_price_double().alias("prix_m2"))
+        .select(F.col("code_commune").alias("insee_commune"), unit_price().alias("prix_m2"))
         .groupBy("insee_commune")
         .agg(F.count(F.lit(1)).alias("lines"), qs.alias("_q"))
         .select("insee_commune", "lines", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
@@ -363,7 +362,7 @@ def segment_price_dispersion(
     segment estimate can be trusted. Summaries merge map-side, as in
     :func:`unit_price_quantiles`."""
     qs = F.percentile_approx("prix_m2", [0.25, 0.5, 0.75], accuracy)
-    lines = segment_lines(sales, year, zone).select(*SEGMENT_KEYS, unit_price_double().alias("prix_m2"))
+    lines = segment_lines(sales, year, zone).select(*SEGMENT_KEYS, unit_price().alias("prix_m2"))
     return (
         lines.groupBy(*SEGMENT_KEYS)
         .agg(F.count(F.lit(1)).alias("lines"), qs.alias("_q"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,45 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
+# Labels of the request form and the codes they stand for.
+PROPERTY_LABELS = {"APPARTEMENT": "APT", "MAISON": "HSE", "STUDIO/T1": "STD", "AUTRE": "OTH"}
+ENERGY_LABELS = ("A", "B", "C", "D", "E", "F", "G")
+
+
+def _plain_upper(text: str) -> Column:
+    """Text without outer spaces, a-z as A-Z and all other characters as they are."""
+    return F.translate(F.trim(F.col(text)), string.ascii_lowercase, string.ascii_uppercase)
+
+
+def standardize_requests(requests: DataFrame, sales: DataFrame) -> DataFrame:
+    """Requests with the documented codes, and with a municipality where they gave a postal code.
+
+    A property type that is a code or a label in any writing becomes the code;
+    others stay. An energy or emission label outside A to G becomes NULL. A
+    municipality that no sale has, but that is a postal code of sales, becomes
+    the municipality with most sale lines there (ties: the smallest code).
+    ``commune_source`` says which it was: ``submitted``, ``postal_code`` or
+    ``unknown``. Standardising the result again changes nothing.
+    """
+    kind = _plain_upper("property_type_code")
+    code = F.when(kind.isin(*PROPERTY_LABELS.values()), kind)
+    for label, value in PROPERTY_LABELS.items():
+        code = code.when(kind == label, value)
+    changed = {"property_type_code": code.otherwise(F.col("property_type_code"))}
+    for name in ("energy_label_code", "ges_label_code"):
+        changed[name] = F.when(_plain_upper(name).isin(*ENERGY_LABELS), _plain_upper(name))
+
+    lines = sales.groupBy("code_postal", "code_commune").agg(F.count(F.lit(1)).alias("n"))
+    known = lines.select(F.col("code_commune").alias("insee_commune"), F.lit(True).alias("_known")).distinct()
+    most = F.min(F.struct(-F.col("n"), "code_commune"))["code_commune"]
+    postal = lines.groupBy(F.col("code_postal").alias("insee_commune")).agg(most.alias("_by_postal_code"))
+    source = F.when(F.col("_known"), "submitted").when(F.col("_by_postal_code").isNotNull(), "postal_code").otherwise("unknown")
+    repaired = F.when(source == "postal_code", F.col("_by_postal_code")).otherwise(F.col("insee_commune"))
+    changed |= {"insee_commune": repaired, "commune_source": source}
+    joined = requests.select(*SUBMITTED_REQUEST_COLUMNS).join(known, "insee_commune", "left").join(postal, "insee_commune", "left")
+    return joined.select(*[changed.get(c, F.col(c)).alias(c) for c in (*SUBMITTED_REQUEST_COLUMNS, "commune_source")])
+
+
 def request_buckets(keep_null: bool = True) -> list[Column]:
     """The four buckets of a request. With ``keep_null`` an unknown
     construction year or energy label stays NULL; surface and rooms always

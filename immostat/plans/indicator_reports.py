@@ -12,14 +12,12 @@ from immostat.operators.market import commune_market_yearly as compute_market_ye
 from immostat.operators.monitoring import indicator_coverage as indicator_coverage_of
 from immostat.operators.price_model import forecast_prices
 from immostat.operators.valuation import reconcile
-from immostat.plans.jobs import import_indicators
 from immostat.plans.sales_reports import (
     COMMUNE_MARKET_SQL,
     PUBLISHED_METHOD_CTE_SQL,
     TREND_SQL,
 )
-from immostat.plans.warehouse import Warehouse
-from immostat.session import new_run_folder
+from immostat.sources.store import assert_valid_keys
 from immostat.sources.tables import read_indicator_staging, read_sales
 
 YEAR = 2024
@@ -44,9 +42,10 @@ yearly AS (
 
 
 def published_yearly(spark: SparkSession, root: str) -> DataFrame:
-    """The yearly indicator table that the import builds; fails where the import does."""
-    warehouse = Warehouse(new_run_folder(spark, "yearly-indicators"))
-    return spark.read.parquet(import_indicators(spark, read_indicator_staging(spark, root), warehouse))
+    """The rows of the yearly indicator table that the import builds, without storing them; fails where the import does."""
+    typed = I.normalize_indicators(read_indicator_staging(spark, root))
+    assert_valid_keys(typed, I.YEARLY_KEYS)
+    return typed
 
 
 DROPPED_INDICATOR_LINES_SQL = """
@@ -131,6 +130,23 @@ WITH {YEARLY_INDICATORS_CTE_SQL}
 SELECT * FROM yearly"""
 
 
+INDICATOR_HISTORY_SQL = f"""
+WITH {YEARLY_INDICATORS_CTE_SQL.replace("indicator_staging", "indicator_releases").replace("SELECT trim", "SELECT line_id, released_on, trim", 1)},
+last_lines AS (
+    SELECT * FROM yearly QUALIFY row_number() OVER (PARTITION BY insee_commune, annee, released_on ORDER BY line_id DESC) = 1
+),
+compared AS (
+    SELECT *, row(nb_mutations, nb_maisons, nb_apparts, prop_maison, prop_appart, prix_moyen_eur, prix_m2_moyen, surface_moy_m2) AS line,
+           lag(line) OVER releases AS previous, row_number() OVER releases AS place
+    FROM last_lines WINDOW releases AS (PARTITION BY insee_commune, annee ORDER BY released_on)
+)
+SELECT insee_commune, annee, (row_number() OVER versions)::INTEGER AS version, released_on AS valid_from,
+       lead(released_on) OVER versions AS valid_to, nb_mutations, nb_maisons, nb_apparts, prop_maison, prop_appart,
+       prix_moyen_eur, prix_m2_moyen, surface_moy_m2
+FROM compared WHERE place = 1 OR line IS DISTINCT FROM previous
+WINDOW versions AS (PARTITION BY insee_commune, annee ORDER BY released_on)"""
+
+
 INDICATOR_COVERAGE_SQL = f"""
 WITH {YEARLY_INDICATORS_CTE_SQL},
 {PUBLISHED_METHOD_CTE_SQL},

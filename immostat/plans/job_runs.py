@@ -21,7 +21,7 @@ from immostat.plans.warehouse import Warehouse
 from immostat.session import new_run_folder
 from immostat.sources.retention import expire_versions
 from immostat.sources.store import upsert, version_path
-from immostat.sources.tables import SALES, files_of, read_indicator_staging, read_requests, read_sales
+from immostat.sources.tables import SALES, files_of, read_indicator_releases, read_indicator_staging, read_requests, read_sales
 from immostat.streaming.sales import read_sales_stream, start_sales_ingest
 
 YEAR = 2024
@@ -76,6 +76,12 @@ def import_indicators(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(jobs.import_indicators(spark, read_indicator_staging(spark, root), wh))
 
 
+def import_indicator_releases(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of the published figures after importing all releases into an empty warehouse."""
+    wh = _fresh_warehouse(spark, "indicator-releases")
+    return spark.read.parquet(jobs.import_indicator_releases(spark, read_indicator_releases(spark, root), wh))
+
+
 def process_requests(spark: SparkSession, root: str) -> DataFrame:
     """The stored request table after processing all requests as one batch.
 

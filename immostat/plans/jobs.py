@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from immostat.functions.casts import strict_cast
 from immostat.functions.time import utc_instant, wall_clock
 from immostat.operators.filters import filter_year
-from immostat.operators.indicators import YEARLY_KEYS, normalize_indicators
+from immostat.operators.indicators import MEASURES, YEARLY_KEYS, indicator_history, latest_lines, normalize_indicators
 from immostat.operators.market import commune_market, finish_segments, segment_partials
 from immostat.operators.monitoring import refresh_report
 from immostat.operators.price_model import PriceModel, home_features, learn_prices, load_model
@@ -189,6 +189,27 @@ def import_indicators(spark: SparkSession, staging: DataFrame, warehouse: Wareho
     return upsert(spark, warehouse.market_yearly, normalize_indicators(staging), YEARLY_KEYS)
 
 
+def import_indicator_releases(spark: SparkSession, releases: DataFrame, warehouse: Warehouse) -> str:
+    """Import deliveries of the published indicators: keep the history of every figure and the newest ones.
+
+    The history of all versions is stored first, then the yearly table is
+    brought to the current ones, so a run stopped in between is completed by
+    the next. Releases can come one by one or together, in order of their
+    dates, and again. Nothing is written when a kept value doesn't parse.
+    Returns the path of the new history.
+    """
+    observed = latest_lines(releases)
+    known = read_versioned(spark, warehouse.indicator_history)
+    if known is not None:
+        # what was known when a version began; a release that comes again says the same
+        earlier = known.select(F.col("valid_from").alias("released_on"), *YEARLY_KEYS, *MEASURES)
+        observed = observed.unionByName(earlier.join(observed, ["released_on", *YEARLY_KEYS], "left_anti"))
+    history = replace_table(indicator_history(observed), warehouse.indicator_history)
+    current = spark.read.parquet(history).where(F.col("valid_to").isNull()).select(*YEARLY_KEYS, *MEASURES)
+    upsert(spark, warehouse.market_yearly, current, YEARLY_KEYS)
+    return history
+
+
 def process_requests(
     spark: SparkSession,
     batch: DataFrame,

@@ -91,6 +91,37 @@ def anonymize_requests(spark: SparkSession, root: str) -> DataFrame:
     return R.anonymize_requests(distinct_requests(spark, root))
 
 
+STANDARDIZE_REQUESTS_SQL = f"""
+WITH {DISTINCT_REQUESTS_CTE_SQL},
+communes AS (SELECT DISTINCT code_commune FROM mutations),
+postal AS (
+    SELECT code_postal, code_commune FROM mutations WHERE code_postal IS NOT NULL GROUP BY 1, 2
+    QUALIFY row_number() OVER (PARTITION BY code_postal ORDER BY count(*) DESC, code_commune) = 1
+)
+SELECT r.* REPLACE (
+           CASE WHEN upper(trim(property_type_code)) IN ('APT', 'HSE', 'STD', 'OTH') THEN upper(trim(property_type_code))
+                WHEN upper(trim(property_type_code)) = 'APPARTEMENT' THEN 'APT'
+                WHEN upper(trim(property_type_code)) = 'MAISON' THEN 'HSE'
+                WHEN upper(trim(property_type_code)) = 'STUDIO/T1' THEN 'STD'
+                WHEN upper(trim(property_type_code)) = 'AUTRE' THEN 'OTH' ELSE property_type_code END AS property_type_code,
+           CASE WHEN upper(trim(energy_label_code)) BETWEEN 'A' AND 'G' AND length(trim(energy_label_code)) = 1
+                THEN upper(trim(energy_label_code)) END AS energy_label_code,
+           CASE WHEN upper(trim(ges_label_code)) BETWEEN 'A' AND 'G' AND length(trim(ges_label_code)) = 1
+                THEN upper(trim(ges_label_code)) END AS ges_label_code,
+           CASE WHEN c.code_commune IS NULL AND p.code_postal IS NOT NULL THEN p.code_commune ELSE insee_commune END AS insee_commune
+       ),
+       CASE WHEN c.code_commune IS NOT NULL THEN 'submitted' WHEN p.code_postal IS NOT NULL THEN 'postal_code'
+            ELSE 'unknown' END AS commune_source
+FROM distinct_requests r
+LEFT JOIN communes c ON c.code_commune = r.insee_commune
+LEFT JOIN postal p ON p.code_postal = r.insee_commune"""
+
+
+def standardize_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct requests with the documented codes and repaired municipalities."""
+    return R.standardize_requests(distinct_requests(spark, root), read_sales(spark, root))
+
+
 DAILY_REQUEST_VOLUME_SQL = f"""
 WITH {DISTINCT_REQUESTS_CTE_SQL}
 SELECT CAST(created_at AS DATE) AS day, count(*) AS n_requests FROM distinct_requests GROUP BY 1"""

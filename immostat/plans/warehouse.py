@@ -37,6 +37,10 @@ class Warehouse:
     def market_yearly(self) -> str:
         return self._path("market_yearly")
 
+    @property
+    def indicator_history(self) -> str:
+        return self._path("indicator_history")
+
     @property
     def requests(self) -> str:
         return self._path("requests")

@@ -80,6 +80,8 @@ STAGING_COLUMNS = [
     "SurfaceMoy",
 ]
 STAGING_SCHEMA = _struct([(name, _STR) for name in STAGING_COLUMNS])
+# Successive deliveries of that file, each line with its number in load order.
+RELEASES_SCHEMA = _struct([("line_id", _LONG), ("released_on", T.DateType()), *[(name, _STR) for name in STAGING_COLUMNS]])
 
 # Valuation requests as submitted.
 SUBMITTED_REQUEST_FIELDS: list[tuple[str, T.DataType]] = [

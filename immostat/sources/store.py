@@ -108,14 +108,18 @@ def write_versioned(df: DataFrame, table_dir: str) -> str:
 
 
 def key_problems(updates: DataFrame, keys: list[str]) -> tuple[int, int]:
-    """(number of repeated keys, number of rows with a NULL key part), in one aggregate."""
+    """(number of repeated keys, number of rows with a NULL key part), in one aggregate.
+
+    Every value of the rows is computed on the way, so one that can't be fails here.
+    """
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
     row = (
         updates.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"), F.max(F.xxhash64(*updates.columns)).alias("values"))
         .agg(
             F.count_if(F.col("n") > 1).alias("repeated"),
             F.coalesce(F.sum(F.when(any_null, F.col("n"))), F.lit(0)).alias("null_rows"),
+            F.max("values"),
         )
         .first()
     )
@@ -123,6 +127,7 @@ def key_problems(updates: DataFrame, keys: list[str]) -> tuple[int, int]:
 
 
 def assert_valid_keys(updates: DataFrame, keys: list[str]) -> None:
+    """Raise :class:`KeyViolation` on a repeated key or a NULL part of one."""
     repeated, null_rows = key_problems(updates, keys)
     if repeated or null_rows:
         raise KeyViolation(

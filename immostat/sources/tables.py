@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from immostat.schemas import (
     CHECK_LOG_SCHEMA,
+    RELEASES_SCHEMA,
     SALES_SCHEMA,
     STAGING_SCHEMA,
     SUBMITTED_REQUEST_SCHEMA,
@@ -21,9 +22,10 @@ from immostat.sources.store import filesystem
 
 SALES = "mutations"
 INDICATOR_STAGING = "indicator_staging"
+INDICATOR_RELEASES = "indicator_releases"
 REQUESTS = "estimation_requests"
 CHECK_LOG = "check_log"
-SOURCE_TABLES = (SALES, INDICATOR_STAGING, REQUESTS, CHECK_LOG)
+SOURCE_TABLES = (SALES, INDICATOR_STAGING, INDICATOR_RELEASES, REQUESTS, CHECK_LOG)
 
 
 def table_path(root: str, name: str) -> str:
@@ -77,6 +79,11 @@ def read_indicator_staging(spark: SparkSession, root: str) -> DataFrame:
     return read_checked(spark, table_path(root, INDICATOR_STAGING), STAGING_SCHEMA)
 
 
+def read_indicator_releases(spark: SparkSession, root: str) -> DataFrame:
+    """All deliveries of the published indicators, text columns as loaded."""
+    return read_checked(spark, table_path(root, INDICATOR_RELEASES), RELEASES_SCHEMA)
+
+
 def read_requests(spark: SparkSession, root: str) -> DataFrame:
     """Valuation requests as submitted, retried copies included."""
     return read_checked(spark, table_path(root, REQUESTS), SUBMITTED_REQUEST_SCHEMA)
@@ -91,6 +98,7 @@ def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     readers = {
         SALES: read_sales,
         INDICATOR_STAGING: read_indicator_staging,
+        INDICATOR_RELEASES: read_indicator_releases,
         REQUESTS: read_requests,
         CHECK_LOG: read_check_log,
     }

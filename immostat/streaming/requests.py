@@ -1,11 +1,8 @@
 """Streaming jobs over valuation requests arriving as files.
 
 Retried submissions are exact copies of an earlier request and may arrive in
-a later micro-batch. Jobs that store one row per request look ids up in their
-own table, within the range of the arriving ids, and need no streaming state.
-The daily volume stores no ids, so its state keeps every id seen (no watermark:
-a copy may come at any time, and dropping late rows would lose requests); the
-RocksDB state store of the session settings keeps it on disk.
+a later micro-batch. The jobs look ids up in a table that holds each one once,
+within the range of the arriving ids, and need no streaming state.
 """
 
 from __future__ import annotations
@@ -22,6 +19,7 @@ from immostat.operators.valuation import baseline_estimate
 from immostat.plans.jobs import append_new_ids
 from immostat.schemas import SUBMITTED_REQUEST_SCHEMA
 from immostat.sources.retention import expire_versions
+from immostat.sources.shared import read_shared
 from immostat.sources.store import upsert
 
 # The table of streamed baseline estimates.
@@ -84,20 +82,23 @@ def start_daily_request_volume(
 ) -> StreamingQuery:
     """Running count of distinct requests per calendar day of ``created_at``.
 
-    Each micro-batch upserts the days it changed; a late request counts on
-    its own day, and a NULL time forms the day NULL.
+    Each micro-batch stores the ids that are new, with their days, and counts
+    the days between its oldest and newest again from these ids. A late
+    request counts on its own day, and a NULL time forms the day NULL.
     """
-    counts = (
-        requests.dropDuplicates(["request_id"])
-        .groupBy(F.to_date("created_at").alias("day"))
-        .agg(F.count(F.lit(1)).alias("n_requests"))
-    )
+    ids_dir = f"{table_dir.rstrip('/')}_ids"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, table_dir, batch, ["day"], null_safe=True)
-        expire_versions(batch.sparkSession, table_dir)
+        spark = batch.sparkSession
+        ids = distinct_requests(batch).select(F.col("request_id").alias("id"), F.to_date("created_at").alias("day"))
+        append_new_ids(ids, batch, ids_dir)
+        first, last = batch.agg(F.min(F.to_date("created_at")), F.max(F.to_date("created_at"))).first()
+        touched = F.col("day").isNull() | F.col("day").between(F.lit(first), F.lit(last))
+        counts = read_shared(spark, ids_dir, ids.schema).where(touched).groupBy("day").agg(F.count(F.lit(1)).alias("n_requests"))
+        upsert(spark, table_dir, counts, ["day"], null_safe=True)
+        expire_versions(spark, table_dir)
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+    writer = requests.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     return _finish(writer, available_now, wait)
 
 

@@ -157,7 +157,7 @@ def test_segment_price_dispersion_ranks(spark):
     sales = read_sales(spark, data_dir("sf0.01"))
     got = {(r.zone_key, r.property_type_code, r.surface_bucket, r.rooms_bucket): r for r in M.segment_price_dispersion(sales).collect()}
     ratios = {}
-    for r in M.segment_lines(sales).select(*M.SEGMENT_KEYS, M.unit_price_double().alias("prix_m2")).collect():
+    for r in M.segment_lines(sales).select(*M.SEGMENT_KEYS, M.unit_price().alias("prix_m2")).collect():
         ratios.setdefault(tuple(r[:4]), []).append(r.prix_m2)
     assert set(got) == set(ratios)
     for key, values in ratios.items():

@@ -59,6 +59,8 @@ CASES = {
     "indicator_coverage": (IR.indicator_coverage, IR.INDICATOR_COVERAGE_SQL),
     "request_segment_coverage": (VR.request_segment_coverage, VR.REQUEST_SEGMENT_COVERAGE_SQL),
     "check_failure_streaks": (QR.check_failure_streaks, QR.CHECK_FAILURE_STREAKS_SQL),
+    "standardize_requests": (RR.standardize_requests, RR.STANDARDIZE_REQUESTS_SQL),
+    "import_indicator_releases": (J.import_indicator_releases, IR.INDICATOR_HISTORY_SQL),
     "comparable_sales": (VR.comparable_sales, VR.COMPARABLE_SALES_SQL),
     "valuation_backtest": (VR.valuation_backtest, VR.VALUATION_BACKTEST_SQL),
     "request_flow_by_hour": (RR.request_flow_by_hour, RR.REQUEST_FLOW_BY_HOUR_SQL),
