@@ -119,7 +119,7 @@ def commune_market_by_year(sales: DataFrame) -> DataFrame:
 SINGLE_SALE_COLUMNS = [*LINE_COLUMNS, "nombre_pieces_principales"]
 
 
-def single_sale_mutations(sales: DataFrame, keep: Column | None = None) -> DataFrame:
+def single_sale_mutations(sales: DataFrame, keep: Column | None = None, also: tuple[str, ...] = ()) -> DataFrame:
     """Sales with exactly one residential line, returning that line.
 
     Lines are counted as stored, before any price or area filter, so a sale
@@ -128,9 +128,10 @@ def single_sale_mutations(sales: DataFrame, keep: Column | None = None) -> DataF
     large number of lines never lands whole in one task.
 
     With ``keep``, only single lines that also satisfy it are returned; the
-    others still count, but carry no columns through the shuffle.
+    others still count, but carry no columns through the shuffle. ``also``
+    names further columns to return.
     """
-    line = F.struct(*[F.col(c) for c in SINGLE_SALE_COLUMNS if c != "id_mutation"])
+    line = F.struct(*[F.col(c) for c in (*SINGLE_SALE_COLUMNS, *also) if c != "id_mutation"])
     payload = line if keep is None else F.when(keep, line)
     return (
         sales.where(is_residential())
@@ -141,9 +142,9 @@ def single_sale_mutations(sales: DataFrame, keep: Column | None = None) -> DataF
     )
 
 
-def published_method_lines(sales: DataFrame) -> DataFrame:
+def published_method_lines(sales: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Single-sale lines kept by the published method: plausible price, area by type and price per m²."""
-    return single_sale_mutations(sales, keep=price_in_range() & area_fits_type() & unit_price_in_range())
+    return single_sale_mutations(sales, price_in_range() & area_fits_type() & unit_price_in_range(), also)
 
 
 def commune_market_yearly(sales: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from immostat.operators import valuation as V
 from immostat.operators.backtest import valuation_backtest as backtest
 from immostat.operators.comparables import comparable_sales as find_comparables
 from immostat.operators.market import commune_market, finish_segments, rollup_to_communes, segment_partials, segment_stats
+from immostat.operators.nearby import nearby_sales_estimate as estimate_from_nearby_sales
 from immostat.plans.indicator_reports import YEARLY_INDICATORS_CTE_SQL, published_yearly
 from immostat.plans.request_reports import (
     DISTINCT_REQUESTS_CTE_SQL,
@@ -295,3 +296,8 @@ FROM valued GROUP BY 1, 2"""
 def valuation_backtest(spark: SparkSession, root: str) -> DataFrame:
     """The 2024 single sales valued from 2023, against the prices paid."""
     return backtest(read_sales(spark, root), published_yearly(spark, root), YEAR, MIN_SALES)
+
+
+def nearby_sales_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """Each request valued from the 2024 sales within two kilometres."""
+    return estimate_from_nearby_sales(distinct_requests(spark, root), read_sales(spark, root), YEAR, radius_km=2.0)
