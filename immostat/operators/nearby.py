@@ -2,9 +2,9 @@
 
 Sales and requests meet in square tiles as wide as the search radius or wider;
 a sale goes to every tile that its radius reaches, so each request finds all its
-neighbours in its own tile. Tiles with many requests are cut into shares. A
-share compares its requests with the tile's sales as arrays and returns one row
-per request, so pairs of them are never rows of a table.
+neighbours in its own tile. Tiles with many requests are cut into shares. The
+requests of a share are compared with the tile's sales as arrays, which gives
+one row per request, so pairs of them are never rows of a table.
 """
 
 from __future__ import annotations
@@ -81,14 +81,19 @@ def _compare(radius_km: float):
     limit = (2 * math.sin(radius_km / EARTH_KM / 2)) ** 2
 
     def compare(requests: pa.Table, sales: pa.Table) -> pa.Table:
-        sales = sales.sort_by("prix_m2")
+        requests, sales = requests.sort_by("place"), sales.sort_by([("place", "ascending"), ("prix_m2", "ascending")])
         prices, there, here = sales["prix_m2"].to_numpy(), points(sales), points(requests)
         n, median = np.zeros(len(requests), np.int64), np.full(len(requests), np.nan)
-        step = max(1, PAIRS_AT_ONCE // max(len(sales), 1))
-        for low in range(0, len(requests) if len(sales) else 0, step):
-            part = slice(low, low + step)
-            apart = sum((a[part, None] - b[None, :]) ** 2 for a, b in zip(here, there, strict=True))
-            n[part], median[part] = _middle_prices(apart <= limit, prices)
+        places, begins = np.unique(requests["place"].to_numpy(), return_index=True)
+        first, last = (np.searchsorted(sales["place"].to_numpy(), places, side) for side in ("left", "right"))
+        for begin, end, low, high in zip(begins, [*begins[1:], len(requests)], first, last, strict=True):
+            if low == high:
+                continue
+            step = max(1, PAIRS_AT_ONCE // (high - low))
+            for k in range(begin, end, step):
+                part = slice(k, min(k + step, end))
+                apart = sum((a[part, None] - b[None, low:high]) ** 2 for a, b in zip(here, there, strict=True))
+                n[part], median[part] = _middle_prices(apart <= limit, prices[low:high])
         estimate = requests["surface"].to_numpy() * median
         known = [pa.array(v, mask=n == 0) for v in (median, estimate)]
         return pa.table([requests["id"], pa.array(n), *known], names=["id", "nearby_sales", "median_prix_m2", "estimated_price"])
@@ -132,9 +137,12 @@ def nearby_sales_estimate(requests: DataFrame, sales: DataFrame, year: int = 202
     ).select("code", "lat", "lon", "prix_m2", "t.*")
     sold = sold.join(shares, TILE).withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
 
-    key = [*TILE, "share"]
-    near = asked.select(*key, "id", "surface", "lat", "lon").groupBy(*key)
-    found = near.cogroup(sold.select(*key, "lat", "lon", "prix_m2").groupBy(*key)).applyInArrow(_compare(radius_km), FOUND)
+    # a task takes many shares at once, since most tiles hold a few requests only
+    place = F.xxhash64(*TILE, "share").alias("place")
+    tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    task = F.pmod("place", F.lit(tasks)).alias("task")
+    near = asked.select("id", "surface", "lat", "lon", place).groupBy(task)
+    found = near.cogroup(sold.select("lat", "lon", "prix_m2", place).groupBy(task)).applyInArrow(_compare(radius_km), FOUND)
     nothing = F.lit(None).cast("double")
     unplaced = placed.where("not placed").select(
         "id", F.lit(0).cast("long").alias("nearby_sales"), nothing.alias("median_prix_m2"), nothing.alias("estimated_price")

@@ -152,25 +152,28 @@ def forecast_prices(yearly: DataFrame, targets: tuple[int, ...] = (2024, 2025),
         "insee_commune", F.col("annee").alias("year"), "prix_m2_moyen", F.log("prix_m2_moyen").alias("log_price")
     )
     past = priced.withColumn("annee", F.explode(F.array(*[F.lit(t) for t in targets]))).where(F.col("year") < F.col("annee"))
-    key = ["annee", "insee_commune"]
-    means = past.groupBy(*key).agg(F.avg("log_price").alias("mean"))
-    effects = past.join(means, key).groupBy("annee", "year").agg(F.avg(F.col("log_price") - F.col("mean")).alias("effect"))
-    # one row per target: its years, a handful, in order
-    course = effects.groupBy("annee").agg(F.sort_array(F.collect_list(F.struct("year", "effect")), asc=False).alias("course"))
-    newest, previous = F.col("course")[0], F.try_element_at("course", F.lit(2))
-    change = F.coalesce((newest["effect"] - previous["effect"]) / (newest["year"] - previous["year"]), F.lit(0.0))
-    ahead = course.select(
-        "annee", (newest["effect"] + damping * change * (F.col("annee") - newest["year"])).alias("ahead")
-    )
-    levels = (
-        past.join(effects, ["annee", "year"])
-        .groupBy(*key)
-        .agg(
-            F.max("year").alias("last_annee"),
-            F.max_by("prix_m2_moyen", "year").alias("last_prix_m2"),
-            F.avg(F.col("log_price") - F.col("effect")).alias("level"),
-        )
+
+    def mean(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda total, x: total + x) / F.size(values)
+
+    # a municipality's priced years, a handful, in one row
+    courses = past.groupBy("annee", "insee_commune").agg(
+        F.sort_array(F.collect_list(F.struct("year", "log_price", "prix_m2_moyen"))).alias("course")
     )
-    return levels.join(ahead, "annee").select(
-        "insee_commune", "annee", "last_annee", "last_prix_m2", F.exp(F.col("level") + F.col("ahead")).alias("forecast_prix_m2")
+    apart = courses.select("annee", mean(F.col("course.log_price")).alias("mean"), F.inline("course"))
+    effects = apart.groupBy("annee", "year").agg(F.avg(F.col("log_price") - F.col("mean")).alias("effect"))
+    by_target = effects.groupBy("annee").agg(F.sort_array(F.collect_list(F.struct("year", "effect")), asc=False).alias("effects"))
+
+    newest, previous = F.col("effects")[0], F.try_element_at("effects", F.lit(2))
+    change = F.coalesce((newest["effect"] - previous["effect"]) / (newest["year"] - previous["year"]), F.lit(0.0))
+    ahead = newest["effect"] + damping * change * (F.col("annee") - newest["year"])
+    effect_of = F.map_from_entries("effects")
+    level = mean(F.transform("course", lambda y: y["log_price"] - F.element_at(effect_of, y["year"])))
+    last = F.element_at("course", -1)
+    return courses.join(by_target, "annee").select(
+        "insee_commune",
+        "annee",
+        last["year"].alias("last_annee"),
+        last["prix_m2_moyen"].alias("last_prix_m2"),
+        F.exp(level + ahead).alias("forecast_prix_m2"),
     )
