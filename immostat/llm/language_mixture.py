@@ -9,7 +9,6 @@ size wins, so a stray loanword adds no language.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +19,6 @@ from pyspark.sql import functions as F
 from immostat.llm.word_arrays import in_pieces
 
 TABLE_BITS = 16
-LETTER = re.compile(r"[^\W\d_]")
 # bytes of lower-case words; all others separate words
 IS_LETTER = np.zeros(256, bool)
 IS_LETTER[97:123] = True
@@ -143,7 +141,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, sample: int = 20_00
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches, "text", 2 << 20):
-            texts = [text if text and LETTER.search(text) else "" for text in batch.column("text").to_pylist()]
+            texts = [text if text and any(map(str.isalpha, text)) else "" for text in batch.column("text").to_pylist()]
             shares = infer_mixtures(texts, table)
             found = shares.sum(axis=1) > 0 if names else np.zeros(len(texts), bool)
             top = shares.argmax(axis=1) if names else np.zeros(len(texts), int)
