@@ -19,7 +19,7 @@ ASSIGNED = (
 ACCESS_KEY = r"AKIA[A-Z0-9]+"
 HEX_KEY = r"[0-9a-f]{24,}"
 # any other long string of mixed characters
-OPAQUE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,99}[0-9])[A-Za-z0-9+/_-]{24,}={0,2}"
+OPAQUE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}={0,2}"
 KINDS = ["assign", "access", "hex", "opaque"]
 
 
@@ -66,7 +66,8 @@ def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     text = F.coalesce("text", F.lit(""))
     assigned = F.filter(find_spans(text, "assign", ASSIGNED, 2), lambda s: F.length(s["value"]) >= 6)
     access = F.filter(find_spans(text, "access", ACCESS_KEY), lambda s: F.length(s["value"]) >= 20)
-    mixed = F.filter(find_spans(text, "opaque", OPAQUE), lambda s: s["value"].rlike("[a-z]") & s["value"].rlike("[A-Z]"))
+    is_mixed = lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[a-z]") & s["value"].rlike("[A-Z]")
+    mixed = F.filter(find_spans(text, "opaque", OPAQUE), is_mixed)
     found = stored(
         docs.select(
             "doc_id",
