@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,10 +43,10 @@ from immostat.schemas import SALES_FIELDS, STORED_REQUEST_SCHEMA, SUBMITTED_REQU
 from immostat.sources.shared import (
     append_shared,
     current_state,
-    publish,
     read_parts,
     read_shared,
     replace_shared_partitions,
+    swap_parts,
     write_part,
 )
 from immostat.sources.store import append_rows, read_versioned, replace_table, upsert
@@ -375,12 +374,8 @@ def retain_recent_requests(spark: SparkSession, warehouse: Warehouse, as_of: dt.
     if not aged:
         return 0
     kept = read_parts(spark, warehouse.requests, aged, STORED_REQUEST_SCHEMA).where(~old).drop("part")
-    reduced = write_part(kept, warehouse.requests)
-    publish(
-        spark,
-        warehouse.requests,
-        lambda now: replace(now, parts=tuple(p for p in now.parts if p not in aged) + reduced),
-    )
+    if not swap_parts(spark, warehouse.requests, aged, write_part(kept, warehouse.requests)):
+        return retain_recent_requests(spark, warehouse, as_of, days)  # another job has rewritten them; look again
     return len(aged)
 
 

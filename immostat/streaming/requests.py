@@ -17,8 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from immostat.operators.requests import distinct_requests, stored_requests
 from immostat.operators.valuation import baseline_estimate
 from immostat.plans.jobs import append_new_ids
-from immostat.schemas import SUBMITTED_REQUEST_SCHEMA
-from immostat.sources.retention import expire_versions
+from immostat.schemas import STORED_REQUEST_SCHEMA, SUBMITTED_REQUEST_SCHEMA
+from immostat.sources.retention import expire_versions, tidy_shared
 from immostat.sources.shared import read_shared
 from immostat.sources.store import upsert
 
@@ -72,6 +72,7 @@ def start_process_requests(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         append_new_ids(stored_requests(distinct_requests(batch), now), batch, table_dir)
+        tidy_shared(batch.sparkSession, table_dir, STORED_REQUEST_SCHEMA, None, batch_id)
 
     writer = requests.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     return _finish(writer, available_now, wait)
@@ -92,6 +93,7 @@ def start_daily_request_volume(
         spark = batch.sparkSession
         ids = distinct_requests(batch).select(F.col("request_id").alias("id"), F.to_date("created_at").alias("day"))
         append_new_ids(ids, batch, ids_dir)
+        tidy_shared(spark, ids_dir, ids.schema, None, batch_id)
         first, last = batch.agg(F.min(F.to_date("created_at")), F.max(F.to_date("created_at"))).first()
         touched = F.col("day").isNull() | F.col("day").between(F.lit(first), F.lit(last))
         counts = read_shared(spark, ids_dir, ids.schema).where(touched).groupBy("day").agg(F.count(F.lit(1)).alias("n_requests"))
@@ -118,6 +120,7 @@ def start_baseline_estimate(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         append_new_ids(baseline_estimate(distinct_requests(batch), market), batch, table_dir)
+        tidy_shared(batch.sparkSession, table_dir, ESTIMATE_SCHEMA, None, batch_id)
 
     writer = requests.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     return _finish(writer, available_now, wait)

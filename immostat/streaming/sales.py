@@ -15,8 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from immostat.functions.predicates import eligible_line, in_year, unit_price_outlier
 from immostat.operators.market import finish_market, market_aggregates
 from immostat.plans.jobs import typed_sales
-from immostat.schemas import SALES_SCHEMA
-from immostat.sources.retention import expire_versions
+from immostat.schemas import SALES_SCHEMA, STORED_SALES_SCHEMA
+from immostat.sources.retention import expire_versions, tidy_shared
 from immostat.sources.shared import append_shared
 from immostat.sources.store import upsert
 
@@ -70,6 +70,7 @@ def start_sales_ingest(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         append_shared(typed_sales(batch), table_dir, "annee", stream=checkpoint_dir, batch=batch_id)
+        tidy_shared(batch.sparkSession, table_dir, STORED_SALES_SCHEMA, "annee", batch_id)
 
     writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -52,7 +52,7 @@ def test_old_requests_leave_the_table_for_every_later_reader_and_writer(spark, s
     assert _ids(spark, stored) == [2, 3, 4, 5, 6, 10]
 
 
-@pytest.mark.parametrize("stopped_step", ["write_part", "publish"])
+@pytest.mark.parametrize("stopped_step", ["write_part", "swap_parts"])
 def test_a_stopped_purge_leaves_the_full_table(spark, stored, monkeypatch, stopped_step):
     def stop(*args):
         raise KeyboardInterrupt
@@ -146,3 +146,49 @@ def _market(spark, year):
     from immostat.sources.tables import read_sales
 
     return commune_market(read_sales(spark, data_dir("sf0.001")), year).collect()
+
+
+def test_compacting_keeps_rows_and_later_writes(spark, scratch, monkeypatch):
+    table = f"{scratch}/t"
+    rows = spark.range(4).select(F.col("id"), (F.col("id") % 2).cast("int").alias("annee"))
+    for _ in range(3):
+        shared.append_shared(rows, table, "annee")
+    assert shared.compact_shared(spark, table, rows.schema, "annee", most=6) == 0
+    assert shared.compact_shared(spark, table, rows.schema, "annee", most=2) == 6
+    assert len(shared.current_state(spark, table).parts) == 2 and shared.read_shared(spark, table, rows.schema).count() == 12
+
+    write_part = shared.write_part
+
+    def write_while_a_load_replaces_a_year(*args):
+        part = write_part(*args)
+        monkeypatch.setattr(shared, "write_part", write_part)
+        shared.replace_shared_partitions(rows.where("annee = 1"), table, "annee")
+        return part
+
+    monkeypatch.setattr(shared, "write_part", write_while_a_load_replaces_a_year)
+    assert shared.compact_shared(spark, table, rows.schema, "annee", most=1) == 0
+    assert shared.read_shared(spark, table, rows.schema).count() == 6 + 2
+
+
+def test_two_purges_at_once_repeat_no_request(spark, stored, monkeypatch):
+    write_part = shared.write_part
+
+    def write_while_another_purge_ends(*args):
+        part = write_part(*args)
+        monkeypatch.setattr(jobs, "write_part", write_part)
+        jobs.retain_recent_requests(spark, stored, AS_OF)
+        return part
+
+    monkeypatch.setattr(jobs, "write_part", write_while_another_purge_ends)
+    jobs.retain_recent_requests(spark, stored, AS_OF)
+    assert _ids(spark, stored) == [2, 3, 4, 10]
+
+
+def test_streams_tidy_their_tables(spark, scratch):
+    table = f"{scratch}/t"
+    rows = spark.range(2)
+    for batch in range(8):
+        shared.append_shared(rows, table, stream="s", batch=batch)
+        retention.tidy_shared(spark, table, rows.schema, None, batch, every=4)
+    assert shared.read_shared(spark, table, rows.schema).count() == 16
+    assert len(shared.commit_numbers(spark, table)) == 4
