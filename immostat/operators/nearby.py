@@ -10,9 +10,11 @@ one row per request, so pairs of them are never rows of a table.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,9 @@ from immostat.functions.predicates import in_year, unit_price
 from immostat.functions.property_type import residential_property_code
 from immostat.operators.market import published_method_lines
 
+# the comparison travels to the executors whole, so they need no copy of this package
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 EARTH_KM = 6371.0
 REQUESTS_PER_SHARE = 5_000
 PAIRS_AT_ONCE = 2_000_000
