@@ -46,3 +46,21 @@ def test_value_requests_and_freshness(spark, scratch):
     assert any(v == "segment" for v in got.values())
     freshness = {r.table_name: r for r in read_versioned(spark, f"{wh}/refresh_status").collect()}
     assert set(freshness) == {"sales", "check_log", "requests"} and freshness["requests"].row_count == stored.count()
+
+
+def test_production_day_streams_and_retention(spark, scratch):
+    root, wh = data_dir("sf0.001"), f"{scratch}/wh"
+    for table, name in (("mutations", "sales"), ("indicator_staging", "indicators")):
+        pc.write_csv(pq.read_table(table_path(root, table)), f"{scratch}/{name}.csv")
+    inputs = ["--sales", f"{scratch}/sales.csv", "--indicators", f"{scratch}/indicators.csv"]
+    requests = table_path(root, "estimation_requests")
+    assert main(["daily-production", *inputs, "--requests", requests, "--warehouse", wh]) == 0
+    from immostat.plans.warehouse import Warehouse
+    from immostat.sources.store import read_versioned
+
+    stored = Warehouse(wh).read_requests(spark).count()
+    assert read_versioned(spark, f"{wh}/valuations_2024").count() == stored > 0
+    assert main(["run-streams", "--root", root, "--warehouse", wh, "--jobs", "stream_process_requests"]) == 0
+    # all requests are older than a day by now; those without a time were stored with the clock's
+    assert main(["retain-requests", "--warehouse", wh, "--days", "1"]) == 0
+    assert Warehouse(wh).read_requests(spark).count() < stored
