@@ -2,8 +2,8 @@
 
 A hash that rolls over the hashes of neighbouring lines decides where a text
 may be cut. From every line a chunk runs forward, and another one backward, to
-the first cut that leaves enough words in it. The two directions use opposite
-values of the hash, so each place is a cut for one of them. Where a chunk ends thus depends on
+the first cut that leaves enough words in it. The two directions leave
+out different values of the hash, so each place is a cut for one of them. Where a chunk ends thus depends on
 its own lines alone: a passage is cut alike wherever it stands, and lines added
 around it shift nothing. Chunks whose digest occurs again are compared byte by
 byte before any of their lines goes.
@@ -50,7 +50,8 @@ def digest(passage: Column) -> Column:
 def chunk_spans(lines: Column, min_words: int, max_lines: int) -> Column:
     """The chunks that run forward and backward from each line with a word, as an array of distinct spans.
 
-    The lowest bit of the rolling hash of two lines tells which direction may cut between them.
+    Of the eight values that the lowest bits of the rolling hash of two lines
+    take, each direction has one at which it may not cut.
     """
     measured = F.transform(
         lines, lambda line, at: F.struct(at.alias("at"), F.regexp_count(line, F.lit(WORD + "+")).alias("words"), F.xxhash64(line).alias("hash"))
@@ -58,10 +59,10 @@ def chunk_spans(lines: Column, min_words: int, max_lines: int) -> Column:
 
     none = F.struct(F.lit(0).alias("n"), F.lit(0).alias("words"), F.lit(0).cast("long").alias("hash"), F.lit(-1).alias("end"))
 
-    def spans(filled: Column, cut_bit: int) -> Column:
+    def spans(filled: Column, uncut: int) -> Column:
         def grow(chunk: Column, line: Column) -> Column:
             n, words = chunk["n"] + 1, chunk["words"] + line["words"]
-            cut = (n > 1) & (chunk["hash"].bitwiseXOR(line["hash"]).bitwiseAND(F.lit(1)) == cut_bit)
+            cut = (n > 1) & (chunk["hash"].bitwiseXOR(line["hash"]).bitwiseAND(F.lit(7)) != uncut)
             end = F.when((cut & (words >= min_words)) | (n == max_lines), line["at"]).otherwise(-1)
             longer = F.struct(n.alias("n"), words.alias("words"), line["hash"].alias("hash"), end.alias("end"))
             return F.when(chunk["end"] >= 0, chunk).otherwise(longer)
