@@ -11,7 +11,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from immostat.llm import line_chunks
+from immostat.llm import components, line_chunks
 from immostat.llm.benchmark_leaks import find_leaks
 from immostat.llm.components import connected_components
 from immostat.llm.copied_passages import copied_passages
@@ -114,6 +114,21 @@ def test_components_of_a_chain_and_a_star(spark):
     assert roots == {k: 0 for k in range(31)} | {k: 100 for k in range(100, 140)}
 
 
+def test_components_send_no_link_table_through_the_driver(spark, monkeypatch):
+    plans, stored = [], components.stored
+
+    def watched(df, rows=None):
+        df = df if rows is None else df.coalesce(1)
+        out = stored(df)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return out
+
+    monkeypatch.setattr(components, "stored", watched)
+    roots = dict(connected_components(spark.createDataFrame([(k, k + 1) for k in range(9)], "a long, b long")).collect())
+    assert set(roots.values()) == {0} and len(roots) == 10
+    assert any("SortMergeJoin" in plan for plan in plans) and not any("BroadcastExchange" in plan for plan in plans)
+
+
 def test_repeated_chunks_go_and_first_ones_stay(spark):
     shared = [f"shared line {k}" for k in range(12)]
     rows = [(2, "\n".join(["a", "b"] + shared + ["c"])), (1, "\n".join(["x"] + shared)), (5, "solo\nshared line 3"), (6, None), (7, "\n\n")]
